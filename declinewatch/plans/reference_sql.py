@@ -1,0 +1,241 @@
+"""DuckDB statements that state what the batch queries return.
+
+They run over views named after the input tables (``decline_messages``,
+``customer_accounts``, ``decline_rules``) with the DuckDB session time zone set
+to UTC, and serve as an independent second implementation in tests.  Each
+constant is named for the query whose result it computes.
+"""
+
+# Shared common table expressions: decoded records, lookups and enriched rows.
+_DECODED = r"""
+raw AS (
+  SELECT DISTINCT topic, "partition", "offset", decode(value) AS txt
+  FROM decline_messages
+),
+typed AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj
+  FROM raw
+),
+decoded AS (
+  SELECT topic, "partition", "offset", txt,
+    CASE WHEN json_type(obj, '$.card_no') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(obj, '$.card_no') AS BIGINT) END AS card_no,
+    CASE WHEN json_type(obj, '$.account_no') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(obj, '$.account_no') AS BIGINT) END AS account_no,
+    CASE WHEN json_type(obj, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(obj, '$.amount') AS DOUBLE) END AS amount,
+    CASE WHEN json_type(obj, '$.status') = 'VARCHAR' THEN json_extract_string(obj, '$.status') END AS status,
+    CASE WHEN json_type(obj, '$.decline_code') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(obj, '$.decline_code') AS INTEGER) END AS decline_code,
+    CASE WHEN json_type(obj, '$.merchant_id') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(obj, '$.merchant_id') AS INTEGER) END AS merchant_id,
+    CASE WHEN json_type(obj, '$.time') = 'VARCHAR' THEN json_extract_string(obj, '$.time') END AS time,
+    obj
+  FROM typed
+)"""
+
+_LOOKUPS = r"""
+cust AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT id, name, phone, email, account_type, card_no, account_no,
+           row_number() OVER (PARTITION BY account_no ORDER BY id DESC) AS rn
+    FROM customer_accounts
+    WHERE account_no IS NOT NULL AND account_type IN ('retail', 'VIP', 'corporate')
+  ) WHERE rn = 1
+),
+valid_rules AS (
+  SELECT * FROM decline_rules
+  WHERE decline_code IS NOT NULL AND account_type IN ('retail', 'VIP', 'corporate')
+    AND target IN ('kafka', 'mysql', 'console')
+),
+routes AS (
+  SELECT account_type, decline_code, target, rule_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_type, decline_code ORDER BY rule_id DESC) AS rn
+    FROM valid_rules
+  ) WHERE rn = 1
+),
+reasons AS (
+  SELECT decline_code, decline_reason, rule_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY decline_code ORDER BY rule_id DESC) AS rn
+    FROM valid_rules
+  ) WHERE rn = 1
+)"""
+
+_ENRICHED = r"""
+enriched AS (
+  SELECT d.topic, d."partition", d."offset",
+    c.id, c.name, c.account_type, c.account_no, c.card_no, c.email, c.phone,
+    d.amount, d.merchant_id, d.status, d.decline_code, r.decline_reason, d.time, t.target
+  FROM decoded d
+  LEFT JOIN cust c ON d.account_no = c.account_no
+  LEFT JOIN reasons r ON d.decline_code = r.decline_code
+  LEFT JOIN routes t ON c.account_type = t.account_type AND d.decline_code = t.decline_code
+)"""
+
+_EVENT_TIME = r"""
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+    THEN CAST(try_cast(
+      regexp_replace(
+        CASE WHEN regexp_matches(time, '(Z|[+-]\d{2}:\d{2})$') THEN time ELSE time || 'Z' END,
+        '(\.\d{6})\d+', '\1')
+      AS TIMESTAMPTZ) AS TIMESTAMP) END AS event_time
+  FROM __SOURCE__
+)"""
+
+_WINDOWED = r"""
+windowed AS (
+  SELECT *, date_trunc('second', event_time) - to_seconds(i) AS wstart
+  FROM timed, range(2) g(i)
+  WHERE event_time IS NOT NULL
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts) + "\n"
+
+
+def _timed(source: str) -> str:
+    return _EVENT_TIME.replace("__SOURCE__", source)
+
+
+_BOUNDS = (
+    "strftime(wstart, '%Y-%m-%d %H:%M:%S') AS start_time, "
+    "strftime(wstart + INTERVAL 2 SECOND, '%Y-%m-%d %H:%M:%S') AS end_time"
+)
+
+DECODE_TRANSACTIONS_SQL = _with(_DECODED) + (
+    'SELECT topic, "partition", "offset", card_no, account_no, amount, status, decline_code, merchant_id, time '
+    "FROM decoded"
+)
+
+PARSE_EVENT_TIME_SQL = _with(_DECODED, _timed("decoded")) + (
+    'SELECT topic, "partition", "offset", time, event_time FROM timed'
+)
+
+TRANSACTIONS_FOR_CARD_SQL = DECODE_TRANSACTIONS_SQL + " WHERE card_no = 5100000000000000"
+
+LOAD_CUSTOMER_LOOKUP_SQL = _with(_LOOKUPS) + "SELECT * FROM cust"
+
+LOAD_RULE_ROUTES_SQL = _with(_LOOKUPS) + "SELECT * FROM routes"
+
+LOAD_DECLINE_REASONS_SQL = _with(_LOOKUPS) + "SELECT * FROM reasons"
+
+REJECT_BAD_CUSTOMERS_SQL = """
+SELECT id, account_no, account_type,
+  CASE WHEN account_no IS NULL THEN 'null_account' ELSE 'bad_account_type' END AS reason
+FROM customer_accounts
+WHERE account_no IS NULL OR account_type IS NULL OR account_type NOT IN ('retail', 'VIP', 'corporate')
+"""
+
+REJECT_BAD_RULES_SQL = """
+SELECT rule_id, account_type, target, decline_code, reason FROM (
+  SELECT *, CASE
+    WHEN decline_code IS NULL THEN 'null_code'
+    WHEN account_type IS NULL OR account_type NOT IN ('retail', 'VIP', 'corporate') THEN 'bad_account_type'
+    WHEN target IS NULL OR target NOT IN ('kafka', 'mysql', 'console') THEN 'bad_target'
+  END AS reason FROM decline_rules
+) WHERE reason IS NOT NULL
+"""
+
+LOOKUP_CUSTOMER_SQL = _with(_DECODED, _LOOKUPS) + (
+    'SELECT d.topic, d."partition", d."offset", d.account_no, c.id AS customer_id, '
+    "c.account_type AS customer_account_type, c.card_no AS customer_card_no "
+    "FROM decoded d LEFT JOIN cust c ON d.account_no = c.account_no"
+)
+
+LOOKUP_DECLINE_REASON_SQL = _with(_DECODED, _LOOKUPS) + (
+    'SELECT d.topic, d."partition", d."offset", d.decline_code, r.decline_reason '
+    "FROM decoded d LEFT JOIN reasons r ON d.decline_code = r.decline_code"
+)
+
+RESOLVE_TARGET_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED) + (
+    'SELECT topic, "partition", "offset", account_type, decline_code, target FROM enriched'
+)
+
+ENRICH_TRANSACTIONS_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED) + (
+    "SELECT id, name, account_type, account_no, card_no, email, phone, amount, merchant_id, status, "
+    "decline_code, decline_reason, time, target FROM enriched"
+)
+
+_DESTINATION = "CASE WHEN target IN ('kafka', 'mysql', 'console') THEN target ELSE 'unrouted' END"
+
+ROUTE_BY_TARGET_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED) + (
+    "SELECT id, name, account_type, account_no, card_no, email, phone, amount, merchant_id, status, "
+    f"decline_code, decline_reason, time, target, {_DESTINATION} AS destination FROM enriched"
+)
+
+ROUTED_VOLUME_BY_TARGET_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED) + (
+    f"SELECT {_DESTINATION} AS destination, count(*) AS rows, sum(amount) AS amount FROM enriched GROUP BY 1"
+)
+
+UNKNOWN_ACCOUNT_DECLINES_SQL = _with(_DECODED, _LOOKUPS) + (
+    'SELECT d.topic, d."partition", d."offset", d.account_no, d.amount, d.decline_code, d.time '
+    "FROM decoded d WHERE d.account_no IS NULL OR d.account_no NOT IN (SELECT account_no FROM cust)"
+)
+
+UNKNOWN_CODE_DECLINES_SQL = _with(_DECODED, _LOOKUPS) + (
+    'SELECT d.topic, d."partition", d."offset", d.decline_code, d.account_no, d.amount '
+    "FROM decoded d LEFT JOIN reasons r ON d.decline_code = r.decline_code WHERE r.decline_reason IS NULL"
+)
+
+ASSIGN_SLIDING_WINDOWS_SQL = _with(_DECODED, _timed("decoded"), _WINDOWED) + (
+    f'SELECT topic, "partition", "offset", {_BOUNDS} FROM windowed'
+)
+
+AMOUNT_BY_ACCOUNT_TYPE_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED, _timed("enriched"), _WINDOWED) + (
+    f"SELECT {_BOUNDS}, account_type, sum(amount) AS amount FROM windowed GROUP BY wstart, account_type"
+)
+
+AMOUNT_BY_DECLINE_REASON_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED, _timed("enriched"), _WINDOWED) + (
+    f"SELECT {_BOUNDS}, decline_reason, sum(amount) AS amount FROM windowed GROUP BY wstart, decline_reason"
+)
+
+DECLINES_BY_CODE_WINDOWED_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED, _timed("enriched"), _WINDOWED) + (
+    f"SELECT {_BOUNDS}, decline_code, count(*) AS declines, sum(amount) AS amount "
+    "FROM windowed GROUP BY wstart, decline_code"
+)
+
+DECLINES_BY_CODE_SQL = _with(_DECODED, _LOOKUPS, _ENRICHED) + (
+    "SELECT decline_code, count(*) AS declines, sum(amount) AS amount FROM enriched GROUP BY decline_code"
+)
+
+QUARANTINE_BAD_MESSAGES_SQL = _with(_DECODED) + r"""
+SELECT topic, "partition", "offset", txt AS value, cause FROM (
+  SELECT *, CASE
+    WHEN txt IS NULL THEN 'null_value'
+    WHEN regexp_full_match(txt, '\s*') THEN 'empty'
+    WHEN NOT json_valid(txt) THEN 'not_json'
+    WHEN json_type(txt) <> 'OBJECT' THEN 'not_object'
+    WHEN (json_type(obj, '$.card_no') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR try_cast(json_extract_string(obj, '$.card_no') AS BIGINT) IS NULL AND json_type(obj, '$.card_no') <> 'NULL')
+      OR (json_type(obj, '$.account_no') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR try_cast(json_extract_string(obj, '$.account_no') AS BIGINT) IS NULL AND json_type(obj, '$.account_no') <> 'NULL')
+      OR json_type(obj, '$.amount') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+      OR json_type(obj, '$.status') NOT IN ('NULL', 'VARCHAR')
+      OR (json_type(obj, '$.decline_code') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR try_cast(json_extract_string(obj, '$.decline_code') AS INTEGER) IS NULL AND json_type(obj, '$.decline_code') <> 'NULL')
+      OR (json_type(obj, '$.merchant_id') NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR try_cast(json_extract_string(obj, '$.merchant_id') AS INTEGER) IS NULL AND json_type(obj, '$.merchant_id') <> 'NULL')
+      OR json_type(obj, '$.time') NOT IN ('NULL', 'VARCHAR')
+      THEN 'bad_field'
+  END AS cause FROM decoded
+) WHERE cause IS NOT NULL
+"""
+
+# Query name -> statement, for test drivers.
+BY_QUERY = {
+    "decode_transactions": DECODE_TRANSACTIONS_SQL,
+    "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+    "parse_event_time": PARSE_EVENT_TIME_SQL,
+    "transactions_for_card": TRANSACTIONS_FOR_CARD_SQL,
+    "load_customer_lookup": LOAD_CUSTOMER_LOOKUP_SQL,
+    "reject_bad_customers": REJECT_BAD_CUSTOMERS_SQL,
+    "load_rule_routes": LOAD_RULE_ROUTES_SQL,
+    "load_decline_reasons": LOAD_DECLINE_REASONS_SQL,
+    "reject_bad_rules": REJECT_BAD_RULES_SQL,
+    "lookup_customer": LOOKUP_CUSTOMER_SQL,
+    "lookup_decline_reason": LOOKUP_DECLINE_REASON_SQL,
+    "resolve_target": RESOLVE_TARGET_SQL,
+    "enrich_transactions": ENRICH_TRANSACTIONS_SQL,
+    "route_by_target": ROUTE_BY_TARGET_SQL,
+    "routed_volume_by_target": ROUTED_VOLUME_BY_TARGET_SQL,
+    "unknown_account_declines": UNKNOWN_ACCOUNT_DECLINES_SQL,
+    "unknown_code_declines": UNKNOWN_CODE_DECLINES_SQL,
+    "assign_sliding_windows": ASSIGN_SLIDING_WINDOWS_SQL,
+    "amount_by_account_type": AMOUNT_BY_ACCOUNT_TYPE_SQL,
+    "amount_by_decline_reason": AMOUNT_BY_DECLINE_REASON_SQL,
+    "declines_by_code": DECLINES_BY_CODE_SQL,
+    "declines_by_code_windowed": DECLINES_BY_CODE_WINDOWED_SQL,
+}
