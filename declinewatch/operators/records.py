@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from declinewatch.schemas import RECORD_ID
 
 
-def distinct_records(records: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def distinct_records(
+    records: DataFrame, dedup_horizon: str | None = None, time_column: str = "timestamp"
+) -> DataFrame:
     """One row per broker record, identified by (topic, partition, offset).
 
     A record delivered twice at the same offset is the same event and is kept
@@ -18,9 +20,11 @@ def distinct_records(records: DataFrame, dedup_horizon: str | None = None) -> Da
     pass ``dedup_horizon`` (for example ``"1 hour"``): copies are recognised
     while the broker arrival ``timestamp`` is within that horizon, which keeps
     the deduplication state bounded instead of holding every offset ever seen.
+    ``time_column`` names another time column to carry that watermark, such as
+    a parsed event time when the job's lateness is measured in event time.
     """
     if records.isStreaming:
         if dedup_horizon is None:
             raise ValueError("a stream needs a dedup_horizon to bound its deduplication state")
-        return records.withWatermark("timestamp", dedup_horizon).dropDuplicatesWithinWatermark(list(RECORD_ID))
+        return records.withWatermark(time_column, dedup_horizon).dropDuplicatesWithinWatermark(list(RECORD_ID))
     return records.dropDuplicates(list(RECORD_ID))

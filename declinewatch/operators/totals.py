@@ -63,7 +63,11 @@ def windowed_sum(
     that arrive later than that behind the newest event time and release
     finished windows; without it every window stays open.
     """
-    timed = with_event_time(df).where(F.col("event_time").isNotNull())
+    if "event_time" in df.columns:
+        # Already parsed upstream, where a stream may also carry its watermark.
+        timed = df.where(F.col("event_time").isNotNull())
+    else:
+        timed = with_event_time(df).where(F.col("event_time").isNotNull())
     if watermark is not None:
         timed = timed.withWatermark("event_time", watermark)
     aggs = [F.count(F.lit(1)).alias("declines")] if with_count else []
