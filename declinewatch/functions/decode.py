@@ -101,11 +101,12 @@ def decode_records(
     (null for a clean record); with ``with_value`` also the ``value`` text of
     bad records.  Bad records stay as rows with null fields.
     """
-    staged = records.select(
-        *[records[c] for c in keep],
-        value_text(records).alias("_text"),
-    )
-    staged = staged.select("*", parse_value(F.col("_text")).alias("_parsed"))
+    # The parse is a generator output: Spark does not push a filter on it
+    # below the generator, so a filter on any decoded field runs after the one
+    # parse instead of parsing the value again in the scan.
+    text = value_text(records)
+    parsed = F.struct(text.alias("_text"), parse_value(text).alias("_parsed"))
+    staged = records.select(*[records[c] for c in keep], F.inline(F.array(parsed)))
     fields, cause = decode_columns(F.col("_text"), F.col("_parsed"))
     cols = [F.col(c) for c in keep] + [col.alias(name) for name, col in fields.items()]
     cols.append(cause.alias("decode_cause"))

@@ -15,16 +15,41 @@ def distinct_records(
     A record delivered twice at the same offset is the same event and is kept
     once; equal content at another offset is another event and stays.
 
-    On a bounded DataFrame this is one shuffle on the record identity, which
-    spreads evenly because offsets are unique within a partition.  On a stream,
-    pass ``dedup_horizon`` (for example ``"1 hour"``): copies are recognised
-    while the broker arrival ``timestamp`` is within that horizon, which keeps
-    the deduplication state bounded instead of holding every offset ever seen.
-    ``time_column`` names another time column to carry that watermark, such as
-    a parsed event time when the job's lateness is measured in event time.
+    On a bounded DataFrame this is one shuffle, which spreads evenly because
+    offsets are unique within a partition.  The rows must hold nothing but the
+    record identity and values derived from the record: copies are then
+    whole-row equal and a plain ``distinct`` keeps one.  It aggregates on
+    grouping keys only (a hash aggregate with no buffers), and an input already
+    hash-partitioned by the record identity is deduplicated without another
+    exchange.
+
+    On a stream, pass ``dedup_horizon`` (for example ``"1 hour"``): copies are
+    recognised while the broker arrival ``timestamp`` is within that horizon,
+    which keeps the deduplication state bounded instead of holding every
+    offset ever seen.  ``time_column`` names another time column to carry that
+    watermark, such as a parsed event time when the job's lateness is measured
+    in event time.
     """
     if records.isStreaming:
         if dedup_horizon is None:
             raise ValueError("a stream needs a dedup_horizon to bound its deduplication state")
         return records.withWatermark(time_column, dedup_horizon).dropDuplicatesWithinWatermark(list(RECORD_ID))
-    return records.dropDuplicates(list(RECORD_ID))
+    return records.distinct()
+
+
+def spread_records(records: DataFrame) -> DataFrame:
+    """Hash-partition records by identity when the scan yields too few tasks.
+
+    Decoding is the costliest per-record step.  A table stored as a few large
+    unsplittable files would be decoded by a few tasks only; this spreads such
+    input over the session's default parallelism first.  Partitioning by the
+    record identity is also what deduplication needs, so it adds no exchange
+    there.  Inputs that already arrive in enough splits, as a large table does,
+    are returned unchanged.
+    """
+    if records.isStreaming:
+        return records
+    target = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target, *RECORD_ID)

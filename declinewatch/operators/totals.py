@@ -34,10 +34,10 @@ def assign_windows(
 
     Rows with a null event time yield no row.
     """
-    timed = with_event_time(df, time_col)
-    return timed.where(F.col("event_time").isNotNull()).withColumn(
-        "window", F.window("event_time", window_length, slide)
-    )
+    # The window expansion keeps a row only in windows holding its time, so a
+    # null time falls out there; an explicit filter would instead be pushed
+    # below the shuffle and make the scan tasks decode every record again.
+    return with_event_time(df, time_col).withColumn("window", F.window("event_time", window_length, slide))
 
 
 def window_bounds(window_col: str = "window") -> list:
@@ -63,11 +63,9 @@ def windowed_sum(
     that arrive later than that behind the newest event time and release
     finished windows; without it every window stays open.
     """
-    if "event_time" in df.columns:
-        # Already parsed upstream, where a stream may also carry its watermark.
-        timed = df.where(F.col("event_time").isNotNull())
-    else:
-        timed = with_event_time(df).where(F.col("event_time").isNotNull())
+    # Already parsed upstream when a stream carries its watermark on it.  Rows
+    # with a null event time fall out in the window expansion.
+    timed = df if "event_time" in df.columns else with_event_time(df)
     if watermark is not None:
         timed = timed.withWatermark("event_time", watermark)
     aggs = [F.count(F.lit(1)).alias("declines")] if with_count else []

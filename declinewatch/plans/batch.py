@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from declinewatch.functions.event_time import parse_event_time
+from declinewatch.functions import event_time
 from declinewatch.functions.messages import enriched_messages, total_messages
 from declinewatch.operators import enrich as enrich_ops
 from declinewatch.operators import lookups, routing, totals
@@ -36,10 +36,10 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return d.where(F.col("decode_cause").isNotNull()).select(*_ID, "value", F.col("decode_cause").alias("cause"))
 
 
-def parse_event_time_query(spark: SparkSession, folder: str) -> DataFrame:
+def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's event-time text and its UTC timestamp (null when invalid)."""
     d = DeclineInputs(spark, folder).decoded()
-    return d.select(*_ID, "time", parse_event_time(F.col("time")).alias("event_time"))
+    return d.select(*_ID, "time", event_time.parse_event_time(F.col("time")).alias("event_time"))
 
 
 def transactions_for_card(spark: SparkSession, folder: str, card: int = EXAMPLE_CARD) -> DataFrame:

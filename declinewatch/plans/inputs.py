@@ -10,7 +10,7 @@ from declinewatch import session
 from declinewatch.functions.decode import decode_records
 from declinewatch.operators import enrich as enrich_ops
 from declinewatch.operators import lookups
-from declinewatch.operators.records import distinct_records
+from declinewatch.operators.records import distinct_records, spread_records
 from declinewatch.schemas import RECORD_ID
 from declinewatch.sources import tables
 
@@ -58,7 +58,8 @@ class DeclineInputs:
         narrow decoded fields, not the raw text (memos may be many KB).  With
         ``with_value`` the text of bad records is kept as ``value``.
         """
-        return distinct_records(decode_records(self.records, RECORD_ID, with_value=with_value))
+        records = spread_records(self.records)
+        return distinct_records(decode_records(records, RECORD_ID, with_value=with_value))
 
     # lookups ----------------------------------------------------------------
     @cached_property
@@ -74,6 +75,11 @@ class DeclineInputs:
         return lookups.rule_routes(self.rules)
 
     # enrichment -------------------------------------------------------------
-    def enriched(self, keep=()) -> DataFrame:
-        """The 14 enriched fields for every record, after the ``keep`` columns."""
-        return enrich_ops.enrich(self.decoded(), self.customer_lookup, self.reasons, self.routes, keep=keep)
+    def enriched(self, keep=(), with_value: bool = False) -> DataFrame:
+        """The 14 enriched fields for every record, after the ``keep`` columns.
+
+        ``keep`` may name any column of :meth:`decoded` (record identity,
+        ``decode_cause``, and ``value`` when ``with_value``).
+        """
+        decoded = self.decoded(with_value=with_value)
+        return enrich_ops.enrich(decoded, self.customer_lookup, self.reasons, self.routes, keep=keep)

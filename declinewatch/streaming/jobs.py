@@ -23,7 +23,7 @@ from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
 from declinewatch.sinks.targets import ConsoleTarget, FolderTarget, Tee
 from declinewatch.sources import recorded
-from declinewatch.streaming import core
+from declinewatch.streaming import core, monitor
 
 # Files per recording and per micro-batch when replaying a table.
 RECORDING_FILES = 8
@@ -202,3 +202,50 @@ def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFra
     q = core.run_until_done(core.start(writer, "console_preview", r.checkpoint("console"), None))
     progress = [(p["batchId"], p["numInputRows"]) for p in q.recentProgress]
     return r.spark.createDataFrame(progress, "batch_id long, input_rows long")
+
+
+# the main job -----------------------------------------------------------------
+def _monitor_config(r: Replay, trigger: str | None) -> monitor.MonitorConfig:
+    return monitor.MonitorConfig(
+        checkpoint_root=r.path("checkpoints"),
+        enriched_path=r.path("enriched"),
+        routes=core.RouteTargets.folders(r.path("routed")),
+        account_type_totals=FolderTarget(r.path("totals", "account_type")),
+        reason_totals=FolderTarget(r.path("totals", "decline_reason")),
+        quarantine=FolderTarget(r.path("quarantine")),
+        trigger=trigger,
+    )
+
+
+def output_counts(spark: SparkSession, config: monitor.MonitorConfig) -> DataFrame:
+    """Rows each output of the job holds: routed rows, totals keys, quarantined records."""
+    routed = core.read_routed(spark, config.routes).groupBy("destination").count()
+    parts = [routed.select(F.col("destination").alias("output"), F.col("count").alias("rows"))]
+    for name, target, keys in (
+        ("account_type_totals", config.account_type_totals, ["start_time", "account_type"]),
+        ("reason_totals", config.reason_totals, ["start_time", "decline_reason"]),
+    ):
+        current = core.current_totals(target.read(spark), keys)
+        parts.append(current.select(F.lit(name).alias("output"), F.lit(1).alias("one")).groupBy("output").agg(F.count("one").alias("rows")))
+    q = config.quarantine.read(spark) if session.path_exists(spark, config.quarantine.path) else None
+    if q is not None:
+        parts.append(q.select(F.lit("quarantine").alias("output")).groupBy("output").agg(F.count(F.lit(1)).alias("rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def decline_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the main job over the recorded records, stopping once half-way and
+    restarting from its checkpoints; returns the rows each output holds."""
+    r = Replay(spark, folder, "decline_monitor_stream", record=False)
+    config = _monitor_config(r, None)
+    config.validate()
+    slices = recorded.arrival_slices(r.inputs.records, RECORDING_FILES)
+    half = len(slices) // 2
+    for part in (slices[:half], slices[half:]):
+        for lo, hi in part:
+            recorded.record_slice(r.inputs.records, r.recording, lo, hi)
+        monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
+    return output_counts(r.spark, config)
