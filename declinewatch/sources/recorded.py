@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,25 +27,34 @@ def arrival_slices(records: DataFrame, files: int):
     return list(zip(bounds[:-1], bounds[1:]))
 
 
-def record_broker_records(records: DataFrame, folder: str, files: int = 8) -> str:
+def record_broker_records(records: DataFrame, folder: str, slices: int = 4, files_per_slice: int = 1) -> str:
     """Write broker records to ``folder`` as a replayable recording.
 
-    Records are written in ``files`` consecutive slices of arrival time, one
+    Records are written in ``slices`` consecutive ranges of arrival time, one
     write per slice, so file modification times follow arrival order and a
-    file stream with ``maxFilesPerTrigger`` replays them in that order.  Within
-    a file, rows are sorted by partition and offset.  Returns ``folder``.
+    file stream replays the slices in that order when it takes whole slices
+    per micro-batch (``maxFilesPerTrigger`` a multiple of ``files_per_slice``).
+    Each slice is spread over ``files_per_slice`` files so that a micro-batch
+    is read by that many tasks; within a file, rows are sorted by partition
+    and offset.  The input is persisted (memory and disk) while the slices are
+    written, so it is read once.  Returns ``folder``.
     """
-    for lo, hi in arrival_slices(records, files):
-        record_slice(records, folder, lo, hi)
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for lo, hi in arrival_slices(records, slices):
+            record_slice(records, folder, lo, hi, files_per_slice)
+    finally:
+        records.unpersist()
     return folder
 
 
-def record_slice(records: DataFrame, folder: str, lo, hi) -> None:
-    """Append the records that arrived in [lo, hi) to a recording as one file."""
+def record_slice(records: DataFrame, folder: str, lo, hi, files: int = 1) -> None:
+    """Append the records that arrived in [lo, hi) to a recording as ``files`` files."""
     part = records.where(F.col("timestamp") >= F.lit(lo))
     if hi is not None:
         part = part.where(F.col("timestamp") < F.lit(hi))
-    part.sortWithinPartitions("partition", "offset").coalesce(1).write.mode("append").parquet(folder)
+    part = part.repartition(files, "partition", "offset") if files > 1 else part.coalesce(1)
+    part.sortWithinPartitions("partition", "offset").write.mode("append").parquet(folder)
 
 
 def read_recorded_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -56,18 +66,23 @@ def read_recorded_stream(spark: SparkSession, folder: str, max_files_per_trigger
     )
 
 
-def record_message_lines(records: DataFrame, folder: str, files: int = 8) -> str:
+def record_message_lines(records: DataFrame, folder: str, slices: int = 4, files_per_slice: int = 1) -> str:
     """Write each non-null record value as one text line; line breaks become spaces.
 
-    Lines keep the arrival order of :func:`record_broker_records`.
+    Lines keep the arrival order and file layout of :func:`record_broker_records`.
     """
     text = F.regexp_replace(F.col("value").cast("string"), r"[\r\n]", " ")
     lines = records.where(F.col("value").isNotNull()).select("timestamp", "partition", "offset", text.alias("value"))
-    for lo, hi in arrival_slices(lines, files):
-        part = lines.where(F.col("timestamp") >= F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("timestamp") < F.lit(hi))
-        part.sortWithinPartitions("partition", "offset").select("value").coalesce(1).write.mode("append").text(folder)
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for lo, hi in arrival_slices(lines, slices):
+            part = lines.where(F.col("timestamp") >= F.lit(lo))
+            if hi is not None:
+                part = part.where(F.col("timestamp") < F.lit(hi))
+            part = part.repartition(files_per_slice, "partition", "offset") if files_per_slice > 1 else part.coalesce(1)
+            part.sortWithinPartitions("partition", "offset").select("value").write.mode("append").text(folder)
+    finally:
+        lines.unpersist()
     return folder
 
 

@@ -24,9 +24,16 @@ RULES_TABLE = "decline_rules"
 CUSTOMER_RENAMES = {"customer_name": "name", "customer_type": "account_type"}
 
 
-def _load(spark: SparkSession, source: str) -> DataFrame:
-    if "/" in source or source.endswith(".parquet"):
-        return spark.read.parquet(source)
+def is_path(source: str) -> bool:
+    """True for a file path or URI, False for a catalog table name."""
+    return "/" in source or source.endswith(".parquet")
+
+
+def _load(spark: SparkSession, source: str, schema) -> DataFrame:
+    if is_path(source):
+        # The layout is fixed, so Parquet files are read with it and Spark
+        # skips the job that would infer it from the file footers.
+        return spark.read.schema(schema).parquet(source)
     return spark.read.table(source)
 
 
@@ -39,17 +46,21 @@ def conform(df: DataFrame, schema, renames: Mapping[str, str] | None = None) ->
 
 def read_broker_records(spark: SparkSession, source: str) -> DataFrame:
     """Recorded broker records (key, value, topic, partition, offset, timestamp, timestampType)."""
-    return conform(_load(spark, source), BROKER_RECORD)
+    return conform(_load(spark, source, BROKER_RECORD), BROKER_RECORD)
 
 
 def read_customers(spark: SparkSession, source: str) -> DataFrame:
-    """The customer table: id, name, phone, email, account_type, card_no, account_no."""
-    return conform(_load(spark, source), CUSTOMER, CUSTOMER_RENAMES)
+    """The customer table: id, name, phone, email, account_type, card_no, account_no.
+
+    Catalog tables may name the holder ``customer_name`` and the type
+    ``customer_type``; Parquet files carry the fixed names.
+    """
+    return conform(_load(spark, source, CUSTOMER), CUSTOMER, CUSTOMER_RENAMES)
 
 
 def read_rules(spark: SparkSession, source: str) -> DataFrame:
     """The rule table: rule_id, rule_desc, account_type, target, decline_code, decline_reason."""
-    return conform(_load(spark, source), RULE)
+    return conform(_load(spark, source, RULE), RULE)
 
 
 def table_path(folder: str, table: str) -> str:

@@ -104,18 +104,34 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def start(writer, name: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+def start(
+    writer, name: str, checkpoint: str, trigger: str | None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Start a configured ``DataStreamWriter``.
 
     ``trigger`` is a processing-time interval such as ``"2 seconds"``, or None
     to process what is available now in micro-batches and stop.
+
+    The number of shuffle partitions of a stateful query is fixed in its
+    checkpoint on first start and every micro-batch runs one task per state
+    partition.  It is set here to ``state_partitions``, by default the
+    cluster's default parallelism, rather than inherited from whatever the
+    session holds; a restarted query keeps the count of its checkpoint.
     """
+    spark = SparkSession.active()
     writer = writer.queryName(name).option("checkpointLocation", checkpoint)
     if trigger is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        # A query copies the session settings when it starts.
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # totals as a changelog -----------------------------------------------------

@@ -25,9 +25,9 @@ from declinewatch.sinks.targets import ConsoleTarget, FolderTarget, Tee
 from declinewatch.sources import recorded
 from declinewatch.streaming import core, monitor
 
-# Files per recording and per micro-batch when replaying a table.
-RECORDING_FILES = 8
-FILES_PER_BATCH = 2
+# Arrival-time slices of a recording, and slices per micro-batch when replaying it.
+RECORDING_SLICES = 4
+SLICES_PER_BATCH = 2
 
 
 class Replay:
@@ -38,8 +38,12 @@ class Replay:
         self.spark = self.inputs.spark
         self.root = session.run_folder(self.spark, job)
         self.recording = os.path.join(self.root, "recording")
+        # Each slice is written as one file per core, so a micro-batch is
+        # decoded by all cores; batches take whole slices.
+        self.files_per_slice = self.spark.sparkContext.defaultParallelism
+        self.files_per_batch = SLICES_PER_BATCH * self.files_per_slice
         if record:
-            recorded.record_broker_records(self.inputs.records, self.recording, RECORDING_FILES)
+            recorded.record_broker_records(self.inputs.records, self.recording, RECORDING_SLICES, self.files_per_slice)
         self._lookups = None
 
     @property
@@ -49,7 +53,12 @@ class Replay:
         return self._lookups
 
     def stream(self) -> DataFrame:
-        return recorded.read_recorded_stream(self.spark, self.recording, FILES_PER_BATCH)
+        return recorded.read_recorded_stream(self.spark, self.recording, self.files_per_batch)
+
+    def record_slices(self, slices) -> None:
+        """Append arrival slices (from :func:`recorded.arrival_slices`) to the recording."""
+        for lo, hi in slices:
+            recorded.record_slice(self.inputs.records, self.recording, lo, hi, self.files_per_slice)
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -64,8 +73,8 @@ def replay_recorded_messages(spark: SparkSession, folder: str) -> DataFrame:
     r = Replay(spark, folder, "replay_recorded_messages", record=False)
     lines = r.path("lines")
     records = r.inputs.records.dropDuplicates(list(RECORD_ID))
-    recorded.record_message_lines(records, lines, RECORDING_FILES)
-    stream = recorded.read_message_lines_stream(r.spark, lines, FILES_PER_BATCH)
+    recorded.record_message_lines(records, lines, RECORDING_SLICES, r.files_per_slice)
+    stream = recorded.read_message_lines_stream(r.spark, lines, r.files_per_batch)
     decoded = decode_records(stream, keep=()).select(*TRANSACTION_FIELDS)
     out = r.path("decoded")
     core.run_until_done(core.start(decoded.writeStream.format("parquet").option("path", out), "replay", r.checkpoint("replay"), None))
@@ -93,7 +102,13 @@ def stream_enriched_to_table(spark: SparkSession, folder: str, table: str = "enr
         .queryName(table)
         .trigger(availableNow=True)
     )
-    core.run_until_done(writer.toTable(table))
+    previous = r.spark.conf.get("spark.sql.shuffle.partitions")
+    r.spark.conf.set("spark.sql.shuffle.partitions", str(r.spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.toTable(table)
+    finally:
+        r.spark.conf.set("spark.sql.shuffle.partitions", previous)
+    core.run_until_done(query)
     return r.spark.sql(f"SELECT {', '.join(ENRICHED_FIELDS)} FROM {table}")
 
 
@@ -144,12 +159,11 @@ def restart_totals_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Run the account-type totals on the first part of the records, stop, then restart
     from the same checkpoint after the rest has arrived."""
     r = Replay(spark, folder, "restart_totals_after_stop", record=False)
-    slices = recorded.arrival_slices(r.inputs.records, RECORDING_FILES)
+    slices = recorded.arrival_slices(r.inputs.records, RECORDING_SLICES)
     half = len(slices) // 2
     log = FolderTarget(r.path("changelog", "account_type_totals"))
     for part in (slices[:half], slices[half:]):
-        for lo, hi in part:
-            recorded.record_slice(r.inputs.records, r.recording, lo, hi)
+        r.record_slices(part)
         agg = totals.amount_by_account_type(core.enriched_stream(r.stream(), r.lookups))
         core.run_until_done(
             core.start(core.changelog_writer(agg, log), "account_type_totals", r.checkpoint("account_type_totals"), None)
@@ -242,10 +256,9 @@ def decline_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     r = Replay(spark, folder, "decline_monitor_stream", record=False)
     config = _monitor_config(r, None)
     config.validate()
-    slices = recorded.arrival_slices(r.inputs.records, RECORDING_FILES)
+    slices = recorded.arrival_slices(r.inputs.records, RECORDING_SLICES)
     half = len(slices) // 2
     for part in (slices[:half], slices[half:]):
-        for lo, hi in part:
-            recorded.record_slice(r.inputs.records, r.recording, lo, hi)
+        r.record_slices(part)
         monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
     return output_counts(r.spark, config)
