@@ -13,27 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from declinewatch import session
-from declinewatch.operators import totals
+from declinewatch.operators import routing, totals
 from declinewatch.plans.inputs import DeclineInputs
-from declinewatch.schemas import ENRICHED_FIELDS, RECORD_ID
-from declinewatch.sinks.targets import FolderTarget
-from declinewatch.streaming import core
+from declinewatch.plans.outputs import count_rows
+from declinewatch.schemas import DESTINATIONS, ENRICHED_FIELDS, RECORD_ID
 
-# The backfill writes everything as one batch.
-BATCH = 0
 
+def run_backfill(inputs: DeclineInputs, output: str) -> DataFrame:
+    """Write every output of the job under ``output``; returns the row count of each.
 
-def run_backfill(inputs: DeclineInputs, output: str, routes: core.RouteTargets | None = None) -> DataFrame:
-    """Write every output of the job under ``output``; returns the row count of each."""
+    Routed rows are written in one pass over the enriched table, one folder
+    per destination (``routed/destination=<name>``); totals and quarantine
+    read the same table.
+    """
     spark = inputs.spark
-    routes = routes or core.RouteTargets.folders(os.path.join(output, "routed"))
     enriched_path = os.path.join(output, "enriched")
+    routed_path = os.path.join(output, "routed")
     inputs.enriched(keep=(*RECORD_ID, "decode_cause", "value"), with_value=True).write.mode("overwrite").parquet(
         enriched_path
     )
     table = spark.read.parquet(enriched_path)
 
-    core.route_batch(table, BATCH, routes)
+    routing.with_destination(table.select(*ENRICHED_FIELDS)).write.mode("overwrite").partitionBy(
+        "destination"
+    ).parquet(routed_path)
     outputs = {
         "account_type_totals": totals.amount_by_account_type(table),
         "reason_totals": totals.amount_by_decline_reason(table),
@@ -44,14 +47,11 @@ def run_backfill(inputs: DeclineInputs, output: str, routes: core.RouteTargets |
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(os.path.join(output, name))
 
-    counts = [("enriched", spark.read.parquet(enriched_path).select(*ENRICHED_FIELDS))]
-    counts += [(dest, getattr(routes, dest).read(spark)) for dest in ("kafka", "mysql", "console", "unrouted")]
-    counts += [(name, spark.read.parquet(os.path.join(output, name))) for name in outputs]
-    parts = [df.select(F.lit(name).alias("output")).groupBy("output").agg(F.count(F.lit(1)).alias("rows")) for name, df in counts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    routed = spark.read.parquet(routed_path)
+    counted = {"enriched": spark.read.parquet(enriched_path)}
+    counted.update({d: routed.where(F.col("destination") == F.lit(d)) for d in DESTINATIONS})
+    counted.update({name: spark.read.parquet(os.path.join(output, name)) for name in outputs})
+    return count_rows(counted)
 
 
 def decline_backfill_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -33,13 +33,21 @@ class DeclineInputs:
         rules: str | None = None,
     ):
         self.spark = session.configure(spark)
-        self.records_source = records or tables.table_path(folder, tables.BROKER_RECORDS_TABLE)
-        self.customers_source = customers or tables.table_path(folder, tables.CUSTOMERS_TABLE)
-        self.rules_source = rules or tables.table_path(folder, tables.RULES_TABLE)
+
+        def source(given, table):
+            if given:
+                return given
+            return tables.table_path(folder, table) if folder else None
+
+        self.records_source = source(records, tables.BROKER_RECORDS_TABLE)
+        self.customers_source = source(customers, tables.CUSTOMERS_TABLE)
+        self.rules_source = source(rules, tables.RULES_TABLE)
 
     # raw tables -----------------------------------------------------------
     @property
     def records(self) -> DataFrame:
+        if self.records_source is None:
+            raise ValueError("no broker records were given")
         return tables.read_broker_records(self.spark, self.records_source)
 
     @property

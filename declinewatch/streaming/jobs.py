@@ -20,7 +20,8 @@ from declinewatch.functions.decode import decode_records
 from declinewatch.functions.messages import total_messages
 from declinewatch.operators import totals
 from declinewatch.plans.inputs import DeclineInputs
-from declinewatch.schemas import ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
+from declinewatch.plans.outputs import count_rows
+from declinewatch.schemas import DESTINATIONS, ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
 from declinewatch.sinks.targets import ConsoleTarget, FolderTarget, Tee
 from declinewatch.sources import recorded
 from declinewatch.streaming import core, monitor
@@ -233,21 +234,19 @@ def _monitor_config(r: Replay, trigger: str | None) -> monitor.MonitorConfig:
 
 def output_counts(spark: SparkSession, config: monitor.MonitorConfig) -> DataFrame:
     """Rows each output of the job holds: routed rows, totals keys, quarantined records."""
-    routed = core.read_routed(spark, config.routes).groupBy("destination").count()
-    parts = [routed.select(F.col("destination").alias("output"), F.col("count").alias("rows"))]
+    routed = core.read_routed(spark, config.routes)
+    frames = {d: routed.where(F.col("destination") == F.lit(d)) for d in DESTINATIONS}
     for name, target, keys in (
         ("account_type_totals", config.account_type_totals, ["start_time", "account_type"]),
         ("reason_totals", config.reason_totals, ["start_time", "decline_reason"]),
     ):
-        current = core.current_totals(target.read(spark), keys)
-        parts.append(current.select(F.lit(name).alias("output"), F.lit(1).alias("one")).groupBy("output").agg(F.count("one").alias("rows")))
-    q = config.quarantine.read(spark) if session.path_exists(spark, config.quarantine.path) else None
-    if q is not None:
-        parts.append(q.select(F.lit("quarantine").alias("output")).groupBy("output").agg(F.count(F.lit(1)).alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        frames[name] = core.current_totals(target.read(spark), keys)
+    frames["quarantine"] = (
+        config.quarantine.read(spark)
+        if session.path_exists(spark, config.quarantine.path)
+        else spark.createDataFrame([], "topic string")
+    )
+    return count_rows(frames)
 
 
 def decline_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
