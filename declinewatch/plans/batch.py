@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from declinewatch.functions import event_time
 from declinewatch.functions.messages import enriched_messages, total_messages
 from declinewatch.operators import enrich as enrich_ops
-from declinewatch.operators import lookups, routing, totals
+from declinewatch.operators import lookups, monitoring, routing, totals
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
 
@@ -169,3 +169,15 @@ def declines_by_code_windowed(spark: SparkSession, folder: str) -> DataFrame:
 def encode_total_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed JSON messages of the window totals per account type."""
     return total_messages(amount_by_account_type(spark, folder), "account_type")
+
+
+# stream health -----------------------------------------------------------------
+def arrival_lag_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival minute: records, records with a valid event time, those arriving
+    more than a minute after their event time, and the largest lag in seconds."""
+    return monitoring.arrival_lag(DeclineInputs(spark, folder).decoded(with_arrival=True))
+
+
+def decline_hot_accounts(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    """The busiest accounts of each arrival hour and their share of the hour's records."""
+    return monitoring.hot_accounts(DeclineInputs(spark, folder).decoded(with_arrival=True), top)

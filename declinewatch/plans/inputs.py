@@ -59,15 +59,17 @@ class DeclineInputs:
         return tables.read_rules(self.spark, self.rules_source)
 
     # decoded records --------------------------------------------------------
-    def decoded(self, with_value: bool = False) -> DataFrame:
+    def decoded(self, with_value: bool = False, with_arrival: bool = False) -> DataFrame:
         """One row per record: identity, seven fields and ``decode_cause``.
 
         The value is decoded before deduplication, so the shuffle carries the
         narrow decoded fields, not the raw text (memos may be many KB).  With
-        ``with_value`` the text of bad records is kept as ``value``.
+        ``with_value`` the text of bad records is kept as ``value``; with
+        ``with_arrival`` the broker ``timestamp``.
         """
         records = spread_records(self.records)
-        return distinct_records(decode_records(records, RECORD_ID, with_value=with_value))
+        keep = (*RECORD_ID, "timestamp") if with_arrival else RECORD_ID
+        return distinct_records(decode_records(records, keep, with_value=with_value))
 
     # lookups ----------------------------------------------------------------
     @cached_property

@@ -214,6 +214,37 @@ SELECT topic, "partition", "offset", txt AS value, cause FROM (
 ) WHERE cause IS NOT NULL
 """
 
+# Arrival lag per minute: the broker timestamp is kept next to the decoded time.
+_ARRIVALS = r"""
+arrivals AS (
+  SELECT d.*, m."timestamp" AS arrived FROM decoded d
+  JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM decline_messages) m
+  USING (topic, "partition", "offset")
+)"""
+
+ARRIVAL_LAG_BY_MINUTE_SQL = _with(_DECODED, _ARRIVALS, _timed("arrivals")) + r"""
+SELECT strftime(date_trunc('minute', CAST(arrived AS TIMESTAMP)), '%Y-%m-%d %H:%M:%S') AS arrival_minute,
+  count(*) AS records,
+  count(event_time) AS timed_records,
+  count(*) FILTER (WHERE epoch_us(CAST(arrived AS TIMESTAMP)) - epoch_us(event_time) > 60000000) AS late_records,
+  max((epoch_us(CAST(arrived AS TIMESTAMP)) - epoch_us(event_time)) / 1000000.0) AS max_lag_seconds
+FROM timed GROUP BY 1
+"""
+
+DECLINE_HOT_ACCOUNTS_SQL = _with(_DECODED, _ARRIVALS) + r"""
+, per_account AS (
+  SELECT strftime(date_trunc('hour', CAST(arrived AS TIMESTAMP)), '%Y-%m-%d %H:%M:%S') AS arrival_hour, account_no, count(*) AS records
+  FROM arrivals GROUP BY 1, 2
+), per_hour AS (
+  SELECT arrival_hour, sum(records) AS hour_records FROM per_account GROUP BY 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY arrival_hour ORDER BY records DESC, account_no ASC) AS rank
+  FROM per_account WHERE account_no IS NOT NULL
+)
+SELECT r.arrival_hour, CAST(r.rank AS INTEGER) AS rank, r.account_no, r.records, r.records / h.hour_records AS share
+FROM ranked r JOIN per_hour h USING (arrival_hour) WHERE r.rank <= 5
+"""
+
 # Query name -> statement, for test drivers.
 BY_QUERY = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -238,4 +269,6 @@ BY_QUERY = {
     "amount_by_decline_reason": AMOUNT_BY_DECLINE_REASON_SQL,
     "declines_by_code": DECLINES_BY_CODE_SQL,
     "declines_by_code_windowed": DECLINES_BY_CODE_WINDOWED_SQL,
+    "arrival_lag_by_minute": ARRIVAL_LAG_BY_MINUTE_SQL,
+    "decline_hot_accounts": DECLINE_HOT_ACCOUNTS_SQL,
 }
