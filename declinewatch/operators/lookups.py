@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from declinewatch.schemas import ACCOUNT_TYPES, CUSTOMER_FIELDS, TARGETS
 
+# Most rules whose lookups are broadcast to every task.  A rule lookup has at
+# most one row per rule, so counting the rule table bounds its size.
+MAX_BROADCAST_RULES = 100_000
+
 NULL_ACCOUNT = "null_account"
 BAD_ACCOUNT_TYPE = "bad_account_type"
 NULL_CODE = "null_code"
@@ -91,3 +95,17 @@ def rejected_rules(rules: DataFrame) -> DataFrame:
     return rules.select(
         "rule_id", "account_type", "target", "decline_code", rule_check(rules).alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+def rules_are_bounded(rules: DataFrame, max_rules: int = MAX_BROADCAST_RULES) -> bool:
+    """True when the rule table holds at most ``max_rules`` rows (counts at most one more)."""
+    return rules.limit(max_rules + 1).count() <= max_rules
+
+
+def broadcast_when(df: DataFrame, bounded: bool) -> DataFrame:
+    """``df`` marked for broadcast when its size is known to be bounded, else unchanged.
+
+    Unmarked lookups are left to the planner, which broadcasts below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+    """
+    return F.broadcast(df) if bounded else df

@@ -76,13 +76,18 @@ class DeclineInputs:
     def customer_lookup(self) -> DataFrame:
         return lookups.customer_lookup(self.customers)
 
+    @cached_property
+    def rules_bounded(self) -> bool:
+        """Whether the rule lookups are small enough to broadcast (one small count)."""
+        return lookups.rules_are_bounded(self.rules)
+
     @cached_property
     def reasons(self) -> DataFrame:
-        return lookups.decline_reasons(self.rules)
+        return lookups.broadcast_when(lookups.decline_reasons(self.rules), self.rules_bounded)
 
     @cached_property
     def routes(self) -> DataFrame:
-        return lookups.rule_routes(self.rules)
+        return lookups.broadcast_when(lookups.rule_routes(self.rules), self.rules_bounded)
 
     # enrichment -------------------------------------------------------------
     def enriched(self, keep=(), with_value: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ from declinewatch.session import path_exists
 from declinewatch.functions.messages import enriched_messages
 from declinewatch.operators import enrich as enrich_ops
 from declinewatch.operators import routing
-from declinewatch.operators.lookups import latest_per_key
+from declinewatch.operators.lookups import broadcast_when, latest_per_key
 from declinewatch.operators.records import distinct_records
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import DESTINATIONS, ENRICHED, ENRICHED_FIELDS, RECORD_ID
@@ -61,6 +61,9 @@ def snapshot_lookups(inputs: DeclineInputs, folder: str) -> Lookups:
         path = os.path.join(folder, name)
         df.write.mode("overwrite").parquet(path)
         frames[name] = spark.read.parquet(path)
+    bounded = inputs.rules_bounded
+    frames["reasons"] = broadcast_when(frames["reasons"], bounded)
+    frames["routes"] = broadcast_when(frames["routes"], bounded)
     return Lookups(**frames)
 
 
