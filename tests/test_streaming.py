@@ -88,3 +88,24 @@ def test_late_rows_with_and_without_watermark(spark, tmp_path):
     bounded = jobs.core.current_totals(run("10 seconds", "update", "bounded").read(spark), ["start_time"])
     got = {r["start_time"][-8:]: r["amount"] for r in bounded.collect()}
     assert got == {"00:00:01": 1.0, "01:00:00": 2.0, "02:00:00": 4.0}
+
+
+def test_monitor_outputs_run_together_with_a_trigger(spark, small):
+    """The long-running form: all outputs started at once on a processing-time trigger."""
+    from declinewatch.streaming import monitor
+
+    r = jobs.Replay(spark, small, "monitor_trigger_test")
+    config = jobs._monitor_config(r, "1 second")
+    queries = monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
+    try:
+        assert len(queries) == 5 and all(q.isActive for q in queries)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    counts = {row["output"]: row["rows"] for row in jobs.output_counts(r.spark, config).collect()}
+    with tempfile.TemporaryDirectory() as out:
+        bounded = {row["output"]: row["rows"] for row in backfill.decline_backfill_batch(spark, small, os.path.join(out, "b")).collect()}
+    bounded.pop("enriched")
+    assert counts == bounded
