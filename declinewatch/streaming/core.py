@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,26 +45,33 @@ class Lookups:
     routes: DataFrame
 
 
-def snapshot_lookups(inputs: DeclineInputs, folder: str) -> Lookups:
+def snapshot_lookups(inputs: DeclineInputs, folder: str, buckets: int | None = None) -> Lookups:
     """Build the lookups once and keep them as Parquet under ``folder``.
 
     A stream-static join re-reads its static side every micro-batch; reading
     a written snapshot keeps the lookups fixed for the run and spares each
-    batch the validation and latest-row aggregation.
+    batch the validation and latest-row aggregation.  The customer snapshot
+    is a table bucketed by account number into ``buckets`` (by default the
+    default parallelism, which is also the streams' partition count): when it
+    is too large to broadcast, each micro-batch then shuffles only its own
+    records to the buckets instead of the whole customer table.  The rule
+    lookups are broadcast when the rule table is bounded.
     """
     spark = inputs.spark
-    frames = {}
-    for name, df in (
-        ("customers", inputs.customer_lookup),
-        ("reasons", inputs.reasons),
-        ("routes", inputs.routes),
-    ):
+    buckets = buckets or spark.sparkContext.defaultParallelism
+    customers_path = os.path.join(folder, "customers")
+    table = f"declinewatch_customers_{uuid.uuid4().hex[:12]}"
+    (
+        inputs.customer_lookup.write.bucketBy(buckets, "account_no")
+        .sortBy("account_no")
+        .option("path", customers_path)
+        .saveAsTable(table)
+    )
+    frames = {"customers": spark.table(table)}
+    for name, df in (("reasons", inputs.reasons), ("routes", inputs.routes)):
         path = os.path.join(folder, name)
         df.write.mode("overwrite").parquet(path)
-        frames[name] = spark.read.parquet(path)
-    bounded = inputs.rules_bounded
-    frames["reasons"] = broadcast_when(frames["reasons"], bounded)
-    frames["routes"] = broadcast_when(frames["routes"], bounded)
+        frames[name] = broadcast_when(spark.read.parquet(path), inputs.rules_bounded)
     return Lookups(**frames)
 
 
