@@ -6,7 +6,7 @@ import pytest
 
 from compare import compare
 from declinewatch.plans import batch
-from declinewatch.plans.reference_sql import BY_QUERY
+from declinewatch.plans.duckdb_sql import BY_QUERY
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))

@@ -9,7 +9,7 @@ import tempfile
 from compare import compare, diff, rows_of
 from declinewatch.operators import totals
 from declinewatch.plans import backfill, batch
-from declinewatch.plans.reference_sql import BY_QUERY
+from declinewatch.plans.duckdb_sql import BY_QUERY
 from declinewatch.streaming import jobs
 
 
