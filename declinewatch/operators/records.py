@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from declinewatch.schemas import RECORD_ID
+from declinewatch.session import parallelism
 
 
 def distinct_records(
@@ -49,7 +50,12 @@ def spread_records(records: DataFrame) -> DataFrame:
     """
     if records.isStreaming:
         return records
-    target = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
+    target = parallelism(records.sparkSession)
+    try:
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API keep the scan's own split.
+        return records
+    if splits >= target:
         return records
     return records.repartition(target, *RECORD_ID)

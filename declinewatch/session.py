@@ -32,16 +32,23 @@ def shared_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset, as
     in a local session, a fresh local folder is made and registered.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="declinewatch-")
         spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks the cluster runs at once (its default parallelism)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under :func:`shared_root` for one run of ``job``."""
     root = shared_root(spark)

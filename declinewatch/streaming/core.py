@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from declinewatch.functions.decode import decode_records
 from declinewatch.functions.event_time import parse_event_time
-from declinewatch.session import path_exists
+from declinewatch.session import parallelism, path_exists
 from declinewatch.functions.messages import enriched_messages
 from declinewatch.operators import enrich as enrich_ops
 from declinewatch.operators import routing
@@ -58,7 +58,7 @@ def snapshot_lookups(inputs: DeclineInputs, folder: str, buckets: int | None = N
     lookups are broadcast when the rule table is bounded.
     """
     spark = inputs.spark
-    buckets = buckets or spark.sparkContext.defaultParallelism
+    buckets = buckets or parallelism(spark)
     customers_path = os.path.join(folder, "customers")
     table = f"declinewatch_customers_{uuid.uuid4().hex[:12]}"
     (
@@ -135,7 +135,7 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger)
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    partitions = state_partitions or parallelism(spark)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:

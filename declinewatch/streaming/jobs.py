@@ -41,7 +41,7 @@ class Replay:
         self.recording = os.path.join(self.root, "recording")
         # Each slice is written as one file per core, so a micro-batch is
         # decoded by all cores; batches take whole slices.
-        self.files_per_slice = self.spark.sparkContext.defaultParallelism
+        self.files_per_slice = session.parallelism(self.spark)
         self.files_per_batch = SLICES_PER_BATCH * self.files_per_slice
         if record:
             recorded.record_broker_records(self.inputs.records, self.recording, RECORDING_SLICES, self.files_per_slice)
@@ -104,7 +104,7 @@ def stream_enriched_to_table(spark: SparkSession, folder: str, table: str = "enr
         .trigger(availableNow=True)
     )
     previous = r.spark.conf.get("spark.sql.shuffle.partitions")
-    r.spark.conf.set("spark.sql.shuffle.partitions", str(r.spark.sparkContext.defaultParallelism))
+    r.spark.conf.set("spark.sql.shuffle.partitions", str(session.parallelism(r.spark)))
     try:
         query = writer.toTable(table)
     finally:
