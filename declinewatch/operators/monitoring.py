@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from declinewatch.functions.event_time import parse_event_time
+from declinewatch.session import parallelism
 
 # Records whose event time is more than this many seconds before their
 # arrival count as late.
 LATE_AFTER_SECONDS = 60
 
-# Buckets a hot-account ranking is split into before the per-hour ranking.
-RANK_BUCKETS = 64
+# Fewest buckets a hot-account ranking is split into before the per-hour
+# ranking; a larger cluster uses two buckets per task slot.
+MIN_RANK_BUCKETS = 64
 
 
 def arrival_lag(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -43,7 +45,7 @@ def arrival_lag(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     )
 
 
-def hot_accounts(decoded: DataFrame, top: int = 5, buckets: int = RANK_BUCKETS) -> DataFrame:
+def hot_accounts(decoded: DataFrame, top: int = 5, buckets: int | None = None) -> DataFrame:
     """The ``top`` accounts by records per arrival hour, with their share of the hour.
 
     Ranks by records, ties broken by the lower account number.  Records
@@ -51,8 +53,11 @@ def hot_accounts(decoded: DataFrame, top: int = 5, buckets: int = RANK_BUCKETS)
     The ranking runs in two steps so that no task ranks every account of an
     hour: accounts are ranked within hash buckets first, and only each
     bucket's leaders are ranked per hour.  That is exact, because every
-    account lies in one bucket and an hour's leaders lead their buckets.
+    account lies in one bucket and an hour's leaders lead their buckets.  The
+    per-hour step ranks at most ``buckets * top`` rows.
     """
+    if buckets is None:
+        buckets = max(MIN_RANK_BUCKETS, 2 * parallelism(decoded.sparkSession))
     hour = F.date_format(F.date_trunc("hour", F.col("timestamp")), "yyyy-MM-dd HH:mm:ss").alias("arrival_hour")
     per_account = decoded.groupBy(hour, F.col("account_no")).agg(F.count(F.lit(1)).alias("records"))
     per_hour = per_account.groupBy("arrival_hour").agg(F.sum("records").alias("hour_records"))

@@ -65,3 +65,13 @@ def test_total_message_keys_are_unique_per_window_and_group(spark, small):
     for m in msgs:
         v = json.loads(m["value"])
         assert set(v) == {"start_time", "end_time", "account_type", "amount"}
+
+
+def test_hot_account_ranking_does_not_depend_on_buckets(spark, small):
+    from declinewatch.operators import monitoring
+    from declinewatch.plans.inputs import DeclineInputs
+
+    decoded = DeclineInputs(spark, small).decoded(with_arrival=True)
+    one = sorted(tuple(r) for r in monitoring.hot_accounts(decoded, 3, buckets=1).collect())
+    many = sorted(tuple(r) for r in monitoring.hot_accounts(decoded, 3, buckets=97).collect())
+    assert one == many and len(one) > 0
