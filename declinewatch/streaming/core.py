@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from declinewatch.functions.decode import decode_records
@@ -208,7 +209,8 @@ def read_routed(spark: SparkSession, targets: RouteTargets) -> DataFrame:
         if isinstance(t, FolderTarget) and path_exists(spark, t.path):
             parts.append(t.read(spark).select(*ENRICHED_FIELDS).withColumn("destination", F.lit(dest)))
     if not parts:
-        return spark.createDataFrame([], ENRICHED.add("destination", "string"))
+        routed_schema = T.StructType([*ENRICHED.fields, T.StructField("destination", T.StringType())])
+        return spark.createDataFrame([], routed_schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
