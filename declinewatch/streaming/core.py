@@ -185,12 +185,15 @@ class RouteTargets:
 def route_batch(batch: DataFrame, batch_id: int, targets: RouteTargets) -> None:
     """Deliver one batch of enriched rows to the target of each row's destination.
 
-    The batch is persisted so that the four deliveries read it once.  Each
-    target replaces what it holds for this batch id, so a retried batch does
-    not duplicate rows (a broker topic is append-only: at-least-once there).
+    The batch is persisted and computed whole first, so that the four
+    deliveries read it once and a stream's state is committed even when a
+    target reads only part of it (a console preview).  Each target replaces
+    what it holds for this batch id, so a retried batch does not duplicate
+    rows (a broker topic is append-only: at-least-once there).
     """
     routed = routing.with_destination(batch.select(*ENRICHED_FIELDS)).persist()
     try:
+        routed.count()
         for dest in DESTINATIONS:
             rows = routed.where(F.col("destination") == F.lit(dest)).drop("destination")
             target = getattr(targets, dest)
