@@ -109,3 +109,23 @@ def test_monitor_outputs_run_together_with_a_trigger(spark, small):
         bounded = {row["output"]: row["rows"] for row in backfill.decline_backfill_batch(spark, small, os.path.join(out, "b")).collect()}
     bounded.pop("enriched")
     assert counts == bounded
+
+
+def test_totals_do_not_depend_on_batch_sizes(spark, small, tmp_path):
+    """Six one-file micro-batches give the same totals as the batch query."""
+    from declinewatch.plans.inputs import DeclineInputs
+    from declinewatch.sinks.targets import FolderTarget
+    from declinewatch.sources import recorded
+    from declinewatch.streaming import core
+
+    inputs = DeclineInputs(spark, small)
+    recording = str(tmp_path / "recording")
+    recorded.record_broker_records(inputs.records, recording, slices=6, files_per_slice=1)
+    lookups = core.snapshot_lookups(inputs, str(tmp_path / "lookups"))
+    stream = recorded.read_recorded_stream(spark, recording, max_files_per_trigger=1)
+    agg = totals.amount_by_decline_reason(core.enriched_stream(stream, lookups))
+    log = FolderTarget(str(tmp_path / "log"))
+    q = core.run_until_done(core.start(core.changelog_writer(agg, log), "small_batches", str(tmp_path / "ck"), None))
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 6
+    got = core.current_totals(log.read(spark), ["start_time", "decline_reason"])
+    assert not compare(got, small, BY_QUERY["amount_by_decline_reason"])
