@@ -28,10 +28,38 @@ def _prefixed(lookup: DataFrame, prefix: str, columns) -> DataFrame:
     return lookup.select(*[F.col(c).alias(prefix + c) for c in columns])
 
 
-def attach_customer(tx: DataFrame, customers: DataFrame) -> DataFrame:
-    """Adds ``customer_<field>`` columns from the lookup row with equal account_no."""
+def attach_customer(
+    tx: DataFrame, customers: DataFrame, hot_accounts: DataFrame | None = None, salt_buckets: int = 32
+) -> DataFrame:
+    """Adds ``customer_<field>`` columns from the lookup row with equal account_no.
+
+    ``hot_accounts`` (column ``account_no``, a list of bounded size) names
+    accounts that carry a large share of the records.  When it is given, the
+    join is salted: a hot account's records are spread over ``salt_buckets``
+    buckets by a hash of the record, and its lookup row is repeated once per
+    bucket, so no task receives all of a hot account's records even where
+    adaptive skew handling does not run (inside streaming micro-batches).  The
+    result is the same as the plain join.
+    """
     cust = _prefixed(customers, "customer_", _CUSTOMER_COLUMNS)
-    return tx.join(cust, tx["account_no"] == cust["customer_account_no"], "left")
+    if hot_accounts is None:
+        return tx.join(cust, tx["account_no"] == cust["customer_account_no"], "left")
+    hot = F.broadcast(hot_accounts.select(F.col("account_no").alias("_hot_account")).distinct())
+    salt = F.pmod(F.xxhash64(*[tx[c] for c in tx.columns]), F.lit(salt_buckets))
+    salted_tx = tx.join(hot, tx["account_no"] == hot["_hot_account"], "left").select(
+        *[tx[c] for c in tx.columns],
+        F.when(F.col("_hot_account").isNotNull(), salt).otherwise(F.lit(0)).alias("_salt"),
+    )
+    salts = F.when(F.col("_hot_account").isNotNull(), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    salted_cust = cust.join(hot, cust["customer_account_no"] == hot["_hot_account"], "left").select(
+        *[cust[c] for c in cust.columns], F.explode(salts).alias("_customer_salt")
+    )
+    cond = (salted_tx["account_no"] == salted_cust["customer_account_no"]) & (
+        salted_tx["_salt"] == salted_cust["_customer_salt"]
+    )
+    return salted_tx.join(salted_cust, cond, "left").drop("_salt", "_customer_salt")
 
 
 def attach_reason(tx: DataFrame, reasons: DataFrame) -> DataFrame:
@@ -49,14 +77,22 @@ def attach_target(tx: DataFrame, routes: DataFrame, account_type_col: str) -> Da
     return tx.join(r, cond, "left").drop("_route_type", "_route_code")
 
 
-def enrich(tx: DataFrame, customers: DataFrame, reasons: DataFrame, routes: DataFrame, keep=()) -> DataFrame:
+def enrich(
+    tx: DataFrame,
+    customers: DataFrame,
+    reasons: DataFrame,
+    routes: DataFrame,
+    keep=(),
+    hot_accounts: DataFrame | None = None,
+) -> DataFrame:
     """The 14 enriched fields, plus the ``keep`` columns of ``tx`` first.
 
     ``tx`` holds decoded transactions; the lookups are those of
     :mod:`declinewatch.operators.lookups`.  Values pass unchanged: no trimming
-    or case folding, no status filter.
+    or case folding, no status filter.  ``hot_accounts`` salts the customer
+    join (see :func:`attach_customer`).
     """
-    joined = attach_customer(tx, customers)
+    joined = attach_customer(tx, customers, hot_accounts)
     joined = attach_reason(joined, reasons)
     joined = attach_target(joined, routes, "customer_account_type")
     out = {

@@ -8,6 +8,8 @@ absorb on one key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +80,17 @@ def hot_accounts(decoded: DataFrame, top: int = 5, buckets: int | None = None) -
         "records",
         (F.col("records") / F.col("hour_records")).alias("share"),
     )
+
+
+def heavy_accounts(decoded: DataFrame, share: float) -> DataFrame:
+    """Accounts holding at least ``share`` of all records (column ``account_no``).
+
+    At most ``1 / share`` accounts can qualify, which bounds the result; it is
+    the list a salted join spreads (see :func:`declinewatch.operators.enrich.attach_customer`).
+    The record total is taken with one count.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    threshold = max(1, math.ceil(decoded.count() * share))
+    counts = decoded.where(F.col("account_no").isNotNull()).groupBy("account_no").agg(F.count(F.lit(1)).alias("records"))
+    return counts.where(F.col("records") >= F.lit(threshold)).select("account_no")

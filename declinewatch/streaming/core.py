@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from declinewatch.functions.decode import decode_records
 from declinewatch.functions.event_time import parse_event_time
-from declinewatch.session import parallelism, path_exists
+from declinewatch.session import broadcast_limit, parallelism, path_exists, path_size
 from declinewatch.functions.messages import enriched_messages
 from declinewatch.operators import enrich as enrich_ops
 from declinewatch.operators import routing
@@ -39,24 +40,40 @@ DEFAULT_TRIGGER = "2 seconds"
 
 @dataclass(frozen=True)
 class Lookups:
-    """Customer, reason and route lookups, fixed for the whole run."""
+    """Customer, reason and route lookups, fixed for the whole run.
+
+    ``hot_accounts`` optionally lists the accounts whose records the customer
+    join spreads over several tasks (a bounded list).
+    """
 
     customers: DataFrame
     reasons: DataFrame
     routes: DataFrame
+    hot_accounts: DataFrame | None = None
 
 
-def snapshot_lookups(inputs: DeclineInputs, folder: str, buckets: int | None = None) -> Lookups:
+def snapshot_lookups(
+    inputs: DeclineInputs,
+    folder: str,
+    buckets: int | None = None,
+    hot_accounts: Callable[[], DataFrame] | None = None,
+) -> Lookups:
     """Build the lookups once and keep them as Parquet under ``folder``.
 
     A stream-static join re-reads its static side every micro-batch; reading
     a written snapshot keeps the lookups fixed for the run and spares each
-    batch the validation and latest-row aggregation.  The customer snapshot
-    is a table bucketed by account number into ``buckets`` (by default the
-    default parallelism, which is also the streams' partition count): when it
-    is too large to broadcast, each micro-batch then shuffles only its own
-    records to the buckets instead of the whole customer table.  The rule
-    lookups are broadcast when the rule table is bounded.
+    batch the validation and latest-row aggregation.  The rule lookups are
+    broadcast when the rule table is bounded.
+
+    The customer snapshot is a table bucketed by account number into
+    ``buckets`` (by default the default parallelism, which is also the streams'
+    partition count).  Its written size decides the join: at most
+    ``spark.sql.autoBroadcastJoinThreshold`` and it is broadcast; beyond that
+    each micro-batch shuffles only its own records to the buckets, and
+    ``hot_accounts``, when given, salts that join so a hot account's records
+    are spread over several tasks (adaptive skew handling does not run inside
+    micro-batches).  ``hot_accounts`` is a function returning the list, called
+    only then.
     """
     spark = inputs.spark
     buckets = buckets or parallelism(spark)
@@ -68,11 +85,18 @@ def snapshot_lookups(inputs: DeclineInputs, folder: str, buckets: int | None = N
         .option("path", customers_path)
         .saveAsTable(table)
     )
-    frames = {"customers": spark.table(table)}
+    customers = spark.table(table)
+    limit = broadcast_limit(spark)
+    small = 0 <= path_size(spark, customers_path) <= limit if limit >= 0 else False
+    frames = {"customers": F.broadcast(customers) if small else customers}
     for name, df in (("reasons", inputs.reasons), ("routes", inputs.routes)):
         path = os.path.join(folder, name)
         df.write.mode("overwrite").parquet(path)
         frames[name] = broadcast_when(spark.read.parquet(path), inputs.rules_bounded)
+    if hot_accounts is not None and not small:
+        path = os.path.join(folder, "hot_accounts")
+        hot_accounts().write.mode("overwrite").parquet(path)
+        frames["hot_accounts"] = spark.read.parquet(path)
     return Lookups(**frames)
 
 
@@ -105,7 +129,9 @@ def enriched_stream(
 ) -> DataFrame:
     """The 14 enriched fields of every record of a broker stream, after ``keep`` columns."""
     decoded = decoded_stream(records, dedup_horizon, event_time_watermark)
-    return enrich_ops.enrich(decoded, lookups.customers, lookups.reasons, lookups.routes, keep=keep)
+    return enrich_ops.enrich(
+        decoded, lookups.customers, lookups.reasons, lookups.routes, keep=keep, hot_accounts=lookups.hot_accounts
+    )
 
 
 def run_until_done(query: StreamingQuery) -> StreamingQuery:

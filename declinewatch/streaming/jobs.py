@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from declinewatch import session
 from declinewatch.functions.decode import decode_records
 from declinewatch.functions.messages import total_messages
-from declinewatch.operators import totals
+from declinewatch.operators import monitoring, totals
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.plans.outputs import count_rows
 from declinewatch.schemas import DESTINATIONS, ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
@@ -49,8 +49,22 @@ class Replay:
 
     @property
     def lookups(self) -> core.Lookups:
+        """Lookups snapshotted once per run, with the accounts that hold a task's
+        worth of records or more (at least 1 / (2 x parallelism) of them).
+
+        Hot accounts are found from the broker record key, which the producer
+        sets to the account number, so no value is parsed for it; the list only
+        decides which accounts the join spreads, never a result, and is used
+        only when the customers are too large to broadcast.
+        """
         if self._lookups is None:
-            self._lookups = core.snapshot_lookups(self.inputs, os.path.join(self.root, "lookups"))
+            share = 1.0 / (2 * session.parallelism(self.spark))
+
+            def hot() -> DataFrame:
+                keys = self.inputs.records.select(F.col("key").cast("string").try_cast("bigint").alias("account_no"))
+                return monitoring.heavy_accounts(keys, share)
+
+            self._lookups = core.snapshot_lookups(self.inputs, os.path.join(self.root, "lookups"), hot_accounts=hot)
         return self._lookups
 
     def stream(self) -> DataFrame:

@@ -105,3 +105,25 @@ def test_each_amount_lies_in_two_windows(spark, enriched):
 def test_declines_by_code_counts_every_row(enriched):
     got = {r["decline_code"]: (r["declines"], r["amount"]) for r in totals.declines_by_code(enriched).collect()}
     assert got == {101: (2, 30.0), 102: (2, 40.0), 103: (2, 400.0), 999: (1, 160.0)}
+
+
+def test_salted_customer_join_equals_plain_join(spark):
+    from declinewatch.operators.enrich import attach_customer
+
+    tx = spark.createDataFrame(
+        [(i, 1111 if i % 3 else 3333, float(i)) for i in range(300)] + [(900, None, 1.0), (901, 42, 2.0)],
+        "n long, account_no long, amount double",
+    )
+    customers = lookups.customer_lookup(spark.createDataFrame(customer_rows(), CUSTOMER))
+    hot = spark.createDataFrame([(1111,), (42,)], "account_no long")
+    plain = sorted(attach_customer(tx, customers).collect())
+    salted = sorted(attach_customer(tx, customers, hot, salt_buckets=7).collect())
+    assert plain == salted and len(salted) == 302
+
+
+def test_heavy_accounts_share(spark):
+    from declinewatch.operators.monitoring import heavy_accounts
+
+    df = spark.createDataFrame([(1,)] * 50 + [(2,)] * 30 + [(3,)] * 19 + [(None,)], "account_no long")
+    assert sorted(r[0] for r in heavy_accounts(df, 0.3).collect()) == [1, 2]
+    assert sorted(r[0] for r in heavy_accounts(df, 0.5).collect()) == [1]

@@ -129,3 +129,24 @@ def test_totals_do_not_depend_on_batch_sizes(spark, small, tmp_path):
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 6
     got = core.current_totals(log.read(spark), ["start_time", "decline_reason"])
     assert not compare(got, small, BY_QUERY["amount_by_decline_reason"])
+
+
+def test_large_customer_lookup_takes_the_salted_join(spark, small):
+    """With broadcasting off the stream joins the bucketed snapshot, salted for
+    the hot account, and still equals the batch result."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold",)
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        r = jobs.Replay(spark, small, "salted_stream")
+        assert r.lookups.hot_accounts is not None
+        from declinewatch.streaming import core
+
+        enriched = core.enriched_stream(r.stream(), r.lookups)
+        out = r.path("enriched")
+        core.run_until_done(core.start(enriched.writeStream.format("parquet").option("path", out), "salted", r.checkpoint("salted"), None))
+        got = spark.read.parquet(out)
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert not compare(got, small, BY_QUERY["enrich_transactions"])
