@@ -57,8 +57,8 @@ def decode_columns(text: Column, parsed: Column) -> tuple[dict[str, Column], Col
     """Expressions for the seven transaction fields and the decode cause.
 
     ``text`` is the JSON text of a record value and ``parsed`` a column holding
-    :func:`parse_value` of it, materialised in an earlier projection so that
-    the JSON is parsed once per row.  Returns the field columns by name and a
+    :func:`parse_value` of it, computed once per row beforehand (see
+    :func:`decode_records`).  Returns the field columns by name and a
     column holding the first quarantine cause, null for a clean record.
     """
     amount = parsed["amount"]
