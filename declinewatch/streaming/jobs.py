@@ -221,16 +221,24 @@ def publish_totals_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
-    """Print each micro-batch of enriched rows to the console, untruncated.
+    """Print each micro-batch of enriched rows, and of changed account-type
+    totals, to the console untruncated (up to ``rows`` rows per batch).
 
-    Returns the number of rows each batch held, from the stream's progress.
+    Returns, per output and batch, the number of input rows, from the
+    streams' progress.
     """
     r = Replay(spark, folder, "console_preview")
     enriched = core.enriched_stream(r.stream(), r.lookups)
-    writer = enriched.writeStream.format("console").option("truncate", "false").option("numRows", rows)
-    q = core.run_until_done(core.start(writer, "console_preview", r.checkpoint("console"), None))
-    progress = [(p["batchId"], p["numInputRows"]) for p in q.recentProgress]
-    return r.spark.createDataFrame(progress, "batch_id long, input_rows long")
+    outputs = {
+        "enriched": enriched.writeStream.outputMode("append"),
+        "account_type_totals": totals.amount_by_account_type(enriched).writeStream.outputMode("update"),
+    }
+    progress = []
+    for name, writer in outputs.items():
+        writer = writer.format("console").option("truncate", "false").option("numRows", rows)
+        q = core.run_until_done(core.start(writer, f"console_{name}", r.checkpoint(f"console_{name}"), None))
+        progress += [(name, p["batchId"], p["numInputRows"]) for p in q.recentProgress]
+    return r.spark.createDataFrame(progress, "output string, batch_id long, input_rows long")
 
 
 # the main job -----------------------------------------------------------------
