@@ -35,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--trigger", default="2 seconds")
     m.add_argument("--window", default="2 seconds")
     m.add_argument("--dedup-horizon", default="1 hour")
+    m.add_argument("--min-partitions", type=int, help="read tasks per micro-batch (default: the cluster's cores)")
+    m.add_argument("--max-offsets-per-trigger", type=int, help="most records per micro-batch")
     m.add_argument("--check", action="store_true", help="validate the arguments and stop")
 
     b = sub.add_parser("backfill", help="the same job over recorded records, written as tables")
@@ -94,7 +96,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark = SparkSession.builder.appName("declinewatch-monitor").getOrCreate()
         inputs = DeclineInputs(spark, customers=args.customers, rules=args.rules)
         lookups = core.snapshot_lookups(inputs, os.path.join(args.root, "lookups"))
-        stream = read_kafka_stream(spark, KafkaTopic(args.bootstrap_servers, args.topic))
+        from declinewatch.session import parallelism
+
+        stream = read_kafka_stream(
+            spark,
+            KafkaTopic(args.bootstrap_servers, args.topic),
+            min_partitions=args.min_partitions or parallelism(spark),
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+        )
         monitor.start_monitor(spark, stream, lookups, config)
         spark.streams.awaitAnyTermination()
         return 0
