@@ -271,15 +271,30 @@ def output_counts(spark: SparkSession, config: monitor.MonitorConfig) -> DataFra
     return count_rows(frames)
 
 
-def decline_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the main job over the recorded records, stopping once half-way and
-    restarting from its checkpoints; returns the rows each output holds."""
+def decline_monitor_stream(spark: SparkSession, folder: str, trigger: str | None = core.DEFAULT_TRIGGER) -> DataFrame:
+    """Run the main job over the recorded records as it runs against a broker:
+    all outputs together on ``trigger`` micro-batches.  Half-way through the
+    input every output is stopped and started again from its checkpoint.
+    Returns the rows each output holds at the end.
+
+    With ``trigger=None`` each output instead processes what is available and
+    stops, one after another, which measures the work without trigger waits.
+    """
     r = Replay(spark, folder, "decline_monitor_stream", record=False)
-    config = _monitor_config(r, None)
+    config = _monitor_config(r, trigger)
     config.validate()
     slices = recorded.arrival_slices(r.inputs.records, RECORDING_SLICES)
     half = len(slices) // 2
     for part in (slices[:half], slices[half:]):
         r.record_slices(part)
-        monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
+        queries = monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
+        if trigger is None:
+            continue
+        try:
+            # The enrichment first, then the outputs that read its table.
+            for q in queries:
+                q.processAllAvailable()
+        finally:
+            for q in queries:
+                q.stop()
     return output_counts(r.spark, config)
