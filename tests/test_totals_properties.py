@@ -16,7 +16,7 @@ BASE = dt.datetime(2024, 3, 4, 1, 0, 0)
 
 
 def brute_force(rows, length):
-    sums, seen = defaultdict(float), defaultdict(bool)
+    sums, seen = defaultdict(float), {}
     for group, amount, micros in rows:
         if micros is None:
             continue
@@ -25,7 +25,7 @@ def brute_force(rows, length):
         for back in range(length):
             start = floor - dt.timedelta(seconds=back)
             key = (start.strftime("%Y-%m-%d %H:%M:%S"), group)
-            seen[key] = seen[key]
+            seen.setdefault(key, False)
             if amount is not None:
                 sums[key] += amount
                 seen[key] = True
