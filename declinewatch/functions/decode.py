@@ -42,6 +42,19 @@ def _variant_not_string(v: Column) -> Column:
     return v.isNotNull() & (kind != F.lit("STRING")) & (kind != F.lit("VOID"))
 
 
+# Whitespace JSON allows between and around values.
+_JSON_BLANKS = " \t\r\n"
+
+
+def _ends_with(text: Column, closing: str) -> Column:
+    """True when ``text`` ends with ``closing`` before any trailing blanks.
+
+    The plain suffix test settles almost every row from its last byte; only
+    the rest are trimmed.
+    """
+    return text.endswith(closing) | F.rtrim(text, F.lit(_JSON_BLANKS)).endswith(closing)
+
+
 def value_text(df: DataFrame) -> Column:
     """The record's value as text (the broker delivers bytes)."""
     value = df["value"]
@@ -61,26 +74,35 @@ def decode_columns(text: Column, parsed: Column) -> tuple[dict[str, Column], Col
     :func:`decode_records`).  Returns the field columns by name and a
     column holding the first quarantine cause, null for a clean record.
     """
+    corrupt = parsed["_corrupt_record"].isNotNull()
+    # Spark flags a value it could not read whole; a strict parse, run only on
+    # those rare rows (AND stops at a false left side), tells broken text from
+    # valid JSON that is not an object.
+    strict = F.try_parse_json(text)
+    kind = F.schema_of_variant(strict)
+    # Both parsers read the first JSON value and ignore text after it.  An
+    # object ends with its closing brace and an array with its bracket, so
+    # anything after them makes the value not JSON.
+    ends_object = _ends_with(text, "}")
+    strict_tail = (kind.startswith("OBJECT") & ~ends_object) | (kind.startswith("ARRAY") & ~_ends_with(text, "]"))
+    not_json = (~corrupt & ~ends_object) | (corrupt & (strict.isNull() | strict_tail))
+    whole = ~F.coalesce(not_json, F.lit(False))
     amount = parsed["amount"]
     bad_number = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
     fields = {
-        "card_no": parsed["card_no"],
-        "account_no": parsed["account_no"],
-        "amount": F.when(~bad_number, amount),
-        "status": _variant_string(parsed["status"]),
-        "decline_code": parsed["decline_code"],
-        "merchant_id": parsed["merchant_id"],
-        "time": _variant_string(parsed["time"]),
+        "card_no": F.when(whole, parsed["card_no"]),
+        "account_no": F.when(whole, parsed["account_no"]),
+        "amount": F.when(whole & ~bad_number, amount),
+        "status": F.when(whole, _variant_string(parsed["status"])),
+        "decline_code": F.when(whole, parsed["decline_code"]),
+        "merchant_id": F.when(whole, parsed["merchant_id"]),
+        "time": F.when(whole, _variant_string(parsed["time"])),
     }
-    corrupt = parsed["_corrupt_record"].isNotNull()
-    # Spark flags a value it could not read whole; a strict parse, run only on
-    # those rare rows, tells broken text from valid JSON that is not an object.
-    strict = F.try_parse_json(text)
     cause = (
         F.when(text.isNull(), F.lit(NULL_VALUE))
-        .when(text.rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(corrupt & strict.isNull(), F.lit(NOT_JSON))
-        .when(corrupt & ~F.schema_of_variant(strict).startswith("OBJECT"), F.lit(NOT_OBJECT))
+        .when(~text.startswith("{") & text.rlike(r"^\s*$"), F.lit(EMPTY))
+        .when(not_json, F.lit(NOT_JSON))
+        .when(corrupt & ~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
         .when(
             corrupt
             | bad_number.eqNullSafe(F.lit(True))

@@ -47,6 +47,8 @@ CASES = [
     ('{"status":null,"amount":null}', {"status": None, "amount": None}, None),
     ('{\n  "card_no": 9,\n  "memo": "caf\\u00e9"\n}', {"card_no": 9}, None),
     ('{"card_no":1', {"card_no": None}, "not_json"),
+    ('{"card_no":1} trailing', {"card_no": None}, "not_json"),
+    ('{"card_no":1}  \n', {"card_no": 1}, None),
     ("card_no=1;amount=2", {"card_no": None}, "not_json"),
     ('[{"card_no":1}]', {"card_no": None}, "not_object"),
     ("null", {"card_no": None}, "not_object"),

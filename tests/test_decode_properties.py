@@ -65,6 +65,8 @@ texts = st.one_of(
     objects.map(json.dumps),
     objects.map(lambda o: json.dumps(o, indent=2)),
     objects.map(lambda o: json.dumps(o)[:-1]),
+    objects.map(lambda o: json.dumps(o) + " x"),
+    st.lists(objects, max_size=2).map(lambda a: json.dumps(a) + " x"),
     st.lists(objects, max_size=2).map(json.dumps),
     st.sampled_from(["", "   ", "null", "42", "\"x\"", "a=b", "[1,", None]),
 )
