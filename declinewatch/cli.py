@@ -32,6 +32,11 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument("--jdbc-user")
     m.add_argument("--jdbc-password-env", help="environment variable holding the database password")
     m.add_argument("--jdbc-table", default="declined_transactions")
+    m.add_argument(
+        "--totals-to-database",
+        action="store_true",
+        help="merge both window-total tables into the database instead of topics or folders",
+    )
     m.add_argument("--trigger", default="2 seconds")
     m.add_argument("--window", default="2 seconds")
     m.add_argument("--dedup-horizon", default="1 hour")
@@ -55,11 +60,21 @@ def monitor_config(args: argparse.Namespace):
     def topic_or_folder(topic: str | None, name: str) -> Target:
         return KafkaTopicTarget(KafkaTopic(servers, topic)) if topic else FolderTarget(os.path.join(args.root, name))
 
+    connection = None
     if args.jdbc_url:
         password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
-        mysql: Target = JdbcTarget(jdbc.Connection(args.jdbc_url, args.jdbc_user, password), args.jdbc_table)
+        connection = jdbc.Connection(args.jdbc_url, args.jdbc_user, password)
+        mysql: Target = JdbcTarget(connection, args.jdbc_table)
     else:
         mysql = FolderTarget(os.path.join(args.root, "routed", "mysql"))
+    if args.totals_to_database and connection is None:
+        raise ValueError("--totals-to-database needs --jdbc-url")
+
+    def totals_target(topic: str | None, name: str, group: str) -> Target:
+        if args.totals_to_database:
+            dialect = "mysql" if args.jdbc_url.startswith("jdbc:mysql:") else "merge"
+            return monitor.JdbcUpsertTarget(connection, name, ("start_time", group), dialect)
+        return topic_or_folder(topic, f"totals/{group}")
     config = monitor.MonitorConfig(
         checkpoint_root=os.path.join(args.root, "checkpoints"),
         enriched_path=os.path.join(args.root, "enriched"),
@@ -69,8 +84,8 @@ def monitor_config(args: argparse.Namespace):
             console=ConsoleTarget(),
             unrouted=FolderTarget(os.path.join(args.root, "routed", "unrouted")),
         ),
-        account_type_totals=topic_or_folder(args.account_type_topic, "totals/account_type"),
-        reason_totals=topic_or_folder(args.reason_topic, "totals/decline_reason"),
+        account_type_totals=totals_target(args.account_type_topic, "amount_by_account_type", "account_type"),
+        reason_totals=totals_target(args.reason_topic, "amount_by_decline_reason", "decline_reason"),
         quarantine=FolderTarget(os.path.join(args.root, "quarantine")),
         trigger=args.trigger,
         window=args.window,

@@ -35,3 +35,14 @@ def test_bad_arguments_fail_before_start(extra):
 
 def test_backfill_check():
     assert cli.main(["backfill", "--tables", "/data/in", "--output", "/data/out", "--check"]) == 0
+
+
+def test_totals_can_be_merged_into_the_database():
+    # Made-up database address and user for the test; nothing is contacted.
+    db = ["--jdbc-url", "jdbc:mysql://db:3306/declines", "--jdbc-user", "monitor", "--totals-to-database"]
+    config = cli.monitor_config(cli._parser().parse_args(BASE + db))
+    assert config.account_type_totals.table == "amount_by_account_type"
+    assert config.reason_totals.keys == ("start_time", "decline_reason")
+    assert config.account_type_totals.dialect == "mysql"
+    with pytest.raises(ValueError):
+        cli.main(BASE + ["--totals-to-database"])
