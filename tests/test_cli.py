@@ -46,3 +46,11 @@ def test_totals_can_be_merged_into_the_database():
     assert config.account_type_totals.dialect == "mysql"
     with pytest.raises(ValueError):
         cli.main(BASE + ["--totals-to-database"])
+
+
+def test_totals_topics_must_differ():
+    same = ["--account-type-topic", "declines-enriched"]
+    with pytest.raises(ValueError):
+        cli.main(BASE + same)
+    with pytest.raises(ValueError):
+        cli.main(BASE + ["--account-type-topic", "totals", "--reason-topic", "totals"])
