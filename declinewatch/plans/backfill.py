@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from declinewatch import session
 from declinewatch.operators import routing, totals
 from declinewatch.plans.inputs import DeclineInputs
-from declinewatch.plans.outputs import count_rows
+from declinewatch.plans.outputs import count_rows, read_output
 from declinewatch.schemas import DESTINATIONS, ENRICHED_FIELDS, RECORD_ID
 
 
@@ -29,14 +29,12 @@ def run_backfill(inputs: DeclineInputs, output: str) -> DataFrame:
     spark = inputs.spark
     enriched_path = os.path.join(output, "enriched")
     routed_path = os.path.join(output, "routed")
-    inputs.enriched(keep=(*RECORD_ID, "decode_cause", "value"), with_value=True).write.mode("overwrite").parquet(
-        enriched_path
-    )
-    table = spark.read.parquet(enriched_path)
+    enriched_df = inputs.enriched(keep=(*RECORD_ID, "decode_cause", "value"), with_value=True)
+    enriched_df.write.mode("overwrite").parquet(enriched_path)
+    table = read_output(spark, enriched_path, enriched_df.schema)
 
-    routing.with_destination(table.select(*ENRICHED_FIELDS)).write.mode("overwrite").partitionBy(
-        "destination"
-    ).parquet(routed_path)
+    routed_df = routing.with_destination(table.select(*ENRICHED_FIELDS))
+    routed_df.write.mode("overwrite").partitionBy("destination").parquet(routed_path)
     outputs = {
         "account_type_totals": totals.amount_by_account_type(table),
         "reason_totals": totals.amount_by_decline_reason(table),
@@ -47,10 +45,10 @@ def run_backfill(inputs: DeclineInputs, output: str) -> DataFrame:
     for name, df in outputs.items():
         df.write.mode("overwrite").parquet(os.path.join(output, name))
 
-    routed = spark.read.parquet(routed_path)
-    counted = {"enriched": spark.read.parquet(enriched_path)}
+    routed = read_output(spark, routed_path, routed_df.schema)
+    counted = {"enriched": read_output(spark, enriched_path, enriched_df.schema)}
     counted.update({d: routed.where(F.col("destination") == F.lit(d)) for d in DESTINATIONS})
-    counted.update({name: spark.read.parquet(os.path.join(output, name)) for name in outputs})
+    counted.update({name: read_output(spark, os.path.join(output, name), df.schema) for name, df in outputs.items()})
     return count_rows(counted)
 
 

@@ -20,7 +20,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from declinewatch.session import path_exists
 from declinewatch.sinks import jdbc
 from declinewatch.sources.kafka import KafkaTopic
 
@@ -53,12 +55,15 @@ class FolderTarget(Target):
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """Everything delivered so far, with the ``batch_id`` column."""
-        reader = spark.read.option("basePath", self.path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path)
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        """Everything delivered so far, with the ``batch_id`` column.
+
+        With the ``schema`` of the delivered rows, a target that received no
+        batch reads as an empty table.
+        """
+        if schema is not None and not path_exists(spark, self.path):
+            return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())]))
+        return spark.read.option("basePath", self.path).parquet(self.path)
 
 
 @dataclass(frozen=True)

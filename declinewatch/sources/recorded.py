@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from declinewatch.schemas import BROKER_RECORD
+from declinewatch.session import make_dirs
 
 
 def arrival_slices(records: DataFrame, files: int):
@@ -39,6 +40,7 @@ def record_broker_records(records: DataFrame, folder: str, slices: int = 4, file
     and offset.  The input is persisted (memory and disk) while the slices are
     written, so it is read once.  Returns ``folder``.
     """
+    make_dirs(records.sparkSession, folder)
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for lo, hi in arrival_slices(records, slices):
@@ -73,6 +75,7 @@ def record_message_lines(records: DataFrame, folder: str, slices: int = 4, files
     """
     text = F.regexp_replace(F.col("value").cast("string"), r"[\r\n]", " ")
     lines = records.where(F.col("value").isNotNull()).select("timestamp", "partition", "offset", text.alias("value"))
+    make_dirs(records.sparkSession, folder)
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for lo, hi in arrival_slices(lines, slices):

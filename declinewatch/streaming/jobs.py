@@ -20,8 +20,15 @@ from declinewatch.functions.decode import decode_records
 from declinewatch.functions.messages import total_messages
 from declinewatch.operators import monitoring, totals
 from declinewatch.plans.inputs import DeclineInputs
-from declinewatch.plans.outputs import count_rows
-from declinewatch.schemas import DESTINATIONS, ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
+from declinewatch.plans.outputs import count_rows, read_output
+from declinewatch.schemas import (
+    DESTINATIONS,
+    ENRICHED_FIELDS,
+    RECORD_ID,
+    TOTAL_BY_ACCOUNT_TYPE,
+    TOTAL_BY_REASON,
+    TRANSACTION_FIELDS,
+)
 from declinewatch.sinks.targets import FolderTarget
 from declinewatch.sources import recorded
 from declinewatch.streaming import core, monitor
@@ -72,6 +79,7 @@ class Replay:
 
     def record_slices(self, slices) -> None:
         """Append arrival slices (from :func:`recorded.arrival_slices`) to the recording."""
+        session.make_dirs(self.spark, self.recording)
         for lo, hi in slices:
             recorded.record_slice(self.inputs.records, self.recording, lo, hi, self.files_per_slice)
 
@@ -93,7 +101,7 @@ def replay_recorded_messages(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_records(stream, keep=()).select(*TRANSACTION_FIELDS)
     out = r.path("decoded")
     core.run_until_done(core.start(decoded.writeStream.format("parquet").option("path", out), "replay", r.checkpoint("replay"), None))
-    return r.spark.read.parquet(out)
+    return read_output(r.spark, out, decoded.schema)
 
 
 def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +110,7 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     enriched = core.enriched_stream(r.stream(), r.lookups)
     out = r.path("enriched")
     core.run_until_done(core.start(enriched.writeStream.format("parquet").option("path", out), "enrich", r.checkpoint("enrich"), None))
-    return r.spark.read.parquet(out).select(*ENRICHED_FIELDS)
+    return read_output(r.spark, out, enriched.schema).select(*ENRICHED_FIELDS)
 
 
 def stream_enriched_to_table(spark: SparkSession, folder: str, table: str = "enriched_declines") -> DataFrame:
@@ -149,7 +157,7 @@ def _totals_stream(r: Replay, name: str, group: str, **kw) -> DataFrame:
         keys = ["start_time", group]
     log = FolderTarget(r.path("changelog", name))
     core.run_until_done(core.start(core.changelog_writer(agg, log), name, r.checkpoint(name), None))
-    return core.current_totals(log.read(r.spark), keys)
+    return core.current_totals(log.read(r.spark, agg.schema), keys)
 
 
 def stream_amount_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +191,7 @@ def restart_totals_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         core.run_until_done(
             core.start(core.changelog_writer(agg, log), "account_type_totals", r.checkpoint("account_type_totals"), None)
         )
-    return core.current_totals(log.read(r.spark), ["start_time", "account_type"])
+    return core.current_totals(log.read(r.spark, agg.schema), ["start_time", "account_type"])
 
 
 def stream_totals_with_watermark(spark: SparkSession, folder: str, watermark: str = "10 seconds") -> DataFrame:
@@ -200,7 +208,7 @@ def stream_totals_with_watermark(spark: SparkSession, folder: str, watermark: st
     out = r.path("finished_windows")
     writer = agg.writeStream.outputMode("append").format("parquet").option("path", out)
     core.run_until_done(core.start(writer, "watermarked_totals", r.checkpoint("watermarked_totals"), None))
-    return r.spark.read.schema("start_time string, end_time string, account_type string, amount double").parquet(out)
+    return read_output(r.spark, out, agg.schema)
 
 
 def publish_totals_to_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +225,7 @@ def publish_totals_to_topic(spark: SparkSession, folder: str) -> DataFrame:
         topics[name] = topic
         messages = total_messages(totals.windowed_sum(enriched, group), group)
         core.run_until_done(core.start(core.changelog_writer(messages, topic), name, r.checkpoint(name), None))
-    return core.current_totals(topics["account_type_totals"].read(r.spark), ["key"])
+    return core.current_totals(topics["account_type_totals"].read(r.spark, messages.schema), ["key"])
 
 
 def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
@@ -258,11 +266,11 @@ def output_counts(spark: SparkSession, config: monitor.MonitorConfig) -> DataFra
     """Rows each output of the job holds: routed rows, totals keys, quarantined records."""
     routed = core.read_routed(spark, config.routes)
     frames = {d: routed.where(F.col("destination") == F.lit(d)) for d in DESTINATIONS}
-    for name, target, keys in (
-        ("account_type_totals", config.account_type_totals, ["start_time", "account_type"]),
-        ("reason_totals", config.reason_totals, ["start_time", "decline_reason"]),
+    for name, target, keys, schema in (
+        ("account_type_totals", config.account_type_totals, ["start_time", "account_type"], TOTAL_BY_ACCOUNT_TYPE),
+        ("reason_totals", config.reason_totals, ["start_time", "decline_reason"], TOTAL_BY_REASON),
     ):
-        frames[name] = core.current_totals(target.read(spark), keys)
+        frames[name] = core.current_totals(target.read(spark, schema), keys)
     frames["quarantine"] = (
         config.quarantine.read(spark)
         if session.path_exists(spark, config.quarantine.path)
