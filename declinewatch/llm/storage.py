@@ -1,0 +1,19 @@
+"""Intermediate tables in the folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from declinewatch.session import run_folder
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and return it as read from there.
+
+    Later steps then neither compute it again nor depend on the executors that
+    made it.  The folder belongs to the run; the shared root's retention clears it.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
