@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -107,7 +107,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     return plan.where("mix_passes > 0").withColumn("mix_pass", copy).orderBy(turn, "doc_id").select(*docs.columns)
 
 
-def mix_documents_to_weights(spark, folder: str) -> DataFrame:
+def mix_documents_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the default mix takes of every document, in queue order.
 
     Returns doc_id, size, source_size, target, taken (words, repeats counted) and

@@ -236,3 +236,8 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     tied = np.flatnonzero(label != np.arange(len(order)))
     places = np.array(order, np.int64)
     return np.stack([places[tied], places[label[tied]]], axis=1)
+
+
+def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: five-word shingles, at least 80 percent shared."""
+    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from declinewatch.llm.tokens import Encoder
@@ -207,7 +207,7 @@ def _search(counts: dict[int, int], capacity: int, allowed: int, steps: int) ->
     return [filling for filling, _, _ in stack]
 
 
-def pack_documents_into_sequences(spark, folder: str) -> DataFrame:
+def pack_documents_into_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens: each piece's place and the checksum of its ids.
 
     The tokenizer is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.

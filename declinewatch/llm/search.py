@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -96,7 +96,7 @@ def _best_of_tile(table: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score, "shard": pa.array([shard] * len(score), pa.int32())})
 
 
-def nearest_embeddings(spark, folder: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one, on components in steps of 1/256."""
     step = lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 256).cast("double"))
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(

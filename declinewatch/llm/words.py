@@ -67,40 +67,54 @@ def slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, pa.Arr
         at = end
 
 
-def _hash_segment(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Hashes of the words of ``data``, which holds whole words only; ``begins`` are their first bytes."""
+def _hash_segment(codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hashes of whole words from the codes of their bytes; ``begins`` are the first bytes of the words."""
     # The blanks after a word have code 0, so a word's sum may run up to the next word.
-    widths = np.diff(np.append(begins, len(data)))
-    place = np.arange(begins[0], len(data)) - np.repeat(begins, widths)
+    widths = np.diff(np.append(begins, len(codes)))
+    place = np.arange(begins[0], len(codes)) - np.repeat(begins, widths)
     powers = np.cumprod(np.full(int(widths.max()) + 1, BYTE_STEP, dtype=np.uint64))
-    return mix(np.add.reduceat(CODES[data[begins[0] :]] * powers[place], begins - begins[0]))
+    return mix(np.add.reduceat(codes[begins[0] :] * powers[place], begins - begins[0]))
 
 
-def hashed_words(column: pa.Array, segment: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of every row, in order.
+def placed_words(
+    data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = BLANK, segment: int = 1 << 20
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and last byte of every word in the rows that ``bounds`` cuts ``data`` into.
 
-    Returns the word hashes of all rows one after another, the n + 1 offsets of
-    the rows in them, and for each word its last two bytes as one number.
+    ``apart`` says for each byte value whether it separates words.
     """
-    data, bounds = text_buffer(column)
-    blank = BLANK[data]
+    blank = apart[data]
     begins = ~blank
     begins[1:] &= blank[:-1]
     rows = bounds[:-1][bounds[:-1] < bounds[1:]]
     begins[rows] = ~blank[rows]  # a word never runs on into the next row
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), starts, starts
+    codes = np.where(apart, np.uint64(0), CODES)
     parts, at = [], 0
     while at < len(starts):  # segments of whole words, however long a row is
         end = max(at + 1, int(np.searchsorted(starts, starts[at] + segment)))
         stop = starts[end] if end < len(starts) else len(data)
-        parts.append(_hash_segment(data[starts[at] : stop], starts[at:end] - starts[at]))
+        parts.append(_hash_segment(codes[data[starts[at] : stop]], starts[at:end] - starts[at]))
         at = end
     ends = np.flatnonzero(~blank & np.append(blank[1:] | begins[1:], True))
+    return np.concatenate(parts), starts, ends
+
+
+def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of every row, in order.
+
+    Returns the word hashes of all rows one after another, the n + 1 offsets of
+    the rows in them, and for each word its last two bytes as one number.
+    """
+    data, bounds = text_buffer(column)
+    hashes, starts, ends = placed_words(data, bounds)
+    if not len(starts):
+        return hashes, np.zeros(len(bounds), np.int64), starts
     last = data[ends].astype(np.int64) | 32
     before = np.where(ends > starts, data[np.maximum(ends - 1, 0)].astype(np.int64) | 32, 0)
-    return np.concatenate(parts), np.searchsorted(starts, bounds).astype(np.int64), before * 256 + last
+    return hashes, np.searchsorted(starts, bounds).astype(np.int64), before * 256 + last
 
 
 def hashed_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
