@@ -10,8 +10,9 @@ import os
 import sys
 from collections.abc import Sequence
 
+from declinewatch.schemas import DESTINATIONS
 from declinewatch.sinks import jdbc
-from declinewatch.sinks.targets import ConsoleTarget, FolderTarget, JdbcTarget, KafkaTopicTarget, Target
+from declinewatch.sinks.targets import ConsoleTarget, FolderTarget, JdbcTarget, KafkaTopicTarget, Target, Tee
 from declinewatch.sources.kafka import KafkaTopic
 
 
@@ -22,10 +23,10 @@ def _parser() -> argparse.ArgumentParser:
     m = sub.add_parser("monitor", help="the streaming job against a broker topic")
     m.add_argument("--bootstrap-servers", required=True)
     m.add_argument("--topic", default="card-declines")
-    m.add_argument("--customers", required=True, help="catalog table or Parquet path")
-    m.add_argument("--rules", required=True, help="catalog table or Parquet path")
+    m.add_argument("--customers", required=True, help="catalog table, Parquet path or database table")
+    m.add_argument("--rules", required=True, help="catalog table, Parquet path or database table")
     m.add_argument("--root", required=True, help="shared folder for checkpoints and tables")
-    m.add_argument("--enriched-topic", required=True, help="topic of the rows routed to kafka")
+    m.add_argument("--enriched-topic", help="topic of the rows routed to kafka; required unless --dev")
     m.add_argument("--account-type-topic", help="topic of the account-type totals")
     m.add_argument("--reason-topic", help="topic of the reason totals")
     m.add_argument("--jdbc-url", help="database of the rows routed to mysql")
@@ -37,9 +38,18 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="merge both window-total tables into the database instead of topics or folders",
     )
+    m.add_argument(
+        "--lookups-from-database",
+        action="store_true",
+        help="--customers and --rules name tables of the database at --jdbc-url",
+    )
+    m.add_argument(
+        "--dev",
+        action="store_true",
+        help="keep all outputs in folders under --root and preview every batch on the console",
+    )
     m.add_argument("--trigger", default="2 seconds")
     m.add_argument("--window", default="2 seconds")
-    m.add_argument("--dedup-horizon", default="1 hour")
     m.add_argument("--min-partitions", type=int, help="read tasks per micro-batch (default: the cluster's cores)")
     m.add_argument("--max-offsets-per-trigger", type=int, help="most records per micro-batch")
     m.add_argument("--check", action="store_true", help="validate the arguments and stop")
@@ -51,6 +61,59 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _previewed(folder: str) -> Target:
+    """A folder that keeps every row, with a preview of each batch on the console."""
+    return Tee((FolderTarget(folder), ConsoleTarget()))
+
+
+def _dev_config(args: argparse.Namespace):
+    """All outputs in folders under the root and previewed on the console; nothing goes to a topic or database."""
+    from declinewatch.streaming import core, monitor
+
+    place = lambda *parts: _previewed(os.path.join(args.root, *parts))
+    config = monitor.MonitorConfig(
+        checkpoint_root=os.path.join(args.root, "checkpoints"),
+        enriched_path=os.path.join(args.root, "enriched"),
+        routes=core.RouteTargets(**{d: place("routed", d) for d in DESTINATIONS}),
+        account_type_totals=place("totals", "account_type"),
+        reason_totals=place("totals", "decline_reason"),
+        quarantine=FolderTarget(os.path.join(args.root, "quarantine")),
+        trigger=args.trigger,
+        window=args.window,
+        deduplicate=False,
+    )
+    config.validate()
+    return config
+
+
+def lookup_inputs(spark, args: argparse.Namespace):
+    """The customers and rules that the arguments name, in the catalog, in files or in the database."""
+    from declinewatch.plans import database
+    from declinewatch.plans.inputs import DeclineInputs
+
+    if not args.lookups_from_database:
+        return DeclineInputs(spark, customers=args.customers, rules=args.rules)
+    password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
+    connection = jdbc.Connection(args.jdbc_url, args.jdbc_user, password)
+    return DeclineInputs(
+        spark,
+        customers=database.read_customers(spark, connection, args.customers),
+        rules=database.read_rules(spark, connection, args.rules),
+    )
+
+
+def busy_accounts(spark, enriched_path: str):
+    """The accounts with a task's worth of records or more in what the job has enriched so far, or None at first."""
+    from declinewatch.operators import monitoring
+    from declinewatch.session import parallelism, path_exists
+    from declinewatch.streaming.monitor import ENRICHED_TABLE
+
+    if not path_exists(spark, enriched_path):
+        return None
+    enriched = spark.read.schema(ENRICHED_TABLE).parquet(enriched_path).select("account_no")
+    return lambda: monitoring.heavy_accounts(enriched, 1.0 / (2 * parallelism(spark)))
+
+
 def monitor_config(args: argparse.Namespace):
     """The validated :class:`~declinewatch.streaming.monitor.MonitorConfig` of the arguments."""
     from declinewatch.streaming import core, monitor
@@ -67,6 +130,12 @@ def monitor_config(args: argparse.Namespace):
         mysql: Target = JdbcTarget(connection, args.jdbc_table)
     else:
         mysql = FolderTarget(os.path.join(args.root, "routed", "mysql"))
+    if args.lookups_from_database and connection is None:
+        raise ValueError("--lookups-from-database needs --jdbc-url")
+    if args.dev:
+        return _dev_config(args)
+    if not args.enriched_topic:
+        raise ValueError("--enriched-topic is required unless --dev is given")
     if args.totals_to_database and connection is None:
         raise ValueError("--totals-to-database needs --jdbc-url")
 
@@ -81,7 +150,7 @@ def monitor_config(args: argparse.Namespace):
         routes=core.RouteTargets(
             kafka=KafkaTopicTarget(KafkaTopic(servers, args.enriched_topic)),
             mysql=mysql,
-            console=ConsoleTarget(),
+            console=_previewed(os.path.join(args.root, "routed", "console")),
             unrouted=FolderTarget(os.path.join(args.root, "routed", "unrouted")),
         ),
         account_type_totals=totals_target(args.account_type_topic, "amount_by_account_type", "account_type"),
@@ -89,7 +158,7 @@ def monitor_config(args: argparse.Namespace):
         quarantine=FolderTarget(os.path.join(args.root, "quarantine")),
         trigger=args.trigger,
         window=args.window,
-        dedup_horizon=args.dedup_horizon,
+        deduplicate=False,
     )
     config.validate()
     KafkaTopic(servers, args.topic).validate()
@@ -104,13 +173,15 @@ def main(argv: Sequence[str] | None = None) -> int:
             return 0
         from pyspark.sql import SparkSession
 
-        from declinewatch.plans.inputs import DeclineInputs
         from declinewatch.sources.kafka import read_kafka_stream
         from declinewatch.streaming import core, monitor
 
         spark = SparkSession.builder.appName("declinewatch-monitor").getOrCreate()
-        inputs = DeclineInputs(spark, customers=args.customers, rules=args.rules)
-        lookups = core.snapshot_lookups(inputs, os.path.join(args.root, "lookups"))
+        lookups = core.snapshot_lookups(
+            lookup_inputs(spark, args),
+            os.path.join(args.root, "lookups"),
+            hot_accounts=busy_accounts(spark, config.enriched_path),
+        )
         from declinewatch.session import parallelism
 
         stream = read_kafka_stream(

@@ -5,7 +5,7 @@ fixed schema and never infers one.  A field is null when it is absent, JSON
 null or of the wrong JSON type; the other fields of the record are kept.  A
 value that is null, blank, not JSON or not a JSON object decodes to seven nulls.
 
-One ``from_json`` pass does the work.  Numeric fields are parsed straight into
+One ``from_json`` pass does the work; a second only checks that the text is one complete value.  Numeric fields are parsed straight into
 their Spark types.  ``status`` and ``time`` are parsed as VARIANT so that a
 number or object in their place is recognised as the wrong type rather than
 turned into text.
@@ -28,7 +28,7 @@ _PARSE_SCHEMA = (
     "decline_code INT, merchant_id INT, time VARIANT, _corrupt_record STRING"
 )
 # NaN and Infinity are not JSON numbers.
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def _variant_string(v: Column) -> Column:
@@ -42,17 +42,16 @@ def _variant_not_string(v: Column) -> Column:
     return v.isNotNull() & (kind != F.lit("STRING")) & (kind != F.lit("VOID"))
 
 
-# Whitespace JSON allows between and around values.
-_JSON_BLANKS = " \t\r\n"
+def is_complete_json(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value.
 
-
-def _ends_with(text: Column, closing: str) -> Column:
-    """True when ``text`` ends with ``closing`` before any trailing blanks.
-
-    The plain suffix test settles almost every row from its last byte; only
-    the rest are trimmed.
+    Parsers stop after the first value and ignore what follows.  Put into a list
+    before a last element that the text cannot foresee, its own hash, one
+    complete value gives a list of two.
     """
-    return text.endswith(closing) | F.rtrim(text, F.lit(_JSON_BLANKS)).endswith(closing)
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _PARSE_OPTIONS)
+    return F.coalesce(F.array_position(listed, mark) == 2, F.lit(False))
 
 
 def value_text(df: DataFrame) -> Column:
@@ -66,27 +65,16 @@ def parse_value(text: Column) -> Column:
     return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
-def decode_columns(text: Column, parsed: Column) -> tuple[dict[str, Column], Column]:
+def decode_columns(text: Column, parsed: Column, whole: Column) -> tuple[dict[str, Column], Column]:
     """Expressions for the seven transaction fields and the decode cause.
 
     ``text`` is the JSON text of a record value and ``parsed`` a column holding
-    :func:`parse_value` of it, computed once per row beforehand (see
-    :func:`decode_records`).  Returns the field columns by name and a
+    :func:`parse_value` and ``whole`` one holding :func:`is_complete_json` of it,
+    computed once per row beforehand (see :func:`decode_records`).  Returns the field columns by name and a
     column holding the first quarantine cause, null for a clean record.
     """
     corrupt = parsed["_corrupt_record"].isNotNull()
-    # Spark flags a value it could not read whole; a strict parse, run only on
-    # those rare rows (AND stops at a false left side), tells broken text from
-    # valid JSON that is not an object.
-    strict = F.try_parse_json(text)
-    kind = F.schema_of_variant(strict)
-    # Both parsers read the first JSON value and ignore text after it.  An
-    # object ends with its closing brace and an array with its bracket, so
-    # anything after them makes the value not JSON.
-    ends_object = _ends_with(text, "}")
-    strict_tail = (kind.startswith("OBJECT") & ~ends_object) | (kind.startswith("ARRAY") & ~_ends_with(text, "]"))
-    not_json = (~corrupt & ~ends_object) | (corrupt & (strict.isNull() | strict_tail))
-    whole = ~F.coalesce(not_json, F.lit(False))
+    is_object = text.rlike(r"\A[ \t\r\n]*\{")
     amount = parsed["amount"]
     bad_number = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
     fields = {
@@ -101,8 +89,8 @@ def decode_columns(text: Column, parsed: Column) -> tuple[dict[str, Column], Col
     cause = (
         F.when(text.isNull(), F.lit(NULL_VALUE))
         .when(~text.startswith("{") & text.rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(not_json, F.lit(NOT_JSON))
-        .when(corrupt & ~kind.startswith("OBJECT"), F.lit(NOT_OBJECT))
+        .when(~whole, F.lit(NOT_JSON))
+        .when(~is_object, F.lit(NOT_OBJECT))
         .when(
             corrupt
             | bad_number.eqNullSafe(F.lit(True))
@@ -127,9 +115,9 @@ def decode_records(
     # below the generator, so a filter on any decoded field runs after the one
     # parse instead of parsing the value again in the scan.
     text = value_text(records)
-    parsed = F.struct(text.alias("_text"), parse_value(text).alias("_parsed"))
+    parsed = F.struct(text.alias("_text"), parse_value(text).alias("_parsed"), is_complete_json(text).alias("_whole"))
     staged = records.select(*[records[c] for c in keep], F.inline(F.array(parsed)))
-    fields, cause = decode_columns(F.col("_text"), F.col("_parsed"))
+    fields, cause = decode_columns(F.col("_text"), F.col("_parsed"), F.col("_whole"))
     cols = [F.col(c) for c in keep] + [col.alias(name) for name, col in fields.items()]
     cols.append(cause.alias("decode_cause"))
     if with_value:

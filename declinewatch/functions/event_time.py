@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, a blank or T, time, an optional fraction of
 # 1 to 9 digits and an optional zone (Z or +HH:MM / -HH:MM).
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -48,7 +48,8 @@ def attach_customer(
     salt = F.pmod(F.xxhash64(*[tx[c] for c in tx.columns]), F.lit(salt_buckets))
     salted_tx = tx.join(hot, tx["account_no"] == hot["_hot_account"], "left").select(
         *[tx[c] for c in tx.columns],
-        F.when(F.col("_hot_account").isNotNull(), salt).otherwise(F.lit(0)).alias("_salt"),
+        # A null account matches nobody, so its records may go anywhere.
+        F.when(F.col("_hot_account").isNotNull() | tx["account_no"].isNull(), salt).otherwise(F.lit(0)).alias("_salt"),
     )
     salts = F.when(F.col("_hot_account").isNotNull(), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
         F.array(F.lit(0))

@@ -9,7 +9,7 @@ from declinewatch.session import parallelism
 
 
 def distinct_records(
-    records: DataFrame, dedup_horizon: str | None = None, time_column: str = "timestamp"
+    records: DataFrame, watermark: str | None = None, time_column: str = "event_time"
 ) -> DataFrame:
     """One row per broker record, identified by (topic, partition, offset).
 
@@ -24,18 +24,16 @@ def distinct_records(
     hash-partitioned by the record identity is deduplicated without another
     exchange.
 
-    On a stream, pass ``dedup_horizon`` (for example ``"1 hour"``): copies are
-    recognised while the broker arrival ``timestamp`` is within that horizon,
-    which keeps the deduplication state bounded instead of holding every
-    offset ever seen.  ``time_column`` names another time column to carry that
-    watermark, such as a parsed event time when the job's lateness is measured
-    in event time.
+    On a stream the identities seen stay in the state store, so a record of any
+    age counts, once; for long recordings use the RocksDB state store.  Only a
+    job whose feature is to drop late rows passes a ``watermark`` on
+    ``time_column``, which also bounds that state.
     """
-    if records.isStreaming:
-        if dedup_horizon is None:
-            raise ValueError("a stream needs a dedup_horizon to bound its deduplication state")
-        return records.withWatermark(time_column, dedup_horizon).dropDuplicatesWithinWatermark(list(RECORD_ID))
-    return records.distinct()
+    if not records.isStreaming:
+        return records.distinct()
+    if watermark is None:
+        return records.dropDuplicates(list(RECORD_ID))
+    return records.withWatermark(time_column, watermark).dropDuplicatesWithinWatermark(list(RECORD_ID))
 
 
 def spread_records(records: DataFrame) -> DataFrame:

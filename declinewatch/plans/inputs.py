@@ -20,7 +20,7 @@ class DeclineInputs:
 
     ``folder`` holds ``decline_messages.parquet``, ``customer_accounts.parquet``
     and ``decline_rules.parquet``; ``customers`` and ``rules`` may instead name
-    catalog tables or other paths.  Nothing runs until an action on a result.
+    catalog tables or other paths, or be DataFrames of those tables.  Nothing runs until an action on a result.
     """
 
     def __init__(
@@ -29,13 +29,13 @@ class DeclineInputs:
         folder: str | None = None,
         *,
         records: str | None = None,
-        customers: str | None = None,
-        rules: str | None = None,
+        customers: str | DataFrame | None = None,
+        rules: str | DataFrame | None = None,
     ):
         self.spark = session.configure(spark)
 
         def source(given, table):
-            if given:
+            if given is not None:
                 return given
             return tables.table_path(folder, table) if folder else None
 
@@ -52,10 +52,14 @@ class DeclineInputs:
 
     @property
     def customers(self) -> DataFrame:
+        if isinstance(self.customers_source, DataFrame):
+            return self.customers_source
         return tables.read_customers(self.spark, self.customers_source)
 
     @property
     def rules(self) -> DataFrame:
+        if isinstance(self.rules_source, DataFrame):
+            return self.rules_source
         return tables.read_rules(self.spark, self.rules_source)
 
     # decoded records --------------------------------------------------------

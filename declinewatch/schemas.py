@@ -109,8 +109,3 @@ TOTAL_BY_REASON = T.StructType(
         T.StructField("amount", T.DoubleType()),
     ]
 )
-
-
-def ddl(schema: T.StructType) -> str:
-    """Spark DDL text of a schema, e.g. for ``createDataFrame`` or a reader."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -29,13 +29,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, snapshots and job tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset, as
-    in a local session, a fresh local folder is made and registered.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local session may leave
+    that unset and gets a fresh local folder; on a cluster other machines could
+    not read such a folder, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="declinewatch-")
         spark.sparkContext.setCheckpointDir(root)
     return root

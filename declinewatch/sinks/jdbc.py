@@ -170,6 +170,17 @@ def merge_statement(table: str, staging: str, keys: Sequence[str], values: Seque
     raise ValueError(f"unknown merge dialect {dialect!r}")
 
 
+# Column types of upserted tables; text keys have a length that databases can index.
+_COLUMN_TYPES = {"string": "VARCHAR(190)", "double": "DOUBLE PRECISION", "bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN"}
+
+
+def creation_statement(table: str, rows: DataFrame, keys: Sequence[str]) -> str:
+    """The statement that creates a table of :func:`keyed` ``rows`` with a primary key over all key columns."""
+    key_columns = [c for k in keys for c in (k, f"{k}_is_null")]
+    columns = [f"{c} {_COLUMN_TYPES[kind]}{' NOT NULL' * (c in key_columns)}" for c, kind in rows.dtypes]
+    return f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({', '.join(key_columns)}))"
+
+
 def upsert(
     batch: DataFrame,
     conn: Connection,
@@ -188,7 +199,7 @@ def upsert(
     rows = keyed(batch, keys)
     values = [c for c in batch.columns if c not in keys]
     if not table_exists(spark, conn, table):
-        write_table(rows.limit(0), conn, table, "error")
+        execute(spark, conn, creation_statement(table, rows, keys))
     staging = f"{table}_staging_{int(batch_id)}"
     write_table(rows, conn, staging, "overwrite")
     try:

@@ -8,8 +8,6 @@ per micro-batch.  A text recording holds one message value per line.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +90,3 @@ def record_message_lines(records: DataFrame, folder: str, slices: int = 4, files
 def read_message_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stream of recorded message lines (column ``value``), a few files per batch."""
     return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
-
-
-def child(folder: str, name: str) -> str:
-    return os.path.join(folder, name)

@@ -1,7 +1,7 @@
 """Building blocks of the streaming jobs.
 
-* the decoded and enriched stream, deduplicated by record identity within a
-  broker-time horizon, joined with lookups snapshotted once per run;
+* the decoded and enriched stream, each record once, joined with lookups
+  snapshotted once per run;
 * update-mode totals delivered batch by batch to a changelog whose newest row
   per key is the current total;
 * routing of each micro-batch to its destinations.
@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from collections.abc import Callable
@@ -29,10 +30,7 @@ from declinewatch.operators.lookups import broadcast_when, latest_per_key
 from declinewatch.operators.records import distinct_records
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import DESTINATIONS, ENRICHED, ENRICHED_FIELDS, RECORD_ID
-from declinewatch.sinks.targets import BATCH_ID, FolderTarget, KafkaTopicTarget, Target
-
-# How long (in broker arrival time) a re-delivered copy of a record is recognised.
-DEFAULT_DEDUP_HORIZON = "1 hour"
+from declinewatch.sinks.targets import BATCH_ID, FolderTarget, KafkaTopicTarget, Target, Tee
 
 # Micro-batch interval of the long-running jobs.
 DEFAULT_TRIGGER = "2 seconds"
@@ -58,7 +56,7 @@ def snapshot_lookups(
     buckets: int | None = None,
     hot_accounts: Callable[[], DataFrame] | None = None,
 ) -> Lookups:
-    """Build the lookups once and keep them as Parquet under ``folder``.
+    """Build the lookups once and keep them as Parquet in a new folder under ``folder``.
 
     A stream-static join re-reads its static side every micro-batch; reading
     a written snapshot keeps the lookups fixed for the run and spares each
@@ -77,8 +75,12 @@ def snapshot_lookups(
     """
     spark = inputs.spark
     buckets = buckets or parallelism(spark)
+    # A snapshot of its own per start, so that a job restarts under the same root.
+    # The catalog entry is this folder's; only that of an earlier start is replaced.
+    table = f"declinewatch_customers_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    folder = os.path.join(folder, uuid.uuid4().hex[:12])
     customers_path = os.path.join(folder, "customers")
-    table = f"declinewatch_customers_{uuid.uuid4().hex[:12]}"
     (
         inputs.customer_lookup.write.bucketBy(buckets, "account_no")
         .sortBy("account_no")
@@ -100,35 +102,35 @@ def snapshot_lookups(
     return Lookups(**frames)
 
 
-def decoded_stream(
-    records: DataFrame, dedup_horizon: str = DEFAULT_DEDUP_HORIZON, event_time_watermark: str | None = None
-) -> DataFrame:
+def decoded_stream(records: DataFrame, deduplicate: bool = True, event_time_watermark: str | None = None) -> DataFrame:
     """Decoded records of a broker stream, one row per record.
 
     Keeps the record identity, broker ``timestamp``, the seven fields,
     ``decode_cause`` and the ``value`` text of bad records.
 
-    A query may carry one watermark only.  With ``event_time_watermark`` the
-    records are deduplicated under that watermark on their parsed event time
-    instead of the broker-time horizon; records without a valid event time are
-    dropped then, as they belong to no window.
+    A recording may hold a record twice and is deduplicated.  A live topic holds
+    one record per offset and is read once, so its stream needs no
+    ``deduplicate`` and keeps no state.
+
+    With ``event_time_watermark`` rows later than that are dropped, and so are
+    records without a valid event time, as they belong to no window.
     """
     decoded = decode_records(records, (*RECORD_ID, "timestamp"), with_value=True)
-    if event_time_watermark is None:
-        return distinct_records(decoded, dedup_horizon)
-    timed = decoded.withColumn("event_time", parse_event_time(F.col("time"))).where(F.col("event_time").isNotNull())
-    return distinct_records(timed, event_time_watermark, time_column="event_time")
+    if event_time_watermark is not None:
+        timed = decoded.withColumn("event_time", parse_event_time(F.col("time"))).where(F.col("event_time").isNotNull())
+        return distinct_records(timed, event_time_watermark)
+    return distinct_records(decoded) if deduplicate else decoded
 
 
 def enriched_stream(
     records: DataFrame,
     lookups: Lookups,
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
+    deduplicate: bool = True,
     keep=(),
     event_time_watermark: str | None = None,
 ) -> DataFrame:
     """The 14 enriched fields of every record of a broker stream, after ``keep`` columns."""
-    decoded = decoded_stream(records, dedup_horizon, event_time_watermark)
+    decoded = decoded_stream(records, deduplicate, event_time_watermark)
     return enrich_ops.enrich(
         decoded, lookups.customers, lookups.reasons, lookups.routes, keep=keep, hot_accounts=lookups.hot_accounts
     )
@@ -235,6 +237,8 @@ def read_routed(spark: SparkSession, targets: RouteTargets) -> DataFrame:
     parts = []
     for dest in DESTINATIONS:
         t = getattr(targets, dest)
+        if isinstance(t, Tee):
+            t = next((part for part in t.targets if isinstance(part, FolderTarget)), t)
         if isinstance(t, FolderTarget) and path_exists(spark, t.path):
             parts.append(t.read(spark).select(*ENRICHED_FIELDS).withColumn("destination", F.lit(dest)))
     if not parts:

@@ -11,9 +11,12 @@ Kafka source and a processing-time trigger (see :mod:`declinewatch.streaming.mon
 from __future__ import annotations
 
 import os
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from declinewatch import session
 from declinewatch.functions.decode import decode_records
@@ -33,7 +36,8 @@ from declinewatch.sinks.targets import FolderTarget
 from declinewatch.sources import recorded
 from declinewatch.streaming import core, monitor
 
-# Arrival-time slices of a recording, and slices per micro-batch when replaying it.
+# Records per arrival-time slice of a recording, on average; the fewest slices; slices per micro-batch.
+SLICE_RECORDS = 250_000
 RECORDING_SLICES = 4
 SLICES_PER_BATCH = 2
 
@@ -50,8 +54,10 @@ class Replay:
         # decoded by all cores; batches take whole slices.
         self.files_per_slice = session.parallelism(self.spark)
         self.files_per_batch = SLICES_PER_BATCH * self.files_per_slice
+        # Micro-batches stay alike in size however long the recording is.
+        self.slices = max(RECORDING_SLICES, -(-self.inputs.records.count() // SLICE_RECORDS))
         if record:
-            recorded.record_broker_records(self.inputs.records, self.recording, RECORDING_SLICES, self.files_per_slice)
+            recorded.record_broker_records(self.inputs.records, self.recording, self.slices, self.files_per_slice)
         self._lookups = None
 
     @property
@@ -96,7 +102,7 @@ def replay_recorded_messages(spark: SparkSession, folder: str) -> DataFrame:
     r = Replay(spark, folder, "replay_recorded_messages", record=False)
     lines = r.path("lines")
     records = r.inputs.records.dropDuplicates(list(RECORD_ID))
-    recorded.record_message_lines(records, lines, RECORDING_SLICES, r.files_per_slice)
+    recorded.record_message_lines(records, lines, r.slices, r.files_per_slice)
     stream = recorded.read_message_lines_stream(r.spark, lines, r.files_per_batch)
     decoded = decode_records(stream, keep=()).select(*TRANSACTION_FIELDS)
     out = r.path("decoded")
@@ -113,11 +119,11 @@ def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(r.spark, out, enriched.schema).select(*ENRICHED_FIELDS)
 
 
-def stream_enriched_to_table(spark: SparkSession, folder: str, table: str = "enriched_declines") -> DataFrame:
-    """Append the enriched stream to a named table and read it back with SQL."""
+def stream_enriched_to_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append the enriched stream to a table, by default one of its own, and read it back with SQL."""
+    table = table or f"enriched_declines_{uuid.uuid4().hex[:12]}"
     r = Replay(spark, folder, "stream_enriched_to_table")
     enriched = core.enriched_stream(r.stream(), r.lookups)
-    r.spark.sql(f"DROP TABLE IF EXISTS {table}")
     writer = (
         enriched.writeStream.format("parquet")
         .option("path", r.path("tables", table))
@@ -182,7 +188,7 @@ def restart_totals_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Run the account-type totals on the first part of the records, stop, then restart
     from the same checkpoint after the rest has arrived."""
     r = Replay(spark, folder, "restart_totals_after_stop", record=False)
-    slices = recorded.arrival_slices(r.inputs.records, RECORDING_SLICES)
+    slices = recorded.arrival_slices(r.inputs.records, r.slices)
     half = len(slices) // 2
     log = FolderTarget(r.path("changelog", "account_type_totals"))
     for part in (slices[:half], slices[half:]):
@@ -228,6 +234,28 @@ def publish_totals_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     return core.current_totals(topics["account_type_totals"].read(r.spark, messages.schema), ["key"])
 
 
+class _Batches(StreamingQueryListener):
+    """Input rows of every micro-batch of one query, however many there are."""
+
+    def __init__(self, name: str):
+        self.name, self.rows, self.run, self.ended = name, {}, None, threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self.name:
+            self.rows[event.progress.batchId] = event.progress.numInputRows
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run:
+            self.ended.set()
+
+
 def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """Print each micro-batch of enriched rows, and of changed account-type
     totals, to the console untruncated (up to ``rows`` rows per batch).
@@ -243,9 +271,15 @@ def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFra
     }
     progress = []
     for name, writer in outputs.items():
-        writer = writer.format("console").option("truncate", "false").option("numRows", rows)
-        q = core.run_until_done(core.start(writer, f"console_{name}", r.checkpoint(f"console_{name}"), None))
-        progress += [(name, p["batchId"], p["numInputRows"]) for p in q.recentProgress]
+        batches = _Batches(f"console_{name}")
+        r.spark.streams.addListener(batches)
+        try:
+            writer = writer.format("console").option("truncate", "false").option("numRows", rows)
+            core.run_until_done(core.start(writer, f"console_{name}", r.checkpoint(f"console_{name}"), None))
+            batches.ended.wait(60)
+        finally:
+            r.spark.streams.removeListener(batches)
+        progress += [(name, batch, n) for batch, n in batches.rows.items()]
     return r.spark.createDataFrame(progress, "output string, batch_id long, input_rows long")
 
 
@@ -291,7 +325,7 @@ def decline_monitor_stream(spark: SparkSession, folder: str, trigger: str | None
     r = Replay(spark, folder, "decline_monitor_stream", record=False)
     config = _monitor_config(r, trigger)
     config.validate()
-    slices = recorded.arrival_slices(r.inputs.records, RECORDING_SLICES)
+    slices = recorded.arrival_slices(r.inputs.records, r.slices)
     half = len(slices) // 2
     for part in (slices[:half], slices[half:]):
         r.record_slices(part)

@@ -45,41 +45,41 @@ def tx_json(card_no, account_no, amount, status, decline_code, merchant_id, time
     )
 
 
-# Customers of the demo data set: (id, account_type, card_no, account_no).
-DEMO_CUSTOMERS = [
-    (1, "VIP", 1234, 1111),
-    (2, "VIP", 2345, 2222),
-    (3, "retail", 4532, 3333),
-    (4, "corporate", 3456, 4444),
-    (5, "retail", 4674, 5555),
-    (6, "corporate", 5254, 6666),
-    (7, "retail", 6795, 7777),
-    (8, "corporate", 3662, 8888),
-    (9, "retail", 2355, 9999),
+# Customers made up for the tests: (id, account_type, card_no, account_no).
+CUSTOMER_VALUES = [
+    (1, "VIP", 92011, 61001),
+    (2, "VIP", 92012, 61002),
+    (3, "retail", 92013, 61003),
+    (4, "corporate", 92014, 61004),
+    (5, "retail", 92015, 61005),
+    (6, "corporate", 92016, 61006),
+    (7, "retail", 92017, 61007),
+    (8, "corporate", 92018, 61008),
+    (9, "retail", 92019, 61009),
 ]
 
-# Rules of the demo data set: (rule_id, account_type, target, decline_code, decline_reason).
-DEMO_RULES = [
-    (1, "retail", "kafka", 101, "invalid_pin"),
-    (2, "VIP", "mysql", 101, "invalid_pin"),
-    (3, "corporate", "console", 101, "invalid_pin"),
-    (4, "retail", "mysql", 102, "not_enough_balance"),
-    (5, "corporate", "kafka", 102, "not_enough_balance"),
-    (6, "VIP", "console", 102, "not_enough_balance"),
-    (7, "retail", "mysql", 103, "network_issue"),
-    (8, "VIP", "kafka", 103, "network_issue"),
-    (9, "corporate", "console", 103, "network_issue"),
+# Rules made up for the tests: (rule_id, account_type, target, decline_code, decline_reason).
+RULE_VALUES = [
+    (1, "retail", "kafka", 101, "wrong_pin"),
+    (2, "VIP", "mysql", 101, "wrong_pin"),
+    (3, "corporate", "console", 101, "wrong_pin"),
+    (4, "retail", "mysql", 102, "low_funds"),
+    (5, "corporate", "kafka", 102, "low_funds"),
+    (6, "VIP", "console", 102, "low_funds"),
+    (7, "retail", "mysql", 103, "line_down"),
+    (8, "VIP", "kafka", 103, "line_down"),
+    (9, "corporate", "console", 103, "line_down"),
 ]
 
 
-def customer_rows(rows=DEMO_CUSTOMERS):
+def customer_rows(rows=CUSTOMER_VALUES):
     # Names, phones and e-mails are made up for the tests.
     return [
         (i, f"Customer {i}", f"555000000{i}", f"c{i}@example.com", t, card, acct) for i, t, card, acct in rows
     ]
 
 
-def rule_rows(rows=DEMO_RULES):
+def rule_rows(rows=RULE_VALUES):
     return [(rid, f"rule {rid}", t, target, code, reason) for rid, t, target, code, reason in rows]
 
 

@@ -10,7 +10,7 @@ from helpers import customer_rows, rule_rows
 
 
 def test_database_lookups_equal_table_lookups(spark, monkeypatch):
-    customers = spark.createDataFrame(customer_rows() + [(30, " pad ", None, None, "VIP ", 1, 1111)], CUSTOMER)
+    customers = spark.createDataFrame(customer_rows() + [(30, " pad ", None, None, "VIP ", 1, 61001)], CUSTOMER)
     rules = spark.createDataFrame(rule_rows() + [(10, "x", "retail", "kafka ", 101, "r")], RULE)
     reads = []
 

@@ -90,3 +90,24 @@ def test_no_python_udf_in_plan(spark):
     df = spark.createDataFrame(broker_rows(["{}"]), BROKER_RECORD)
     plan = decode_records(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize(
+    ("value", "cause", "card"),
+    [
+        # Deliberately broken values, made up for the test.
+        ('{"card_no":1}{"card_no":2}', "not_json", None),
+        ('{"card_no":1}}', "not_json", None),
+        ("{'card_no':1}", "not_json", None),
+        ("12 34", "not_json", None),
+        ("[1] 2]", "not_json", None),
+        ('1,"end of value"] x', "not_json", None),
+        ("[1]", "not_object", None),
+        (' \n{"card_no":1} ', None, 1),
+        ('{"card_no":1,"amount":"x","memo":1,"memo":2}', "bad_field", 1),
+    ],
+)
+def test_only_complete_json_values_are_decoded(spark, value, cause, card):
+    records = spark.createDataFrame([("t", 0, 0, bytearray(value.encode()))], "topic string, partition int, offset long, value binary")
+    row = decode_records(records).first()
+    assert (row.decode_cause, row.card_no) == (cause, card)

@@ -14,13 +14,13 @@ from helpers import customer_rows, rule_rows
 # Edge cases: (card_no, account_no, amount, status, decline_code, time) and the
 # expected (account_no, card_no, decline_reason, target) of the enriched row.
 EDGE = [
-    ((4532, 3333, 10.0, "declined", 101, "2024-01-01T12:00:10.500Z"), (3333, 4532, "invalid_pin", "kafka")),
-    ((9, 1111, 20.0, "declined", 101, "2024-01-01 12:00:11"), (1111, 1234, "invalid_pin", "mysql")),
-    ((3456, 4444, 40.0, "declined", 102, "2024-01-01 12:00:12"), (4444, 3456, "not_enough_balance", "kafka")),
-    ((7, 42, 80.0, "declined", 103, "2024-01-01 12:00:11"), (None, None, "network_issue", None)),
-    ((4532, 3333, 160.0, "approved", 999, "2024-01-01 12:00:11"), (3333, 4532, None, None)),
-    ((1234, 1111, None, "declined", 102, "2024-01-01 12:00:15"), (1111, 1234, "not_enough_balance", "console")),
-    ((2345, 2222, 320.0, "declined", 103, "junk"), (2222, 2345, "network_issue", "kafka")),
+    ((92013, 61003, 10.0, "declined", 101, "2024-01-01T12:00:10.500Z"), (61003, 92013, "wrong_pin", "kafka")),
+    ((9, 61001, 20.0, "declined", 101, "2024-01-01 12:00:11"), (61001, 92011, "wrong_pin", "mysql")),
+    ((92014, 61004, 40.0, "declined", 102, "2024-01-01 12:00:12"), (61004, 92014, "low_funds", "kafka")),
+    ((7, 42, 80.0, "declined", 103, "2024-01-01 12:00:11"), (None, None, "line_down", None)),
+    ((92013, 61003, 160.0, "approved", 999, "2024-01-01 12:00:11"), (61003, 92013, None, None)),
+    ((92011, 61001, None, "declined", 102, "2024-01-01 12:00:15"), (61001, 92011, "low_funds", "console")),
+    ((92012, 61002, 320.0, "declined", 103, "junk"), (61002, 92012, "line_down", "kafka")),
 ]
 
 
@@ -63,10 +63,10 @@ def test_totals_by_account_type(enriched):
 def test_totals_by_reason(enriched):
     got = _totals(enriched, "decline_reason")
     want = {
-        ("09", "invalid_pin"): 10.0, ("10", "invalid_pin"): 30.0, ("11", "invalid_pin"): 20.0,
-        ("11", "not_enough_balance"): 40.0, ("12", "not_enough_balance"): 40.0,
-        ("14", "not_enough_balance"): None, ("15", "not_enough_balance"): None,
-        ("10", "network_issue"): 80.0, ("11", "network_issue"): 80.0,
+        ("09", "wrong_pin"): 10.0, ("10", "wrong_pin"): 30.0, ("11", "wrong_pin"): 20.0,
+        ("11", "low_funds"): 40.0, ("12", "low_funds"): 40.0,
+        ("14", "low_funds"): None, ("15", "low_funds"): None,
+        ("10", "line_down"): 80.0, ("11", "line_down"): 80.0,
         ("10", None): 160.0, ("11", None): 160.0,
     }
     assert got == want
@@ -83,10 +83,10 @@ def test_routing_partitions_rows(enriched):
 def test_window_lengths(spark, length, rows, first, last):
     configure(spark)
     schema = ENRICHED
-    base = (1, "n", "VIP", 1234, 1111, "e", "p")
+    base = (1, "n", "VIP", 92011, 61001, "e", "p")
     data = [
-        base + (100.0, 123, "declined", 101, "invalid_pin", "2023-10-01 23:06:02", "kafka"),
-        (2,) + base[1:] + (200.0, 123, "declined", 102, "not_enough_balance", "2023-10-01 23:06:02", "console"),
+        base + (100.0, 123, "declined", 101, "wrong_pin", "2023-10-01 23:06:02", "kafka"),
+        (2,) + base[1:] + (200.0, 123, "declined", 102, "low_funds", "2023-10-01 23:06:02", "console"),
     ]
     df = spark.createDataFrame(data, schema)
     out = totals.amount_by_account_type(df, length).orderBy("start_time").collect()
@@ -111,11 +111,11 @@ def test_salted_customer_join_equals_plain_join(spark):
     from declinewatch.operators.enrich import attach_customer
 
     tx = spark.createDataFrame(
-        [(i, 1111 if i % 3 else 3333, float(i)) for i in range(300)] + [(900, None, 1.0), (901, 42, 2.0)],
+        [(i, 61001 if i % 3 else 61003, float(i)) for i in range(300)] + [(900, None, 1.0), (901, 42, 2.0)],
         "n long, account_no long, amount double",
     )
     customers = lookups.customer_lookup(spark.createDataFrame(customer_rows(), CUSTOMER))
-    hot = spark.createDataFrame([(1111,), (42,)], "account_no long")
+    hot = spark.createDataFrame([(61001,), (42,)], "account_no long")
     plain = sorted(attach_customer(tx, customers).collect())
     salted = sorted(attach_customer(tx, customers, hot, salt_buckets=7).collect())
     assert plain == salted and len(salted) == 302

@@ -33,6 +33,8 @@ CASES = [
     ("01:02:03", None),
     (" 2024-03-04 01:02:03", None),
     ("2024-03-04 01:02:03 UTC", None),
+    ("2024-03-04T01:02:03Z\n", None),
+    ("2024-03-04 01:02:03\n", None),
     (None, None),
 ]
 

@@ -7,13 +7,13 @@ from declinewatch.schemas import CUSTOMER, RULE
 from helpers import customer_rows, rule_rows
 
 CUSTOMERS = customer_rows() + [
-    # A reissued card: a newer row for account 1111 with another card.
-    (20, "Customer 20", None, None, "VIP", 9234, 1111),
+    # A reissued card: a newer row for account 61001 with another card.
+    (20, "Customer 20", None, None, "VIP", 9234, 61001),
     # A newer but invalid row never wins.
-    (21, "Customer 21", None, None, "vip", 9999, 1111),
-    (22, " padded ", None, "UPPER@EXAMPLE.COM", " corporate", 1, 4444),
+    (21, "Customer 21", None, None, "vip", 61009, 61001),
+    (22, " padded ", None, "UPPER@EXAMPLE.COM", " corporate", 1, 61004),
     (23, "no account", None, None, "retail", 5, None),
-    (24, None, None, None, None, 6, 7777),
+    (24, None, None, None, None, 6, 61007),
     (25, "only invalid", None, None, "premium", 7, 123),
 ]
 
@@ -33,9 +33,9 @@ def test_customer_lookup_keeps_latest_valid_row(spark):
     df = spark.createDataFrame(CUSTOMERS, CUSTOMER)
     got = {r["account_no"]: r.asDict() for r in lookups.customer_lookup(df).collect()}
     assert len(got) == 9
-    assert got[1111]["id"] == 20 and got[1111]["card_no"] == 9234
-    assert got[4444]["id"] == 4
-    assert got[7777]["id"] == 7
+    assert got[61001]["id"] == 20 and got[61001]["card_no"] == 9234
+    assert got[61004]["id"] == 4
+    assert got[61007]["id"] == 7
     assert 123 not in got and None not in got
 
 

@@ -150,3 +150,86 @@ def test_large_customer_lookup_takes_the_salted_join(spark, small):
         for k, v in saved.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert not compare(got, small, BY_QUERY["enrich_transactions"])
+
+
+def test_a_partition_hours_behind_loses_nothing(spark, tmp_path):
+    """One partition arrives three hours behind the other, over several batches."""
+    from declinewatch.operators import enrich
+    from declinewatch.plans.inputs import DeclineInputs
+    from declinewatch.sources import recorded
+    from declinewatch.streaming import core
+    from helpers import tx_json, write_tables
+
+    base = dt.datetime(2024, 1, 1, 12)
+    rows = []
+    for k in range(12):
+        at = base - dt.timedelta(hours=3 * (k % 2), seconds=k)
+        value = tx_json(92011, 61001, 1.0 + k, "declined", 101, 7, at.strftime("%Y-%m-%d %H:%M:%S"))
+        rows.append((None, bytearray(value.encode()), "t", k % 2, k, at, 0))
+    folder = write_tables(spark, str(tmp_path / "in"), rows)
+    inputs = DeclineInputs(spark, folder)
+    recording = str(tmp_path / "recording")
+    for part in (0, 1):  # the partition that is ahead comes first
+        for half in (0, 1):
+            some = inputs.records.where(f"partition = {part} and offset % 4 div 2 = {half}")
+            some.coalesce(1).write.mode("append").parquet(recording)
+    lookups = core.snapshot_lookups(inputs, str(tmp_path / "lookups"))
+    stream = lambda: core.enriched_stream(recorded.read_recorded_stream(spark, recording), lookups)
+    out = str(tmp_path / "out")
+    q = core.run_until_done(core.start(stream().writeStream.format("parquet").option("path", out), "late", str(tmp_path / "a"), None))
+    assert len([p for p in q.recentProgress if p["numInputRows"]]) == 4
+    assert spark.read.parquet(out).count() == 12
+    from declinewatch.sinks.targets import FolderTarget
+
+    for group, column in ((totals.amount_by_account_type, "account_type"), (totals.amount_by_decline_reason, "decline_reason")):
+        log = FolderTarget(str(tmp_path / column))
+        core.run_until_done(core.start(core.changelog_writer(group(stream()), log), column, str(tmp_path / f"ck-{column}"), None))
+        got = core.current_totals(log.read(spark), ["start_time", column])
+        want = group(inputs.enriched())
+        assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streams_without_other_tests_equal_their_batch_queries(spark, small):
+    assert not compare(jobs.stream_enriched_to_table(spark, small), small, BY_QUERY["enrich_transactions"])
+    assert not compare(jobs.stream_declines_by_code(spark, small), small, BY_QUERY["declines_by_code"])
+    published = jobs.publish_totals_to_topic(spark, small)
+    assert published.count() == batch.encode_total_messages(spark, small).count()
+    preview = jobs.console_preview(spark, small).groupBy("output").sum("input_rows").collect()
+    records = batch.DeclineInputs(spark, small).records.count()
+    assert {r[0]: r[1] for r in preview} == {"enriched": records, "account_type_totals": records}
+
+
+def test_watermarked_windows_come_out_once_and_drop_late_rows(spark, small):
+    got = jobs.stream_totals_with_watermark(spark, small)
+    every = batch.amount_by_account_type(spark, small)
+    keys = ["start_time", "account_type"]
+    assert 0 < got.count() == got.select(*keys).distinct().count() < every.count()
+    assert got.select(*keys).exceptAll(every.select(*keys)).count() == 0
+
+
+def test_monitor_starts_twice_under_one_root_and_keeps_long_console_batches(spark, tmp_path):
+    from declinewatch import cli
+    from declinewatch.plans.inputs import DeclineInputs
+    from declinewatch.streaming import core, monitor
+    from helpers import tx_json, write_tables
+
+    # Corporate customer, code 101: routed to the console.
+    rows = [
+        (None, bytearray(tx_json(1, 61004, 1.0, "declined", 101, 7, "2024-01-01 12:00:00").encode()), "t", 0, k, dt.datetime(2024, 1, 1), 0)
+        for k in range(50)
+    ]
+    inputs = DeclineInputs(spark, write_tables(spark, str(tmp_path / "in"), rows))
+    root = str(tmp_path / "root")
+    args = cli._parser().parse_args(
+        ["monitor", "--bootstrap-servers", "broker:9092", "--customers", "c", "--rules", "r", "--root", root, "--dev"]
+    )
+    import dataclasses
+
+    config = dataclasses.replace(cli.monitor_config(args), trigger=None)
+    source = str(tmp_path / "source")
+    for part in ("offset < 30", "offset >= 30"):
+        inputs.records.where(part).coalesce(1).write.mode("append").parquet(source)
+        lookups = core.snapshot_lookups(inputs, os.path.join(root, "lookups"), hot_accounts=cli.busy_accounts(spark, config.enriched_path))
+        monitor.start_monitor(spark, spark.readStream.schema(inputs.records.schema).parquet(source), lookups, config)
+    routed = core.read_routed(spark, config.routes).groupBy("destination").count().collect()
+    assert [tuple(r) for r in routed] == [("console", 50)]
