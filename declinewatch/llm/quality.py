@@ -13,9 +13,11 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 # Texts a sketch must hold before its own limits count; smaller groups use those of their language.
 LEAST_TEXTS = 200
-# A text is dropped when a share lies this many quartile distances above the upper quartile, plus the slack.
-DISTANCES, SLACK = 6.0, 0.05
-SHARES = ("symbols", "dup_lines", "repeats")
+# A text is dropped when a share lies this many quartile distances above the upper quartile, plus its slack.
+# Ordinary texts repeat a sentence now and then, so repeated words have more slack than symbols.
+DISTANCES = 6.0
+SLACK = {"symbols": 0.05, "dup_lines": 0.05, "repeats": 0.15}
+SHARES = tuple(SLACK)
 
 
 def let(value: Column, use) -> Column:
@@ -110,7 +112,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     def limit(share: str) -> Column:
         sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(share)).otherwise(F.col(f"all_{share}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + DISTANCES * (high - low) + SLACK).alias(f"most_{share}")
+        return (high + DISTANCES * (high - low) + SLACK[share]).alias(f"most_{share}")
 
     limits = (
         sketches.alias("s")

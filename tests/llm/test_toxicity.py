@@ -13,7 +13,7 @@ def test_clauses():
     clause = lambda text: Grammar({"idiot$": 3.0, "quarx": 2.0}).clause(text.split())
     assert clause("what an idiot") == 3.0 and clause("quarxing along") == 2.0
     assert clause("you idiot") > clause("what an idiot") > clause("he said what an idiot") > 0
-    assert clause("not an idiot") < 1 < clause("idiotic not")+ 2
+    assert 0 < clause("not an idiot") < 1 and clause("idiotic not") == 0
     assert clause("i will hurt you") > clause("i will never hurt you") and clause("shoot the ball") == 0
 
 
