@@ -110,7 +110,8 @@ def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Grammar]:
     chosen = (
         labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(LABELLED_ROWS)
     )
-    taught = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
+    # At most LABELLED_ROWS short rows go to every task, so that no text is shuffled to find its label.
+    taught = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4))
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
