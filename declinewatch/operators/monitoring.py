@@ -25,6 +25,13 @@ LATE_AFTER_SECONDS = 60
 MIN_RANK_BUCKETS = 64
 
 
+def _lag_by_minute(decoded: DataFrame) -> DataFrame:
+    """Each record's arrival minute and its arrival minus event time in seconds."""
+    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(parse_event_time(F.col("time")))) / F.lit(1_000_000.0)
+    minute = F.date_format(F.date_trunc("minute", F.col("timestamp")), "yyyy-MM-dd HH:mm:ss")
+    return decoded.select(minute.alias("arrival_minute"), lag.alias("lag"))
+
+
 def arrival_lag(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per arrival minute: records, records with a valid event time, late ones, largest lag.
 
@@ -32,11 +39,8 @@ def arrival_lag(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     event-time text ``time``.  The lag is arrival minus event time in seconds
     (negative when the event claims a later time than its arrival).
     """
-    event_time = parse_event_time(F.col("time"))
-    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(event_time)) / F.lit(1_000_000.0)
-    minute = F.date_format(F.date_trunc("minute", F.col("timestamp")), "yyyy-MM-dd HH:mm:ss")
     return (
-        decoded.select(minute.alias("arrival_minute"), lag.alias("lag"))
+        _lag_by_minute(decoded)
         .groupBy("arrival_minute")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -47,6 +51,20 @@ def arrival_lag(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
     )
 
 
+def arrival_lag_quantiles(decoded: DataFrame) -> DataFrame:
+    """Per arrival minute with any valid event time: the number of lags, their median and 99th percentile.
+
+    The quantiles are approximate: off by at most one rank in ten thousand.
+    """
+    quantile = lambda q: F.percentile_approx("lag", q, 10_000)
+    return (
+        _lag_by_minute(decoded)
+        .where(F.col("lag").isNotNull())
+        .groupBy("arrival_minute")
+        .agg(F.count("lag").alias("lags"), quantile(0.5).alias("median_lag"), quantile(0.99).alias("p99_lag"))
+    )
+
+
 def hot_accounts(decoded: DataFrame, top: int = 5, buckets: int | None = None) -> DataFrame:
     """The ``top`` accounts by records per arrival hour, with their share of the hour.
 

@@ -2,7 +2,8 @@
 
 Every function takes a Spark session and the folder holding
 ``decline_messages.parquet``, ``customer_accounts.parquet`` and
-``decline_rules.parquet``, and returns a DataFrame without running it.
+``decline_rules.parquet``, and returns a DataFrame.  Queries that deliver rows
+write their outputs first and return what these hold; the others run nothing.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from declinewatch import session
 from declinewatch.functions import event_time
 from declinewatch.functions.messages import enriched_messages, total_messages
 from declinewatch.operators import enrich as enrich_ops
-from declinewatch.operators import lookups, monitoring, routing, totals
+from declinewatch.operators import alerts, lookups, monitoring, routing, rule_changes, totals
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
+from declinewatch.sinks.targets import FolderTarget
+from declinewatch.streaming.core import RouteTargets, read_routed, route_batch
 
 _ID = list(RECORD_ID)
 
@@ -122,20 +126,36 @@ def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return DeclineInputs(spark, folder).enriched()
 
 
-def route_by_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched rows with the destination they are delivered to."""
-    return routing.with_destination(DeclineInputs(spark, folder).enriched())
+def route_by_target(spark: SparkSession, folder: str, targets: RouteTargets | None = None) -> DataFrame:
+    """Deliver each enriched row to the output of its destination; returns what the outputs hold.
+
+    By default each output is a folder of this run.  Delivering again to the same
+    ``targets`` replaces the rows.
+    """
+    inputs = DeclineInputs(spark, folder)
+    targets = targets or RouteTargets.folders(session.run_folder(inputs.spark, "route_by_target"))
+    route_batch(inputs.enriched(), 0, targets)
+    return read_routed(inputs.spark, targets)
 
 
 def routed_volume_by_target(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and amount per destination."""
-    return routing.routed_volume(route_by_target(spark, folder))
+    return routing.routed_volume(routing.with_destination(DeclineInputs(spark, folder).enriched()))
+
+
+def _published(messages: DataFrame, topic: FolderTarget | None, name: str) -> DataFrame:
+    """Publish ``messages`` as one batch to ``topic``, by default a folder of this run, and read them back."""
+    spark = messages.sparkSession
+    topic = topic or FolderTarget(session.run_folder(spark, name))
+    topic.deliver(messages, 0)
+    return topic.read(spark).select(*messages.columns)
 
 
-def encode_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed JSON messages of the enriched rows routed to kafka."""
-    routed = route_by_target(spark, folder)
-    return enriched_messages(routed.where(F.col("destination") == F.lit("kafka")).select(*ENRICHED_FIELDS))
+def encode_enriched_messages(spark: SparkSession, folder: str, topic: FolderTarget | None = None) -> DataFrame:
+    """Publish the enriched rows routed to kafka as keyed JSON messages; returns the messages."""
+    routed = routing.with_destination(DeclineInputs(spark, folder).enriched())
+    rows = routed.where(F.col("destination") == F.lit("kafka")).select(*ENRICHED_FIELDS)
+    return _published(enriched_messages(rows), topic, "enriched_messages")
 
 
 # windows and totals ---------------------------------------------------------
@@ -166,9 +186,9 @@ def declines_by_code_windowed(spark: SparkSession, folder: str) -> DataFrame:
     return totals.declines_by_code_windowed(DeclineInputs(spark, folder).enriched())
 
 
-def encode_total_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed JSON messages of the window totals per account type."""
-    return total_messages(amount_by_account_type(spark, folder), "account_type")
+def encode_total_messages(spark: SparkSession, folder: str, topic: FolderTarget | None = None) -> DataFrame:
+    """Publish the window totals per account type as keyed JSON messages, to a topic of their own; returns the messages."""
+    return _published(total_messages(amount_by_account_type(spark, folder), "account_type"), topic, "total_messages")
 
 
 # stream health -----------------------------------------------------------------
@@ -181,3 +201,32 @@ def arrival_lag_by_minute(spark: SparkSession, folder: str) -> DataFrame:
 def decline_hot_accounts(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """The busiest accounts of each arrival hour and their share of the hour's records."""
     return monitoring.hot_accounts(DeclineInputs(spark, folder).decoded(with_arrival=True), top)
+
+
+def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 99th-percentile lag of event time behind arrival, per arrival minute."""
+    return monitoring.arrival_lag_quantiles(DeclineInputs(spark, folder).decoded(with_arrival=True))
+
+
+# alerts and rule changes ---------------------------------------------------------
+# The last rule of the old set when the caller names none: later rules in the
+# table revise or extend the ones up to it.
+LAST_OLD_RULE = 57
+
+
+def card_decline_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards declined five times or more with at most ten minutes between declines."""
+    return alerts.decline_bursts(DeclineInputs(spark, folder).decoded())
+
+
+def decline_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes in which a decline code has at least three times its share of the hour before."""
+    return alerts.code_spikes(DeclineInputs(spark, folder).decoded())
+
+
+def rule_change_impact(spark: SparkSession, folder: str, last_rule: int = LAST_OLD_RULE) -> DataFrame:
+    """Account types and codes that the rules after ``last_rule`` send elsewhere or give another reason."""
+    i = DeclineInputs(spark, folder)
+    tx = enrich_ops.attach_customer(i.decoded(), i.customer_lookup)
+    tx = tx.select(F.col("customer_account_type").alias("account_type"), "decline_code")
+    return rule_changes.changed_outcomes(tx, i.rules.where(F.col("rule_id") <= last_rule), i.rules)

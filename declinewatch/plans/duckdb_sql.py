@@ -245,6 +245,79 @@ SELECT r.arrival_hour, CAST(r.rank AS INTEGER) AS rank, r.account_no, r.records,
 FROM ranked r JOIN per_hour h USING (arrival_hour) WHERE r.rank <= 5
 """
 
+_TIMED = f"WITH {_DECODED}, {_EVENT_TIME.replace('__SOURCE__', 'decoded')}"
+
+CARD_DECLINE_BURSTS_SQL = _TIMED + """
+, used AS (
+  SELECT card_no, event_time, amount, merchant_id FROM timed
+  WHERE lower(trim(status)) = 'declined' AND card_no IS NOT NULL AND event_time IS NOT NULL
+), cut AS (
+  SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY card_no ORDER BY event_time) <= INTERVAL 10 MINUTE
+    THEN 0 ELSE 1 END AS begins
+  FROM used
+), runs AS (
+  SELECT *, sum(begins) OVER (PARTITION BY card_no ORDER BY event_time) AS run FROM cut
+)
+SELECT card_no, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS declines,
+  sum(amount) AS amount, count(DISTINCT merchant_id) AS merchants
+FROM runs GROUP BY card_no, run HAVING count(*) >= 5
+"""
+
+DECLINE_SPIKE_ALERTS_SQL = _TIMED + """
+, placed AS (
+  SELECT decline_code, date_trunc('minute', event_time) AS minute FROM timed WHERE event_time IS NOT NULL
+), by_code AS (
+  SELECT minute, decline_code, count(*) AS n FROM placed GROUP BY ALL
+), by_minute AS (
+  SELECT minute, count(*) AS n FROM placed GROUP BY ALL
+), compared AS (
+  SELECT c.minute, c.decline_code, c.n, m.n AS all_n,
+    (SELECT coalesce(sum(b.n), 0) FROM by_code b WHERE b.decline_code IS NOT DISTINCT FROM c.decline_code
+      AND b.minute >= c.minute - INTERVAL 60 MINUTE AND b.minute < c.minute) AS before,
+    (SELECT coalesce(sum(b.n), 0) FROM by_minute b
+      WHERE b.minute >= c.minute - INTERVAL 60 MINUTE AND b.minute < c.minute) AS all_before
+  FROM by_code c JOIN by_minute m USING (minute)
+)
+SELECT strftime(minute, '%Y-%m-%d %H:%M:%S') AS start_time, decline_code, n AS declines, n / all_n AS share,
+  before / all_before AS usual_share
+FROM compared WHERE n >= 10 AND all_before > 0 AND n * all_before >= 3 * before * all_n
+"""
+
+
+def _rules_up_to(last: int, name: str) -> str:
+    return f"""
+{name}_valid AS (
+  SELECT * FROM decline_rules WHERE rule_id <= {last} AND decline_code IS NOT NULL
+    AND account_type IN ('retail', 'VIP', 'corporate') AND target IN ('kafka', 'mysql', 'console')
+), {name}_routes AS (
+  SELECT account_type, decline_code, arg_max(target, rule_id) AS target FROM {name}_valid GROUP BY ALL
+), {name}_reasons AS (
+  SELECT decline_code, arg_max_null(decline_reason, rule_id) AS reason FROM {name}_valid GROUP BY ALL
+)"""
+
+
+RULE_CHANGE_IMPACT_SQL = f"WITH {_DECODED}, {_LOOKUPS}, {_rules_up_to(57, 'old')}, {_rules_up_to(2**31 - 1, 'new')}" + """
+, pairs AS (
+  SELECT c.account_type, d.decline_code, count(*) AS records
+  FROM decoded d LEFT JOIN cust c ON d.account_no = c.account_no GROUP BY ALL
+)
+SELECT p.account_type, p.decline_code, ot.target AS old_target, nt.target AS new_target,
+  orr.reason AS old_reason, nr.reason AS new_reason, p.records
+FROM pairs p
+LEFT JOIN old_routes ot ON p.account_type = ot.account_type AND p.decline_code = ot.decline_code
+LEFT JOIN new_routes nt ON p.account_type = nt.account_type AND p.decline_code = nt.decline_code
+LEFT JOIN old_reasons orr ON p.decline_code = orr.decline_code
+LEFT JOIN new_reasons nr ON p.decline_code = nr.decline_code
+WHERE ot.target IS DISTINCT FROM nt.target OR orr.reason IS DISTINCT FROM nr.reason
+"""
+
+NOTIFY_CUSTOMERS_OF_DECLINES_SQL = f"WITH {_DECODED}, {_LOOKUPS}" + """
+SELECT d.topic, d."partition", d."offset", c.id AS customer_id, d.account_no, d.card_no, d.amount, d.merchant_id, d.time,
+  r.decline_reason
+FROM decoded d JOIN cust c ON d.account_no = c.account_no JOIN reasons r ON d.decline_code = r.decline_code
+WHERE lower(trim(d.status)) = 'declined' AND r.decline_reason IS NOT NULL
+"""
+
 # Query name -> statement, for test drivers.
 BY_QUERY = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -271,4 +344,7 @@ BY_QUERY = {
     "declines_by_code_windowed": DECLINES_BY_CODE_WINDOWED_SQL,
     "arrival_lag_by_minute": ARRIVAL_LAG_BY_MINUTE_SQL,
     "decline_hot_accounts": DECLINE_HOT_ACCOUNTS_SQL,
+    "card_decline_bursts": CARD_DECLINE_BURSTS_SQL,
+    "decline_spike_alerts": DECLINE_SPIKE_ALERTS_SQL,
+    "rule_change_impact": RULE_CHANGE_IMPACT_SQL,
 }

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from declinewatch import session
 from declinewatch.functions.decode import decode_records
 from declinewatch.functions.messages import total_messages
-from declinewatch.operators import monitoring, totals
+from declinewatch.operators import alerts, monitoring, totals
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.plans.outputs import count_rows, read_output
 from declinewatch.schemas import (
@@ -151,6 +151,26 @@ def stream_route_by_target(spark: SparkSession, folder: str) -> DataFrame:
     return core.read_routed(r.spark, targets)
 
 
+def notify_customers_of_declines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a notice for every declined record with a known customer and reason, as records stream in.
+
+    The job stops half-way and resumes from its checkpoint; the file sink keeps
+    each notice once.
+    """
+    r = Replay(spark, folder, "notify_customers_of_declines", record=False)
+    slices = recorded.arrival_slices(r.inputs.records, r.slices)
+    half = len(slices) // 2
+    out = r.path("notices")
+    for part in (slices[:half], slices[half:]):
+        r.record_slices(part)
+        notices = alerts.decline_notices(
+            core.decoded_stream(r.stream()), r.lookups.customers, r.lookups.reasons, r.lookups.hot_accounts
+        )
+        writer = notices.writeStream.format("parquet").option("path", out)
+        core.run_until_done(core.start(writer, "notices", r.checkpoint("notices"), None))
+    return read_output(r.spark, out, notices.schema)
+
+
 # running totals ------------------------------------------------------------------
 def _totals_stream(r: Replay, name: str, group: str, **kw) -> DataFrame:
     """Run update-mode totals by ``group`` into a changelog; return the current totals."""

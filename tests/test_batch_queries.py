@@ -17,7 +17,7 @@ def test_small_tables(spark, small, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["decode_transactions", "quarantine_bad_messages", "enrich_transactions", "amount_by_account_type", "amount_by_decline_reason", "load_customer_lookup", "load_rule_routes"],
+    ["decode_transactions", "quarantine_bad_messages", "enrich_transactions", "amount_by_account_type", "amount_by_decline_reason", "load_customer_lookup", "load_rule_routes", "route_by_target", "card_decline_bursts", "decline_spike_alerts", "rule_change_impact"],
 )
 def test_odd_tables(spark, odd, name):
     problems = compare(getattr(batch, name)(spark, odd), odd, BY_QUERY[name])
@@ -75,3 +75,42 @@ def test_hot_account_ranking_does_not_depend_on_buckets(spark, small):
     one = sorted(tuple(r) for r in monitoring.hot_accounts(decoded, 3, buckets=1).collect())
     many = sorted(tuple(r) for r in monitoring.hot_accounts(decoded, 3, buckets=97).collect())
     assert one == many and len(one) > 0
+
+
+def test_routing_twice_to_the_same_outputs_adds_no_rows(spark, small, tmp_path):
+    from declinewatch.streaming.core import RouteTargets
+
+    targets = RouteTargets.folders(str(tmp_path))
+    first = batch.route_by_target(spark, small, targets).count()
+    assert batch.route_by_target(spark, small, targets).count() == first == batch.decode_transactions(spark, small).count()
+    for name in ("kafka", "mysql", "console", "unrouted"):
+        held = getattr(targets, name).read(spark)
+        assert held.where("target is distinct from " + ("null" if name == "unrouted" else f"'{name}'")).count() == 0
+
+
+def test_lag_quantiles_are_within_their_rank_bounds(spark, small):
+    from declinewatch.operators import monitoring
+    from declinewatch.plans.inputs import DeclineInputs
+
+    lags: dict = {}
+    for minute, lag in monitoring._lag_by_minute(DeclineInputs(spark, small).decoded(with_arrival=True)).collect():
+        if lag is not None:
+            lags.setdefault(minute, []).append(lag)
+    got = batch.arrival_lag_quantiles(spark, small).collect()
+    assert {r.arrival_minute: r.lags for r in got} == {m: len(v) for m, v in lags.items()}
+    for r in got:
+        own = lags[r.arrival_minute]
+        for q, value in ((0.5, r.median_lag), (0.99, r.p99_lag)):
+            assert sum(x < value for x in own) <= (q + 0.001) * len(own)
+            assert sum(x <= value for x in own) >= (q - 0.001) * len(own)
+
+
+def test_bursts_cut_only_beyond_the_gap(spark):
+    from declinewatch.operators.alerts import decline_bursts
+
+    # Declines made up for the test: exactly ten minutes apart, then one microsecond more.
+    at = ["00:09:59", "00:19:59", "00:29:59", "00:39:59.000001", "00:39:59.000001", "00:40:00"]
+    rows = [(1, f"2024-01-01 {t}", None, None, " Declined") for t in at] + [(2, "2024-01-01 00:00:00", 2.0, 5, "approved")]
+    decoded = spark.createDataFrame(rows, "card_no long, time string, amount double, merchant_id int, status string")
+    got = sorted((str(r.first_time), r.declines, r.amount, r.merchants) for r in decline_bursts(decoded, 10, 3).collect())
+    assert got == [("2024-01-01 00:09:59", 3, None, 0), ("2024-01-01 00:39:59.000001", 3, None, 0)]

@@ -9,7 +9,7 @@ import tempfile
 from compare import compare, diff, rows_of
 from declinewatch.operators import totals
 from declinewatch.plans import backfill, batch
-from declinewatch.plans.duckdb_sql import BY_QUERY
+from declinewatch.plans.duckdb_sql import BY_QUERY, NOTIFY_CUSTOMERS_OF_DECLINES_SQL
 from declinewatch.streaming import jobs
 
 
@@ -233,3 +233,8 @@ def test_monitor_starts_twice_under_one_root_and_keeps_long_console_batches(spar
         monitor.start_monitor(spark, spark.readStream.schema(inputs.records.schema).parquet(source), lookups, config)
     routed = core.read_routed(spark, config.routes).groupBy("destination").count().collect()
     assert [tuple(r) for r in routed] == [("console", 50)]
+
+
+def test_each_decline_is_notified_once_over_a_restart(spark, odd):
+    got = jobs.notify_customers_of_declines(spark, odd)
+    assert got.count() > 0 and not compare(got, odd, NOTIFY_CUSTOMERS_OF_DECLINES_SQL)
