@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Rows of a tile's two sides.
-QUERY_ROWS = 1024
+# Rows of a tile's two sides.  Every vector is sent once per block of queries, so these are large.
+QUERY_ROWS = 16384
 SHARD_ROWS = 8192
+# Queries of a tile that are multiplied at a time, which bounds the scores held in memory.
+PRODUCT_ROWS = 1024
 # Top lists merged into one at a time.
 FAN_IN = 16
 
@@ -82,15 +84,18 @@ def _best_of_tile(table: pa.Table, k: int) -> pa.Table:
         query_ids, vec_ids = own[asking], own[~asking]
         if not len(vec_ids):
             continue
-        scores = matrix[asking] @ matrix[~asking].T
-        scores[query_ids[:, None] == vec_ids[None, :]] = -np.inf
-        rows = np.arange(len(query_ids))
-        for _ in range(min(k, len(vec_ids))):
-            best = scores.argmax(axis=1)  # the first of equal scores has the smallest vec_id
-            value = scores[rows, best]
-            real = value > -np.inf
-            found.append((query_ids[real], vec_ids[best[real]], value[real].astype(np.int64)))
-            scores[rows, best] = -np.inf
+        asked, offered = matrix[asking], matrix[~asking].T
+        for at in range(0, len(query_ids), PRODUCT_ROWS):
+            some_ids = query_ids[at : at + PRODUCT_ROWS]
+            scores = asked[at : at + PRODUCT_ROWS] @ offered
+            scores[some_ids[:, None] == vec_ids[None, :]] = -np.inf
+            rows = np.arange(len(some_ids))
+            for _ in range(min(k, len(vec_ids))):
+                best = scores.argmax(axis=1)  # the first of equal scores has the smallest vec_id
+                value = scores[rows, best]
+                real = value > -np.inf
+                found.append((some_ids[real], vec_ids[best[real]], value[real].astype(np.int64)))
+                scores[rows, best] = -np.inf
     query_id, vec_id, score = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found) if found else ((),) * 3))
     shard = table["shard"][0].as_py() if len(table) else 0
     return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score, "shard": pa.array([shard] * len(score), pa.int32())})

@@ -13,6 +13,7 @@ from declinewatch.llm import search
 def test_equals_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(search, "SHARD_ROWS", shard)
     monkeypatch.setattr(search, "QUERY_ROWS", 5)
+    monkeypatch.setattr(search, "PRODUCT_ROWS", 2)
     monkeypatch.setattr(search, "FAN_IN", 3)
     rng = random.Random(shard)
     rows = [(k, [float(rng.randint(-2, 2)) for _ in range(4)]) for k in range(150)]
