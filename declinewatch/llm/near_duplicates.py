@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,7 +24,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Two documents link when their sets of distinct ``width``-word shingles share
     at least ``percent`` of their union; component_id is the smallest doc_id
     reachable over links.  A text of fewer words is one shingle; null, empty and
-    blank texts have none and stay alone.  Repeated rows come back as often.
+    blank texts have none and stay alone.  Repeated rows come back as often.  Rows
+    without a doc_id link like others; a group of nothing else has no component_id.
 
     The join is exact.  Sets that link share a shingle among the rarest
     ``100 - percent`` percent of each, so only those index positions are listed;
@@ -37,7 +38,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     classes = (
         sets.where("n > 0")
         .groupBy("set")
-        .agg(F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("near").alias("near"))
+        .agg(
+            F.min("doc_id").alias("first_doc"),
+            F.min("text_key").alias("text_key"),
+            F.first("n").alias("n"),
+            F.first("near").alias("near"),
+        )
     )
     candidates = staged(_rarest_shared(sets, classes, percent), "shared-shingles")
     families = _families(candidates)
@@ -58,6 +64,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def _text_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("text_key")
+
+
 def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
     """How many of its rarest shingles a set of ``n`` must list to meet every set it links with."""
     return n - (percent * n + 99) // 100 + (n > 0)
@@ -68,6 +78,7 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     The listed part holds every hash in the lowest ``near`` share of all hash
     values, whose document counts are then exact, and at least the prefix length.
+    ``text_key`` finds the text again, also where rows share a doc_id or have none.
     """
     share = min(1.0, 1.25 * (100 - percent) / 100)
     bound = np.uint64(min(int(share * 2.0**64), 2**64 - 1))
@@ -91,12 +102,13 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         pa.array(digest.view(np.int64)),
                         pa.array(near),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[take].view(np.int64))),
+                        batch.column(2).slice(at, len(texts)),
                     ],
-                    names=["doc_id", "n", "set", "near", "listed"],
+                    names=["doc_id", "n", "set", "near", "listed", "text_key"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sets, "doc_id long, n long, set long, near long, listed array<long>"
+    return docs.select("doc_id", "text", _text_key()).mapInArrow(
+        sets, "doc_id long, n long, set long, near long, listed array<long>, text_key long"
     )
 
 
@@ -149,7 +161,7 @@ def _compare(docs: DataFrame, families: DataFrame, classes: DataFrame, width: in
     Small families share tasks.  A family beyond BLOCK_SHINGLES is cut into
     blocks and each pair of blocks is a task, so no task holds more than two.
     """
-    members = staged(families.join(classes, "set").select("set", "family", "first_doc", "n"), "families")
+    members = staged(families.join(classes, "set").select("set", "family", "text_key", "n"), "families")
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     buckets = max(1, 8 * total // BLOCK_SHINGLES)
@@ -166,14 +178,14 @@ def _compare(docs: DataFrame, families: DataFrame, classes: DataFrame, width: in
             F.col("blocks").alias("of"),
             "family",
             "set",
-            F.col("first_doc").alias("doc_id"),
+            "text_key",
         )
     )
 
     def links(table: pa.Table) -> pa.Table:
         table = table.sort_by([("family", "ascending"), ("set", "ascending")])
         family, sets = table["family"].to_numpy(), table["set"].to_numpy()
-        # A repeated document stands for its set once.
+        # A repeated row stands for its set once.
         keep = np.append(True, sets[1:] != sets[:-1]) if len(sets) else np.zeros(0, bool)
         table, family, sets = table.filter(pa.array(keep)), family[keep], sets[keep]
         hashes, sizes = [], []
@@ -192,7 +204,7 @@ def _compare(docs: DataFrame, families: DataFrame, classes: DataFrame, width: in
         return pa.table({"a": both[:, 0], "b": both[:, 1]})
 
     return (
-        placed.join(docs.select("doc_id", "text"), "doc_id")
+        placed.join(docs.select("text", _text_key()), "text_key")
         .groupBy("part", "i", "j", "of")
         .applyInArrow(links, "a long, b long")
     )

@@ -134,19 +134,21 @@ def random_strings(values: DataFrame) -> DataFrame:
     serial = F.abs((F.col("product") - (F.col("n") - 1) * F.pow("mean", F.lit(2))) / variance) * F.sqrt("n")
     # Ordinary strings change between digits and letters once or twice: each further change is one chance in four.
     surprise = (F.col("runs") - 3) * F.log(F.lit(4.0))
-    tested = measured.where((uneven < 3) & (runs < 3) & (serial < 3)).select(
-        "value", F.least(F.lit(200), F.greatest(F.lit(0), F.floor(4 * surprise))).alias("level")
-    )
+    passes = (uneven < 3) & (runs < 3) & (serial < 3)
+    level = F.when(passes, F.least(F.lit(200), F.greatest(F.lit(0), F.floor(4 * surprise))))
+    tested = measured.select("value", level.alias("level"))
     # p-values in steps: few levels, however many strings, so that ranks need no global sort.
-    levels = tested.groupBy("level").agg(F.count("*").alias("strings"))
-    higher = Window.orderBy(F.desc("level"))
-    least = (
-        levels.withColumn("found", F.sum("strings").over(higher))
-        .crossJoin(distinct.agg(F.count("*").alias("all_strings")))
-        .where(F.exp(-F.col("level") / 4) <= FALSE_DISCOVERIES * F.col("found") / F.col("all_strings"))
-        .agg(F.min("level").alias("least"))
+    # Strings that fail a test have no level; they count among all strings and come last.
+    found, everything = (F.sum("strings").over(w) for w in (Window.orderBy(F.desc_nulls_last("level")), Window.partitionBy()))
+    levels = (
+        tested.groupBy("level")
+        .agg(F.count("*").alias("strings"))
+        .withColumn("holds", F.exp(-F.col("level") / 4) <= FALSE_DISCOVERIES * found / everything)
+        .withColumn("least", F.min(F.when(F.col("holds"), F.col("level"))).over(Window.partitionBy()))
+        .where("level >= least")
     )
-    return tested.join(F.broadcast(least), F.col("level") >= F.col("least")).select("value")
+    # At most 201 levels.
+    return tested.join(F.broadcast(levels.select("level")), "level").select("value")
 
 
 def _listed(spans: Column) -> Column:
