@@ -19,15 +19,16 @@ from declinewatch.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are more likely clean than toxic, learned from all labels."""
+    """The documents more likely clean than toxic, learned from all labels; rows that share a doc_id go together."""
     scores = score_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.join(scores.where("score >= 0.5"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group; rows with a repeated doc_id count once."""
+    """The document with the smallest doc_id of each near-duplicate group; a repeated doc_id counts once, rows without one stay."""
     first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
