@@ -40,3 +40,22 @@ def test_unusual_symbols_are_dropped_and_plain_texts_kept(spark):
     rows = [(k, plain(), "en", "a") for k in range(300)] + [(900, plain().replace(" ", " %%%% "), "en", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert [r.doc_id for r in judge_quality(docs).where("not kept").collect()] == [900]
+
+
+def test_groups_have_limits_of_their_own(spark):
+    rng = random.Random(6)
+    words = [f"word{k}" for k in range(500)]
+
+    def prose(marks: float, echo: int) -> str:
+        text = [w + "." * (rng.random() < marks) for w in rng.choices(words, k=60)]
+        return " ".join(text + text[:echo])
+
+    # Lists are full of marks, songs now and then repeat a few words, and news does neither.
+    rows = [(k, prose(rng.uniform(0.4, 0.9), 0), "en", "lists") for k in range(300)]
+    rows += [(300 + k, prose(0.1, 6 * (k % 10 == 0)), "en", "songs") for k in range(300)]
+    rows += [(600 + k, prose(0.1, 0), "en", "news") for k in range(300)]
+    dotted, echoing = prose(1.0, 0), prose(0.1, 6)
+    rows += [(900 + k, text, "en", source) for k, (text, source) in enumerate([(dotted, "lists"), (dotted, "news"), (echoing, "songs"), (echoing, "news")])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in judge_quality(docs).where("doc_id >= 900").collect()}
+    assert kept == {900: True, 901: False, 902: True, 903: False}
