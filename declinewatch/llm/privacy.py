@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from declinewatch.llm.storage import staged
-from declinewatch.llm.words import BLANK, placed_words, slices, text_buffer
+from declinewatch.llm.words import BLANK, mix, placed_words, slices, text_buffer
 
 KINDS = ("email", "ip", "card", "phone", "term")
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -19,8 +20,10 @@ MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Words on either side of a personal value that may give it away.
-CONTEXT_WORDS = 3
+# Where a sentence or a block of lines ends.  All its words may give away a personal value in it.
+STOP = re.compile(r"[.!?\u2026\u3002\uff01\uff1f](?=\s)|\n[^\S\n]*\n")
+# Words on either side of a value that count as near it across a stop, and the most that do without one, as in tables.
+LEAST_WORDS, MOST_WORDS = 3, 60
 # Bits of the table that finds candidate terms in texts; more terms only cost more exact checks.
 FILTER_BITS = 1 << 22
 # ASCII characters that separate terms: all but letters, digits, apostrophe and hyphen.
@@ -70,10 +73,10 @@ def find_personal_data(docs: DataFrame, support: int = 5, disclosure: float = 0.
     """Each row's doc_id, text_key and spans (start, kind as a place in KINDS, end; code points, sorted).
 
     Kinds 0 to 3 follow their patterns.  A term is disclosing when it stands near
-    one protected value in at least ``support`` different contexts and at least
-    ``disclosure`` of all its occurrences in the corpus do: who reads the term
-    then knows the value.  Every occurrence of it is a span of kind 4.  Contexts
-    are the words around the value, so copies of a text count once.
+    one protected value, mostly in its sentence, in at least ``support`` different
+    texts, and these are at least ``disclosure`` of all texts that hold it: who
+    reads the term then knows the value.  Every occurrence of it is a span of
+    kind 4.  Copies of a text count once, and so do most near copies.
 
     Null and empty texts have no spans; equal rows come back with equal spans.
     ``text_key`` tells rows of one doc_id apart by their text.
@@ -85,7 +88,7 @@ def find_personal_data(docs: DataFrame, support: int = 5, disclosure: float = 0.
     close = near.groupBy("value", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= support)
     terms = staged(close.groupBy("term").agg(F.max("contexts").alias("contexts")), "candidate-terms")
     places = staged(_occurrences(keyed, terms), "candidate-places")
-    # Occurrences in equal surroundings count once here too.
+    # Copies of a text count once here too.
     spread = places.groupBy("term").agg(F.count_distinct("context").alias("all_contexts"))
     telling = terms.join(spread, "term").where(F.col("contexts") >= disclosure * F.col("all_contexts")).select("term")
     extra = (
@@ -99,15 +102,24 @@ def find_personal_data(docs: DataFrame, support: int = 5, disclosure: float = 0.
 
 
 def _term_places(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, hash, surroundings, first and end code point of every term of the rows, and their byte places."""
+    """Row, hash, context, first and end code point of every term of the rows.
+
+    The context stands for the whole text: it is the least hash of two terms in a
+    row, which near copies mostly share and other texts with the same few lines do not.
+    """
     data, bounds = text_buffer(texts)
     hashes, starts, ends = placed_words(data, bounds, APART)
     points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     row = np.searchsorted(bounds, starts, side="right") - 1
-    padded = np.concatenate([[np.uint64(0)], hashes, [np.uint64(0)]]).astype(np.uint64)
-    around = padded[:-2] * np.uint64(3) + padded[2:] * np.uint64(5) if len(hashes) else hashes
+    context = hashes
+    if len(hashes):
+        begins = np.flatnonzero(np.diff(row, prepend=-1))
+        following = np.append(hashes[1:], np.uint64(0))
+        following[begins[1:] - 1] = 0
+        least = np.minimum.reduceat(mix(hashes + mix(following)), begins)
+        context = np.repeat(least, np.diff(np.append(begins, len(hashes))))
     first = points[bounds[row]]
-    return row, hashes, around, points[starts] - first, points[ends + 1] - first
+    return row, hashes, context, points[starts] - first, points[ends + 1] - first
 
 
 def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,17 +135,12 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             whole = np.zeros(256, bool)
             names = iter(placed_words(data, bounds, whole)[0].view(np.int64).tolist())
             for at, rows in slices(pa.array([texts[k] for k in with_spans])):
-                row, hashes, around, first, end = _term_places(rows)
+                row, hashes, context, first, end = _term_places(rows)
                 cuts = np.searchsorted(row, np.arange(len(rows) + 1))
                 for i in range(len(rows)):
                     k = with_spans[at + i]
                     a, b = cuts[i], cuts[i + 1]
-                    for start, _, stop in spans[k]:
-                        value = next(names)
-                        left = a + int(np.searchsorted(end[a:b], start, side="right"))
-                        right = a + int(np.searchsorted(first[a:b], stop))
-                        for j in [*range(max(a, left - CONTEXT_WORDS), left), *range(right, min(b, right + CONTEXT_WORDS))]:
-                            near[k].append((value, int(around[j : j + 1].view(np.int64)[0]), int(hashes[j : j + 1].view(np.int64)[0])))
+                    near[k] = _near_terms(texts[k], spans[k], names, *(x[a:b] for x in (hashes, context, first, end)))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
@@ -145,6 +152,28 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _near_terms(text: str, spans: list[tuple], names: Iterator[int], hashes, context, first, end) -> list[tuple]:
+    """(value, context, term) for the terms of a text near each of its values, other values left out."""
+    stops = [m.end() for m in STOP.finditer(text)]
+    terms = hashes.view(np.int64).tolist()
+    inside = [
+        (int(np.searchsorted(end, start, side="right")), int(np.searchsorted(first, stop))) for start, _, stop in spans
+    ]
+    free = np.ones(len(terms), bool)
+    for left, right in inside:
+        free[left:right] = False
+    found = set()
+    for (start, _, stop), (left, right) in zip(spans, inside):
+        value = next(names)
+        before, after = bisect_right(stops, start), bisect_left(stops, stop)
+        opens = int(np.searchsorted(first, stops[before - 1])) if before else 0
+        closes = int(np.searchsorted(first, stops[after])) if after < len(stops) else len(terms)
+        opens = max(0, left - MOST_WORDS, min(opens, left - LEAST_WORDS))
+        closes = min(len(terms), right + MOST_WORDS, max(closes, right + LEAST_WORDS))
+        found.update((value, terms[j]) for j in range(opens, closes) if free[j])
+    return [(value, int(context[:1].view(np.int64)[0]), term) for value, term in found]
+
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
 _NEAR = pa.list_(pa.struct([("value", pa.int64()), ("context", pa.int64()), ("term", pa.int64())]))
 
@@ -168,12 +197,12 @@ def _occurrences(keyed: DataFrame, terms: DataFrame) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, rows in slices(batch.column(1)):
-                row, hashes, around, first, end = _term_places(rows)
+                row, hashes, context, first, end = _term_places(rows)
                 slots = hashes.view(np.int64) % FILTER_BITS
                 hit = np.flatnonzero(table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
                 keys = batch.column(0).slice(at, len(rows)).take(pa.array(row[hit]))
                 yield pa.RecordBatch.from_arrays(
-                    [keys, *(pa.array(x[hit]) for x in (hashes.view(np.int64), around.view(np.int64), first, end))],
+                    [keys, *(pa.array(x[hit]) for x in (hashes.view(np.int64), context.view(np.int64), first, end))],
                     names=["text_key", "term", "context", "start", "end"],
                 )
 

@@ -47,3 +47,19 @@ def test_terms_that_give_a_person_away(spark):
     assert clean[60] == "öö ([term]) called" and clean[61] is None and clean[40] == dict(rows)[40]
     assert "[term] [email] " in clean[0]
     assert remove_personal_data(docs.where("false")).count() == 0
+
+
+def test_names_in_a_fixed_signature(spark):
+    rng = random.Random(2)
+    filler = lambda: " ".join(rng.choices([f"word{k}" for k in range(200)], k=30))
+    sign = "Kind regards from Quillon Vantreaux, head of sales, ann@mail.example.org"
+    rows = [(k, f"{filler()}. {sign}") for k in range(15)]
+    rows += [(20 + k, f"{filler()}. Kind regards from the head of sales") for k in range(15)]
+    # One text copied with small changes says nothing about the words in it.
+    copied = f"{filler()} {filler()} Ostrevane bob@mail.example.org {filler()} {filler()}"
+    rows += [(40 + k, f"{copied} {k}") for k in range(15)]
+    rows += [(60, "Vantreaux called")]
+    clean = {r.doc_id: r.text for r in remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[60] == "[term] called"
+    assert all(clean[k].endswith(". Kind regards from [term] [term], head of sales, [email]") for k in range(15))
+    assert all("Ostrevane [email]" in clean[40 + k] for k in range(15)) and clean[20] == dict(rows)[20]
