@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,6 +18,16 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 KINDS = ("assign", "access", "hex", "random")
 # Share of ordinary strings accepted among all that are reported as random.
 FALSE_DISCOVERIES = 0.01
+# Characters of candidates by kind, and how often each kind follows each in names, paths and addresses.
+FAMILIES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", "+/_=-")
+FOLLOWS = (
+    (0.12, 0.68, 0.005, 0.015, 0.03, 0.15),
+    (0.38, 0.40, 0.005, 0.015, 0.03, 0.17),
+    (0.12, 0.38, 0.10, 0.30, 0.03, 0.07),
+    (0.35, 0.15, 0.15, 0.25, 0.03, 0.07),
+    (0.03, 0.07, 0.01, 0.04, 0.60, 0.25),
+    (0.20, 0.45, 0.04, 0.11, 0.17, 0.03),
+)
 
 
 def _places(text: Column, pattern: str, kind: int, keeps=None, group: int = 0) -> Column:
@@ -86,9 +98,11 @@ def random_strings(values: DataFrame) -> DataFrame:
     whether it changes between digits and letters as often as chance would (runs)
     and whether neighbours are unrelated (serial correlation).  A string is
     random as far as the tests do not reject that, and the tests of a short
-    string reject little; so its surprise under ordinary text, which grows with
-    its length, becomes a p-value.  Benjamini and Hochberg's rule over all
-    strings keeps the share of false finds under FALSE_DISCOVERIES.
+    string reject little.  So the same three traits are weighed over the whole
+    string: how much likelier its characters, changes and neighbours are by chance
+    than in ordinary text.  An ordinary string is k times likelier by chance with
+    a probability of 1 / k at most, which is its p-value.  Benjamini and Hochberg's
+    rule over all strings keeps the share of false finds under FALSE_DISCOVERIES.
     """
     distinct = values.distinct()
     chars = distinct.withColumn("hex", F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$")).withColumn(
@@ -110,6 +124,10 @@ def random_strings(values: DataFrame) -> DataFrame:
     )
     digit = lambda c: (c <= 57).cast("int")
     pairs = F.arrays_zip(F.slice("codes", 1, n - 1).alias("a"), F.slice("codes", 2, n - 1).alias("b"))
+    family = F.translate("value", "".join(FAMILIES), "".join(str(k) * len(f) for k, f in enumerate(FAMILIES)))
+    families = F.transform(F.split(family, ""), lambda c: c.cast("int"))
+    steps = F.arrays_zip(F.slice(families, 1, n - 1).alias("a"), F.slice(families, 2, n - 1).alias("b"))
+    rarity = F.array(*[F.lit(math.log(len(f) / x)) for row in FOLLOWS for f, x in zip(FAMILIES, row)])
     total = lambda array, f: F.aggregate(array, F.lit(0.0), lambda s, x: s + f(x))
     measured = chars.select(
         "value",
@@ -120,7 +138,9 @@ def random_strings(values: DataFrame) -> DataFrame:
         (1 + total(pairs, lambda p: F.abs(digit(p["a"]) - digit(p["b"])))).alias("runs"),
         (total("codes", lambda c: c) / n).alias("mean"),
         total("codes", lambda c: c * c.cast("double")).alias("power"),
+        (F.get("codes", F.lit(0)) + F.get("codes", n - 1)).alias("ends"),
         total(pairs, lambda p: p["a"] * p["b"].cast("double")).alias("product"),
+        total(steps, lambda p: F.get(rarity, len(FAMILIES) * p["a"] + p["b"])).alias("rarity"),
     )
     df = F.col("alphabet") - 1
     chi = F.col("alphabet") * F.col("squares") / F.col("n") - F.col("n")
@@ -131,9 +151,10 @@ def random_strings(values: DataFrame) -> DataFrame:
     spread = F.sqrt(F.greatest(mixed * (mixed - 1) / (F.col("n") - 1), F.lit(0.25)))
     runs = F.abs(F.col("runs") - 1 - mixed) / spread
     variance = F.greatest(F.col("power") - F.col("n") * F.pow("mean", F.lit(2)), F.lit(1.0))
-    serial = F.abs((F.col("product") - (F.col("n") - 1) * F.pow("mean", F.lit(2))) / variance) * F.sqrt("n")
-    # Ordinary strings change between digits and letters once or twice: each further change is one chance in four.
-    surprise = (F.col("runs") - 3) * F.log(F.lit(4.0))
+    # The sum of neighbours' products about the mean; the first and last character have one neighbour each.
+    together = F.col("product") + F.col("mean") * F.col("ends") - (F.col("n") + 1) * F.pow("mean", F.lit(2))
+    serial = F.abs(together / variance) * F.sqrt("n")
+    surprise = F.col("rarity") - (F.col("n") - 1) * F.log("alphabet")
     passes = (uneven < 3) & (runs < 3) & (serial < 3)
     level = F.when(passes, F.least(F.lit(200), F.greatest(F.lit(0), F.floor(4 * surprise))))
     tested = measured.select("value", level.alias("level"))
