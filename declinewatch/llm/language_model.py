@@ -15,13 +15,17 @@ from declinewatch.llm.words import hashed_words, mix, slices
 
 # Bytes of text whose words one task counts or scores together.
 CHUNK_BYTES = 16 << 20
-# Most frequent words that are classed one by one, and groups by ending that class all others.
+# Most frequent words that are classed first, and groups by ending that give all others the class they start from.
 FREQUENT, ENDINGS = 500, 128
+# Times that every word of the training texts may then move to a better class, and words that one task moves together.
+SWEEPS, MOVED_WORDS = 2, 100_000
+# A neighbouring class of a word (the class before, or classes + the class after) and how often it stands there.
+NEIGHBOUR = np.dtype([("slot", "<u2"), ("n", "<u4")])
 
 
 @dataclass
 class Units:
-    """What exchange clustering moves: frequent words, groups of words by their last two letters, and the end of text."""
+    """What the first clustering moves: frequent words, groups of words by their last two letters, and the end of text."""
 
     frequent: np.ndarray  # word hashes in ascending order
 
@@ -46,8 +50,9 @@ def score_texts(docs: DataFrame, train: Column, classes: int = 32) -> DataFrame:
     word frequency) and score (by the class model).
 
     The class model multiplies the chance of a token's class after the class of
-    the token before with the chance of the token within its class.  All counts
-    come from all training texts.  Texts are dealt to chunks; a chunk asks for
+    the token before with the chance of the token within its class.  Every word
+    of the training texts has a class by its own neighbours.  All counts come from
+    all training texts.  Texts are dealt to chunks; a chunk asks for
     the counts of its own distinct words, so that no task holds the vocabulary.
     Without training rows every token is unknown and scores follow the smoothing.
     """
@@ -64,31 +69,37 @@ def score_texts(docs: DataFrame, train: Column, classes: int = 32) -> DataFrame:
     vocabulary = counted.where("first and count > 0")
     frequent = [r.word for r in vocabulary.orderBy(F.desc("count"), "word").limit(FREQUENT).select("word").collect()]
     units = Units(np.sort(np.array(frequent, np.int64).view(np.uint64)))
-    class_of, after = _classes(texts, units, classes)
+    class_of = _first_classes(texts, units, classes)
+    end = int(class_of[units.end])
+    words, follows = _exchange_words(texts, counted, units, class_of, classes)
+    after = np.log10((follows + 0.5) / (follows.sum(axis=1, keepdims=True) + 0.5 * classes))
     n_texts = texts.where("trained_on").count()
-    tokens, distinct = _class_sizes(vocabulary, units, class_of, classes)
-    tokens[class_of[units.end]] += n_texts
-    distinct[class_of[units.end]] += n_texts > 0
+    tokens, distinct = np.zeros(classes, np.int64), np.zeros(classes, np.int64)
+    for k, n, m in words.where("first and count > 0").groupBy("class").agg(F.sum("count"), F.count("*")).collect():
+        tokens[k], distinct[k] = n, m
+    tokens[end] += n_texts
+    distinct[end] += n_texts > 0
     total, known = int(tokens.sum()), int(distinct.sum())
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         words = counts["word"].to_numpy()
         order = np.argsort(words)
-        words, seen = words[order], counts["count"].to_numpy()[order]
+        words, seen, classed = words[order], counts["count"].to_numpy()[order], counts["class"].to_numpy()[order]
         parts = []
         for at, rows in slices(texts["text"]):
-            hashes, bounds, endings = hashed_words(rows)
+            hashes, bounds, _ = hashed_words(rows)
             n = np.diff(bounds) + 1
             starts = bounds[:-1] + np.arange(len(n))
             ends = starts + n - 1
             is_word = np.ones(int(n.sum()), bool)
             is_word[ends] = False
             c = np.full(len(is_word), n_texts, np.int64)
-            c[is_word] = seen[np.searchsorted(words, hashes.view(np.int64))] if len(hashes) else 0
-            own = np.full(len(is_word), class_of[units.end])
-            own[is_word] = class_of[units.of(hashes, endings)]
-            before = np.append(class_of[units.end], own[:-1])
-            before[starts] = class_of[units.end]
+            own = np.full(len(is_word), end)
+            if len(hashes):
+                place = np.searchsorted(words, hashes.view(np.int64))
+                c[is_word], own[is_word] = seen[place], classed[place]
+            before = np.append(end, own[:-1])
+            before[starts] = end
             base = np.log10((c + 0.5) / (total + 0.5 * (known + 1)))
             within = np.log10((c + 0.5) / (tokens[own] + 0.5 * (distinct[own] + 1)))
             parts.append(
@@ -108,7 +119,7 @@ def score_texts(docs: DataFrame, train: Column, classes: int = 32) -> DataFrame:
 
     return (
         texts.groupBy("chunk")
-        .cogroup(counted.select("chunk", "word", "count").groupBy("chunk"))
+        .cogroup(words.select("chunk", "word", "count", "class").groupBy("chunk"))
         .applyInArrow(
             score,
             "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
@@ -143,8 +154,8 @@ def _count_words(texts: pa.Table) -> pa.Table:
     )
 
 
-def _classes(texts: DataFrame, units: Units, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the log10 chance of each class after each class."""
+def _first_classes(texts: DataFrame, units: Units, classes: int) -> np.ndarray:
+    """The class of each unit."""
     n = units.end + 1
 
     def pairs(batches):
@@ -163,10 +174,90 @@ def _classes(texts: DataFrame, units: Units, classes: int) -> tuple[np.ndarray,
     ).toArrow()
     counts = np.zeros(n * n)
     counts[summed["pair"].to_numpy()] = summed["n"].to_numpy()
-    class_of = exchange_clusters(counts.reshape(n, n), classes)
-    members = np.eye(classes)[class_of]
-    follows = members.T @ counts.reshape(n, n) @ members
-    return class_of, np.log10((follows + 0.5) / (follows.sum(axis=1, keepdims=True) + 0.5 * classes))
+    return exchange_clusters(counts.reshape(n, n), classes)
+
+
+def _exchange_words(
+    texts: DataFrame, counted: DataFrame, units: Units, class_of: np.ndarray, classes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """``counted`` with the class of each word, and how often each class follows each in the training texts.
+
+    Words start from the class of their unit.  In each sweep all words move at
+    once to the class whose neighbours are most like their own.
+    """
+    end = int(class_of[units.end])
+
+    def start(batches):
+        for batch in batches:
+            own = class_of[units.of(batch.column("word").to_numpy().view(np.uint64), batch.column("ending").to_numpy())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], names=[*batch.schema.names, "class"])
+
+    def neighbours(texts: pa.Table, words: pa.Table) -> pa.Table:
+        order = np.argsort(words["word"].to_numpy())
+        names = words["word"].to_numpy()[order]
+        own = np.append(words["class"].to_numpy()[order], end)
+        pairs, keys, counts = np.zeros(classes * classes, np.int64), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, rows in slices(texts["text"]):
+            hashes, bounds, _ = hashed_words(rows)
+            # Every text begins after an end and closes with one.
+            place = np.insert(np.searchsorted(names, hashes.view(np.int64)), bounds[1:], len(names))
+            line = own[place]
+            before = np.append(end, line[:-1])
+            pairs += np.bincount(before * classes + line, minlength=classes * classes)
+            word = np.flatnonzero(place < len(names))
+            slots = np.concatenate([before[word], classes + line[word + 1]])
+            key, n = np.unique(np.tile(place[word], 2) * (2 * classes) + slots, return_counts=True)
+            keys.append(key)
+            counts.append(n)
+        key, which = np.unique(np.concatenate(keys), return_inverse=True)
+        found = np.empty(len(key), NEIGHBOUR)
+        found["slot"], found["n"] = key % (2 * classes), np.bincount(which, np.concatenate(counts), len(key))
+        word, first = np.unique(key // (2 * classes), return_index=True)
+        offsets = (np.append(first, len(key)) * NEIGHBOUR.itemsize).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(offsets), pa.py_buffer(found.tobytes())])
+        pair = np.flatnonzero(pairs)
+        return pa.table(
+            {
+                "word": pa.concat_arrays([pa.array(names[word], pa.int64()), pa.nulls(len(pair), pa.int64())]),
+                "near": pa.concat_arrays([packed, pa.nulls(len(pair), pa.binary())]),
+                "pair": pa.concat_arrays([pa.nulls(len(word), pa.int64()), pa.array(pair)]),
+                "n": pa.concat_arrays([pa.nulls(len(word), pa.int64()), pa.array(pairs[pair])]),
+            }
+        )
+
+    def look(words: DataFrame, job: str) -> tuple[DataFrame, np.ndarray]:
+        """The neighbours of all words by class, and the class pairs."""
+        sides = texts.where("trained_on").groupBy("chunk").cogroup(words.select("chunk", "word", "class").groupBy("chunk"))
+        seen = staged(sides.applyInArrow(neighbours, "word long, near binary, pair long, n long"), job)
+        follows = np.zeros(classes * classes)
+        for pair, n in seen.where("word is null").groupBy("pair").agg(F.sum("n")).collect():
+            follows[pair] = n
+        return seen.where("word is not null").select("word", "near"), follows.reshape(classes, classes)
+
+    words = staged(counted.mapInArrow(start, f"{_ddl(counted)}, class long"), "word-classes")
+    groups = max(1, -(-counted.where("first").count() // MOVED_WORDS))
+    near, follows = look(words, "word-neighbours")
+    for _ in range(SWEEPS):
+        ratio = np.log((follows + 0.5) * follows.sum().clip(1) / np.outer(follows.sum(axis=1) + 1, follows.sum(axis=0) + 1))
+        gains = np.concatenate([ratio, ratio.T])
+
+        def move(rows: pa.Table) -> pa.Table:
+            names, which = np.unique(rows["word"].to_numpy(), return_inverse=True)
+            packed = rows["near"].to_pylist()
+            found = np.frombuffer(b"".join(packed), NEIGHBOUR)
+            at = np.repeat(which, [len(x) // NEIGHBOUR.itemsize for x in packed])
+            counts = np.bincount(at * 2 * classes + found["slot"], found["n"], len(names) * 2 * classes)
+            return pa.table({"word": names, "moved": (counts.reshape(-1, 2 * classes) @ gains).argmax(axis=1)})
+
+        moved = near.groupBy(F.pmod(F.xxhash64("word"), F.lit(groups))).applyInArrow(move, "word long, moved long")
+        joined = words.join(moved, "word", "left").withColumn("class", F.coalesce("moved", "class"))
+        words = staged(joined.select(*words.columns), "word-classes")
+        near, follows = look(words, "word-neighbours")
+    return words, follows
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
 
 
 def exchange_clusters(counts: np.ndarray, classes: int, sweeps: int = 12) -> np.ndarray:
@@ -212,35 +303,6 @@ def exchange_clusters(counts: np.ndarray, classes: int, sweeps: int = 12) -> np.
     return class_of
 
 
-def _class_sizes(vocabulary: DataFrame, units: Units, class_of: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Training tokens and distinct words of each class."""
-
-    def sizes(batches):
-        for batch in batches:
-            words, endings, counts = (batch.column(k).to_numpy() for k in range(3))
-            own = class_of[units.of(words.view(np.uint64), endings)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(classes)),
-                    pa.array(np.bincount(own, counts, classes).astype(np.int64)),
-                    pa.array(np.bincount(own, minlength=classes)),
-                ],
-                names=["class", "tokens", "words"],
-            )
-
-    rows = (
-        vocabulary.select("word", "ending", "count")
-        .mapInArrow(sizes, "class long, tokens long, words long")
-        .groupBy("class")
-        .agg(F.sum("tokens"), F.sum("words"))
-        .collect()
-    )
-    tokens, words = np.zeros(classes, np.int64), np.zeros(classes, np.int64)
-    for k, n, m in rows:
-        tokens[k], words[k] = n, m
-    return tokens, words
-
-
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents by a model of four fifths of them; the rest is held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

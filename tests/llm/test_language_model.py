@@ -41,3 +41,14 @@ def test_clusters_separate_words_that_alternate():
     counts[:4, 4:] = counts[4:, :4] = 10 + np.arange(16).reshape(4, 4)
     found = exchange_clusters(counts, 2)
     assert len(set(found[:4])) == len(set(found[4:])) == 1 and found[0] != found[4]
+
+
+def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 11)
+    rng = random.Random(3)
+    # All words end alike, so only their neighbours tell the two kinds apart.
+    nouns, verbs = [f"n{k}xx" for k in range(300)], [f"v{k}xx" for k in range(300)]
+    rows = [(k, " ".join(w for _ in range(20) for w in (f"the{k % 5}", rng.choice(nouns), "we", f"will{k % 5}", rng.choice(verbs)))) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = score_texts(docs, F.col("doc_id") % 4 != 1, classes=6).where("not trained_on").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > 0.7 * held[1]
