@@ -45,42 +45,56 @@ def tx_json(card_no, account_no, amount, status, decline_code, merchant_id, time
     )
 
 
-# Customers made up for the tests: (id, account_type, card_no, account_no).
-CUSTOMER_VALUES = [
-    (1, "VIP", 92011, 61001),
-    (2, "VIP", 92012, 61002),
-    (3, "retail", 92013, 61003),
-    (4, "corporate", 92014, 61004),
-    (5, "retail", 92015, 61005),
-    (6, "corporate", 92016, 61006),
-    (7, "retail", 92017, 61007),
-    (8, "corporate", 92018, 61008),
-    (9, "retail", 92019, 61009),
-]
-
-# Rules made up for the tests: (rule_id, account_type, target, decline_code, decline_reason).
-RULE_VALUES = [
-    (1, "retail", "kafka", 101, "wrong_pin"),
-    (2, "VIP", "mysql", 101, "wrong_pin"),
-    (3, "corporate", "console", 101, "wrong_pin"),
-    (4, "retail", "mysql", 102, "low_funds"),
-    (5, "corporate", "kafka", 102, "low_funds"),
-    (6, "VIP", "console", 102, "low_funds"),
-    (7, "retail", "mysql", 103, "line_down"),
-    (8, "VIP", "kafka", 103, "line_down"),
-    (9, "corporate", "console", 103, "line_down"),
-]
-
-
-def customer_rows(rows=CUSTOMER_VALUES):
-    # Names, phones and e-mails are made up for the tests.
+def customer_rows():
+    """Customer rows that between them need every clause of the customer lookup."""
+
+    def row(id, account_type, card_no, account_no, name="Made-up Name", email="someone@example.com"):
+        return (id, name, None, email, account_type, card_no, account_no)
+
     return [
-        (i, f"Customer {i}", f"555000000{i}", f"c{i}@example.com", t, card, acct) for i, t, card, acct in rows
+        # A fleet whose second card brought a second row: the later row speaks for the account.
+        row(40, "corporate", 5500_0001, 880),
+        row(58, "corporate", 5500_0002, 880, name="Fleet, second card"),
+        # A later row outside the domain leaves the account to the earlier one.
+        row(41, "VIP", 5500_0003, 881),
+        row(59, "vip", 5500_0004, 881),
+        # The type of an account may change with a new row.
+        row(42, "VIP", 5500_0005, 882),
+        row(57, "retail", 5500_0005, 882),
+        # Blank-padded and missing types leave the account unknown.
+        row(43, " corporate", 5500_0006, 883),
+        row(44, None, 5500_0007, 883),
+        # A row without an account can never be looked up; one without a card or name can.
+        row(45, "retail", 5500_0008, None),
+        row(46, "retail", None, 884, name=None, email=None),
     ]
 
 
-def rule_rows(rows=RULE_VALUES):
-    return [(rid, f"rule {rid}", t, target, code, reason) for rid, t, target, code, reason in rows]
+def rule_rows():
+    """Rule rows that between them need every clause of the routing and reason lookups."""
+
+    def row(rule_id, account_type, target, code, reason):
+        return (rule_id, "made up for the tests", account_type, target, code, reason)
+
+    return [
+        # One code, two destinations by account type, none for VIP.
+        row(70, "retail", "kafka", 31, "card expired"),
+        row(71, "corporate", "console", 31, "card expired"),
+        # A later rule changes both the destination and, for every type, the reason.
+        row(72, "retail", "kafka", 32, "over limit"),
+        row(73, "VIP", "mysql", 32, "over limit"),
+        row(79, "retail", "mysql", 32, "over daily limit"),
+        # Another code with the same reason: reason totals merge the two.
+        row(74, "VIP", "kafka", 33, "card expired"),
+        # A route without a reason.
+        row(75, "corporate", "kafka", 34, None),
+        # Outside the domains: each fails on its first bad field.
+        row(76, "Retail", "Kafka", 35, "wrong type and target"),
+        row(77, "VIP", "mysql ", 31, "padded target"),
+        row(78, "VIP", None, 31, "no target"),
+        row(80, None, "kafka", 31, "no type"),
+        row(81, "retail", "kafka", None, "no code"),
+    ]
 
 
 def write_tables(spark, folder: str, records, customers=None, rules=None) -> str:

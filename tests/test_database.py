@@ -10,8 +10,8 @@ from helpers import customer_rows, rule_rows
 
 
 def test_database_lookups_equal_table_lookups(spark, monkeypatch):
-    customers = spark.createDataFrame(customer_rows() + [(30, " pad ", None, None, "VIP ", 1, 61001)], CUSTOMER)
-    rules = spark.createDataFrame(rule_rows() + [(10, "x", "retail", "kafka ", 101, "r")], RULE)
+    customers = spark.createDataFrame(customer_rows(), CUSTOMER)
+    rules = spark.createDataFrame(rule_rows(), RULE)
     reads = []
 
     def read_table(spark_, conn, table, partition_column=None, num_partitions=8):

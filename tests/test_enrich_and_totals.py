@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,88 +13,65 @@ from declinewatch.schemas import CUSTOMER, ENRICHED, RULE, TRANSACTION
 from declinewatch.session import configure
 from helpers import customer_rows, rule_rows
 
-# Edge cases: (card_no, account_no, amount, status, decline_code, time) and the
-# expected (account_no, card_no, decline_reason, target) of the enriched row.
-EDGE = [
-    ((92013, 61003, 10.0, "declined", 101, "2024-01-01T12:00:10.500Z"), (61003, 92013, "wrong_pin", "kafka")),
-    ((9, 61001, 20.0, "declined", 101, "2024-01-01 12:00:11"), (61001, 92011, "wrong_pin", "mysql")),
-    ((92014, 61004, 40.0, "declined", 102, "2024-01-01 12:00:12"), (61004, 92014, "low_funds", "kafka")),
-    ((7, 42, 80.0, "declined", 103, "2024-01-01 12:00:11"), (None, None, "line_down", None)),
-    ((92013, 61003, 160.0, "approved", 999, "2024-01-01 12:00:11"), (61003, 92013, None, None)),
-    ((92011, 61001, None, "declined", 102, "2024-01-01 12:00:15"), (61001, 92011, "low_funds", "console")),
-    ((92012, 61002, 320.0, "declined", 103, "junk"), (61002, 92012, "line_down", "kafka")),
-]
+# Transactions (card_no, account_no, amount, decline_code, time) and what the
+# lookups make of them: (id, account_no, card_no, decline_reason, target).
+CASES = {
+    "old card of a fleet account": ((55000001, 880, 16.0, 31, "2024-05-05 08:00:00"), (58, 880, 55000002, "card expired", "console")),
+    "card of somebody else": ((55000002, 882, 8.0, 32, "2024-05-05T08:00:00.999Z"), (57, 882, 55000005, "over daily limit", "mysql")),
+    "no rule for the account type": ((55000003, 881, 4.0, 31, "2024-05-05 08:00:01"), (41, 881, 55000003, "card expired", None)),
+    "another code with that reason": ((55000003, 881, 2.0, 33, "2024-05-05 08:00:01"), (41, 881, 55000003, "card expired", "kafka")),
+    "rule without a reason": ((55000002, 880, 1.0, 34, "2024-05-05T10:00:02+02:00"), (58, 880, 55000002, None, "kafka")),
+    "account with invalid rows only": ((55000006, 883, 32.0, 31, "2024-05-05 08:00:02"), (None, None, None, "card expired", None)),
+    "no account": ((55000008, None, 64.0, 32, None), (None, None, None, "over daily limit", None)),
+    "customer without a card": ((55000009, 884, None, 31, "2024-05-05 08:00:04"), (46, 884, None, "card expired", "kafka")),
+    "code of a rejected rule": ((55000009, 884, 128.0, 35, "5 May, 8 am"), (46, 884, None, None, None)),
+}
 
 
 @pytest.fixture(scope="module")
 def enriched(spark):
     configure(spark)
-    tx = spark.createDataFrame([(c, a, amt, s, code, 1, t) for (c, a, amt, s, code, t), _ in EDGE], TRANSACTION)
-    tx = tx.withColumn("n", F.monotonically_increasing_id())
+    rows = [(card, account, amount, "declined", code, 9, time) for (card, account, amount, code, time), _ in CASES.values()]
+    tx = spark.createDataFrame(rows, TRANSACTION).withColumn("n", F.monotonically_increasing_id())
     customers = lookups.customer_lookup(spark.createDataFrame(customer_rows(), CUSTOMER))
     rules = spark.createDataFrame(rule_rows(), RULE)
     return enrich(tx, customers, lookups.decline_reasons(rules), lookups.rule_routes(rules), keep=("n",))
 
 
-def test_edge_cases(enriched):
+def test_each_transaction_finds_its_customer_reason_and_target(enriched):
     rows = enriched.orderBy("n").collect()
-    assert len(rows) == len(EDGE)
-    for row, (_, want) in zip(rows, EDGE):
-        assert (row["account_no"], row["card_no"], row["decline_reason"], row["target"]) == want
+    got = [(r["id"], r["account_no"], r["card_no"], r["decline_reason"], r["target"]) for r in rows]
+    assert dict(zip(CASES, got, strict=True)) == {name: want for name, (_, want) in CASES.items()}
 
 
 def test_enriched_schema(enriched):
     assert [f.name for f in enriched.drop("n").schema.fields] == [f.name for f in ENRICHED.fields]
 
 
-def _totals(df, group):
-    return {(r["start_time"][-2:], r[group]): r["amount"] for r in totals.windowed_sum(df, group).collect()}
-
-
-def test_totals_by_account_type(enriched):
-    got = _totals(enriched, "account_type")
-    want = {
-        ("09", "retail"): 10.0, ("10", "retail"): 170.0, ("11", "retail"): 160.0,
-        ("10", "VIP"): 20.0, ("11", "VIP"): 20.0, ("14", "VIP"): None, ("15", "VIP"): None,
-        ("11", "corporate"): 40.0, ("12", "corporate"): 40.0,
-        ("10", None): 80.0, ("11", None): 80.0,
-    }
-    assert got == want
-
-
-def test_totals_by_reason(enriched):
-    got = _totals(enriched, "decline_reason")
-    want = {
-        ("09", "wrong_pin"): 10.0, ("10", "wrong_pin"): 30.0, ("11", "wrong_pin"): 20.0,
-        ("11", "low_funds"): 40.0, ("12", "low_funds"): 40.0,
-        ("14", "low_funds"): None, ("15", "low_funds"): None,
-        ("10", "line_down"): 80.0, ("11", "line_down"): 80.0,
-        ("10", None): 160.0, ("11", None): 160.0,
-    }
-    assert got == want
+@pytest.mark.parametrize("group", ["account_type", "decline_reason"])
+@pytest.mark.parametrize("length", [1, 2, 5])
+def test_totals_equal_sums_over_each_window(enriched, group, length):
+    """Windows are [start, start + length) for every whole second; null groups and null sums stay."""
+    times = {"old card of a fleet account": 0, "card of somebody else": 0, "no rule for the account type": 1}
+    times |= {"another code with that reason": 1, "rule without a reason": 2, "account with invalid rows only": 2}
+    times |= {"customer without a card": 4}
+    groups = dict(zip(CASES, (r[group] for r in enriched.orderBy("n").collect())))
+    want = {}
+    for start in range(1 - length, 5):
+        for name, second in times.items():
+            if start <= second < start + length:
+                want.setdefault((start, groups[name]), []).append(CASES[name][0][2])
+    want = {k: sum(x for x in v if x is not None) if any(x is not None for x in v) else None for k, v in want.items()}
+    rows = totals.windowed_sum(enriched, group, f"{length} seconds").collect()
+    eight = dt.datetime(2024, 5, 5, 8)
+    got = {((dt.datetime.fromisoformat(r["start_time"]) - eight).total_seconds(), r[group]): r["amount"] for r in rows}
+    assert got == want and len(rows) == len(want)
 
 
 def test_routing_partitions_rows(enriched):
     routed = routing.with_destination(enriched)
     got = {r["destination"]: r["count"] for r in routed.groupBy("destination").count().collect()}
-    assert got == {"kafka": 3, "mysql": 1, "console": 1, "unrouted": 2}
-    assert sum(got.values()) == enriched.count()
-
-
-@pytest.mark.parametrize("length,rows,first,last", [("10 seconds", 10, "23:05:53", "23:06:02"), ("2 seconds", 2, "23:06:01", "23:06:02"), ("1 second", 1, "23:06:02", "23:06:02")])
-def test_window_lengths(spark, length, rows, first, last):
-    configure(spark)
-    schema = ENRICHED
-    base = (1, "n", "VIP", 92011, 61001, "e", "p")
-    data = [
-        base + (100.0, 123, "declined", 101, "wrong_pin", "2023-10-01 23:06:02", "kafka"),
-        (2,) + base[1:] + (200.0, 123, "declined", 102, "low_funds", "2023-10-01 23:06:02", "console"),
-    ]
-    df = spark.createDataFrame(data, schema)
-    out = totals.amount_by_account_type(df, length).orderBy("start_time").collect()
-    assert len(out) == rows
-    assert out[0]["start_time"].endswith(first) and out[-1]["start_time"].endswith(last)
-    assert all(r["account_type"] == "VIP" and r["amount"] == 300.0 for r in out)
+    assert got == {"kafka": 3, "mysql": 1, "console": 1, "unrouted": 4}
 
 
 def test_each_amount_lies_in_two_windows(spark, enriched):
@@ -104,21 +83,20 @@ def test_each_amount_lies_in_two_windows(spark, enriched):
 
 def test_declines_by_code_counts_every_row(enriched):
     got = {r["decline_code"]: (r["declines"], r["amount"]) for r in totals.declines_by_code(enriched).collect()}
-    assert got == {101: (2, 30.0), 102: (2, 40.0), 103: (2, 400.0), 999: (1, 160.0)}
+    assert got == {31: (4, 52.0), 32: (2, 72.0), 33: (1, 2.0), 34: (1, 1.0), 35: (1, 128.0)}
 
 
 def test_salted_customer_join_equals_plain_join(spark):
     from declinewatch.operators.enrich import attach_customer
 
-    tx = spark.createDataFrame(
-        [(i, 61001 if i % 3 else 61003, float(i)) for i in range(300)] + [(900, None, 1.0), (901, 42, 2.0)],
-        "n long, account_no long, amount double",
-    )
+    # Two thirds of the rows on one account, some on an unknown one and some on none.
+    rows = [(n, 880 if n % 3 else 882) for n in range(200)] + [(200, None), (201, 999)]
+    tx = spark.createDataFrame(rows, "n long, account_no long")
     customers = lookups.customer_lookup(spark.createDataFrame(customer_rows(), CUSTOMER))
-    hot = spark.createDataFrame([(61001,), (42,)], "account_no long")
+    hot = spark.createDataFrame([(880,), (999,)], "account_no long")
     plain = sorted(attach_customer(tx, customers).collect())
-    salted = sorted(attach_customer(tx, customers, hot, salt_buckets=7).collect())
-    assert plain == salted and len(salted) == 302
+    salted = sorted(attach_customer(tx, customers, hot, salt_buckets=5).collect())
+    assert plain == salted and len(salted) == len(rows)
 
 
 def test_heavy_accounts_share(spark):

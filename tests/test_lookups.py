@@ -2,77 +2,56 @@
 
 from __future__ import annotations
 
+import pytest
+
 from declinewatch.operators import lookups
 from declinewatch.schemas import CUSTOMER, RULE
 from helpers import customer_rows, rule_rows
 
-CUSTOMERS = customer_rows() + [
-    # A reissued card: a newer row for account 61001 with another card.
-    (20, "Customer 20", None, None, "VIP", 9234, 61001),
-    # A newer but invalid row never wins.
-    (21, "Customer 21", None, None, "vip", 61009, 61001),
-    (22, " padded ", None, "UPPER@EXAMPLE.COM", " corporate", 1, 61004),
-    (23, "no account", None, None, "retail", 5, None),
-    (24, None, None, None, None, 6, 61007),
-    (25, "only invalid", None, None, "premium", 7, 123),
-]
-
-RULES = rule_rows() + [
-    (10, "revised", "retail", "console", 102, "insufficient_funds"),
-    (11, "typo", "Vip", "kafka", 104, "expired_card"),
-    (12, "target case", "retail", "Kafka", 106, "card_blocked"),
-    (13, "padded target", "retail", "kafka ", 124, "terminal_error"),
-    (14, "no target", "VIP", None, 112, "issuer_unavailable"),
-    (15, "no type", None, "mysql", 113, "lost_card"),
-    (16, "no code", "retail", "console", None, "draft_reason"),
-    (17, "no reason", "corporate", "kafka", 121, None),
-]
-
-
-def test_customer_lookup_keeps_latest_valid_row(spark):
-    df = spark.createDataFrame(CUSTOMERS, CUSTOMER)
-    got = {r["account_no"]: r.asDict() for r in lookups.customer_lookup(df).collect()}
-    assert len(got) == 9
-    assert got[61001]["id"] == 20 and got[61001]["card_no"] == 9234
-    assert got[61004]["id"] == 4
-    assert got[61007]["id"] == 7
-    assert 123 not in got and None not in got
-
-
-def test_rejected_customers(spark):
-    df = spark.createDataFrame(CUSTOMERS, CUSTOMER)
-    got = {r["id"]: r["reason"] for r in lookups.rejected_customers(df).collect()}
-    assert got == {21: "bad_account_type", 22: "bad_account_type", 23: "null_account", 24: "bad_account_type", 25: "bad_account_type"}
-
-
-def test_rule_routes_and_reasons(spark):
-    df = spark.createDataFrame(RULES, RULE)
-    routes = {(r["account_type"], r["decline_code"]): (r["target"], r["rule_id"]) for r in lookups.rule_routes(df).collect()}
-    assert routes[("retail", 102)] == ("console", 10)
-    assert routes[("VIP", 101)] == ("mysql", 2)
-    assert ("retail", 106) not in routes and ("VIP", 112) not in routes
-    assert routes[("corporate", 121)] == ("kafka", 17)
-    assert len(routes) == 10
-    reasons = {r["decline_code"]: (r["decline_reason"], r["rule_id"]) for r in lookups.decline_reasons(df).collect()}
-    assert reasons[102] == ("insufficient_funds", 10)
-    assert reasons[121] == (None, 17)
-    assert set(reasons) == {101, 102, 103, 121}
-
-
-def test_rejected_rules_first_failing_check(spark):
-    df = spark.createDataFrame(RULES, RULE)
-    got = {r["rule_id"]: r["reason"] for r in lookups.rejected_rules(df).collect()}
+
+@pytest.fixture(scope="module")
+def customers(spark):
+    return spark.createDataFrame(customer_rows(), CUSTOMER)
+
+
+@pytest.fixture(scope="module")
+def rules(spark):
+    return spark.createDataFrame(rule_rows(), RULE)
+
+
+def test_customer_lookup_keeps_the_latest_valid_row_per_account(customers):
+    rows = lookups.customer_lookup(customers).collect()
+    assert {r["account_no"]: r["id"] for r in rows} == {880: 58, 881: 41, 882: 57, 884: 46}
+    assert len(rows) == 4
+
+
+def test_rejected_customers_name_the_cause(customers):
+    got = {r["id"]: r["reason"] for r in lookups.rejected_customers(customers).collect()}
+    assert got == {59: "bad_account_type", 43: "bad_account_type", 44: "bad_account_type", 45: "null_account"}
+
+
+def test_every_customer_row_is_valid_or_rejected(customers):
+    valid = customers.join(lookups.rejected_customers(customers).select("id"), "id", "left_anti")
+    assert lookups.customer_lookup(customers).count() == valid.select("account_no").distinct().count()
+
+
+def test_routes_keep_the_latest_rule_per_type_and_code(rules):
+    got = {(r["account_type"], r["decline_code"]): (r["target"], r["rule_id"]) for r in lookups.rule_routes(rules).collect()}
     assert got == {
-        11: "bad_account_type",
-        12: "bad_target",
-        13: "bad_target",
-        14: "bad_target",
-        15: "bad_account_type",
-        16: "null_code",
+        ("retail", 31): ("kafka", 70),
+        ("corporate", 31): ("console", 71),
+        ("retail", 32): ("mysql", 79),
+        ("VIP", 32): ("mysql", 73),
+        ("VIP", 33): ("kafka", 74),
+        ("corporate", 34): ("kafka", 75),
     }
 
 
-def test_lookup_keys_are_unique(spark):
-    df = spark.createDataFrame(CUSTOMERS, CUSTOMER)
-    lk = lookups.customer_lookup(df)
-    assert lk.count() == lk.select("account_no").distinct().count()
+def test_reasons_keep_the_latest_rule_per_code_whatever_its_type(rules):
+    got = {r["decline_code"]: (r["decline_reason"], r["rule_id"]) for r in lookups.decline_reasons(rules).collect()}
+    assert got == {31: ("card expired", 71), 32: ("over daily limit", 79), 33: ("card expired", 74), 34: (None, 75)}
+
+
+def test_rejected_rules_name_the_first_failing_check(rules):
+    got = {r["rule_id"]: r["reason"] for r in lookups.rejected_rules(rules).collect()}
+    assert got == {76: "bad_account_type", 77: "bad_target", 78: "bad_target", 80: "bad_account_type", 81: "null_code"}

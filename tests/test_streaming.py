@@ -164,7 +164,7 @@ def test_a_partition_hours_behind_loses_nothing(spark, tmp_path):
     rows = []
     for k in range(12):
         at = base - dt.timedelta(hours=3 * (k % 2), seconds=k)
-        value = tx_json(92011, 61001, 1.0 + k, "declined", 101, 7, at.strftime("%Y-%m-%d %H:%M:%S"))
+        value = tx_json(55000003, 881, 1.0 + k, "declined", 32, 7, at.strftime("%Y-%m-%d %H:%M:%S"))
         rows.append((None, bytearray(value.encode()), "t", k % 2, k, at, 0))
     folder = write_tables(spark, str(tmp_path / "in"), rows)
     inputs = DeclineInputs(spark, folder)
@@ -213,9 +213,9 @@ def test_monitor_starts_twice_under_one_root_and_keeps_long_console_batches(spar
     from declinewatch.streaming import core, monitor
     from helpers import tx_json, write_tables
 
-    # Corporate customer, code 101: routed to the console.
+    # Corporate customer, code 31: routed to the console.
     rows = [
-        (None, bytearray(tx_json(1, 61004, 1.0, "declined", 101, 7, "2024-01-01 12:00:00").encode()), "t", 0, k, dt.datetime(2024, 1, 1), 0)
+        (None, bytearray(tx_json(1, 880, 1.0, "declined", 31, 7, "2024-01-01 12:00:00").encode()), "t", 0, k, dt.datetime(2024, 1, 1), 0)
         for k in range(50)
     ]
     inputs = DeclineInputs(spark, write_tables(spark, str(tmp_path / "in"), rows))
