@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,29 +61,57 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path`` and the path as it takes it (local, HDFS, object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` exists on its file system."""
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    fs, hpath = _located(spark, path)
+    fs.mkdirs(hpath)
 
 
 def path_size(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path`` on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The data files right under ``folder``, by name."""
+    fs, hpath = _located(spark, folder)
+    found = [str(f.getPath().toString()) for f in fs.listStatus(hpath) if f.isFile()]
+    return sorted(f for f in found if os.path.basename(f)[0] not in "._")
+
+
+def order_by_time(spark: SparkSession, files: list[str]) -> None:
+    """Give ``files`` modification times in their order, a millisecond apart, ending now.
+
+    File systems that let nobody set times (most object stores) keep the order of writing.
+    """
+    start = int(time.time() * 1000) - len(files)
+    for n, file in enumerate(files):
+        fs, hpath = _located(spark, file)
+        fs.setTimes(hpath, start + n, -1)
+
+
+def move_into(spark: SparkSession, files: list[str], folder: str) -> None:
+    """Move ``files`` into ``folder``, which is created if missing; they keep their times."""
+    make_dirs(spark, folder)
+    for file in files:
+        fs, hpath = _located(spark, file)
+        if not fs.rename(hpath, _located(spark, os.path.join(folder, os.path.basename(file)))[1]):
+            raise OSError(f"could not move {file} into {folder}")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast size limit in bytes (-1 when broadcasting is off)."""
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()

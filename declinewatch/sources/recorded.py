@@ -1,60 +1,51 @@
 """Recorded broker records: replaying a topic from files instead of a broker.
 
-A recording is a folder of Parquet files in the broker's record layout (key,
-value, topic, partition, offset, timestamp, timestampType), written in arrival
-order so that a file stream reads each partition in offset order, a few files
-per micro-batch.  A text recording holds one message value per line.
+A recording is a folder of files in the broker's record layout (key, value,
+topic, partition, offset, timestamp, timestampType), each holding one stretch of
+arrival time.  A file stream takes files by modification time, so those times
+follow the arrival order and a stream reads each partition in offset order, a
+few files per micro-batch.  A text recording holds one message value per line.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from declinewatch import session
 from declinewatch.schemas import BROKER_RECORD
-from declinewatch.session import make_dirs
-
-
-def arrival_slices(records: DataFrame, files: int):
-    """``files`` consecutive broker-time ranges (lo, hi) covering all records; hi None is open."""
-    lo, hi = records.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if lo is None:
-        return []
-    span = (hi - lo) / files
-    bounds = [lo + span * i for i in range(files)] + [None]
-    return list(zip(bounds[:-1], bounds[1:]))
-
-
-def record_broker_records(records: DataFrame, folder: str, slices: int = 4, files_per_slice: int = 1) -> str:
-    """Write broker records to ``folder`` as a replayable recording.
-
-    Records are written in ``slices`` consecutive ranges of arrival time, one
-    write per slice, so file modification times follow arrival order and a
-    file stream replays the slices in that order when it takes whole slices
-    per micro-batch (``maxFilesPerTrigger`` a multiple of ``files_per_slice``).
-    Each slice is spread over ``files_per_slice`` files so that a micro-batch
-    is read by that many tasks; within a file, rows are sorted by partition
-    and offset.  The input is persisted (memory and disk) while the slices are
-    written, so it is read once.  Returns ``folder``.
+
+
+def record_broker_records(records: DataFrame, folder: str, files: int = 4) -> list[str]:
+    """Write broker records to a new ``folder`` as a replayable recording; returns its files in arrival order.
+
+    One write sorts the records into ``files`` stretches of arrival time with
+    about as many records each, so the input is read a fixed number of times
+    however many files there are.  Within a file, rows are sorted by partition
+    and offset.
+    """
+    return _record(records, folder, files, "parquet", records.columns)
+
+
+def record_message_lines(records: DataFrame, folder: str, files: int = 4) -> list[str]:
+    """Write each non-null record value as one text line, in files as of :func:`record_broker_records`.
+
+    Line breaks within a value become spaces.
     """
-    make_dirs(records.sparkSession, folder)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for lo, hi in arrival_slices(records, slices):
-            record_slice(records, folder, lo, hi, files_per_slice)
-    finally:
-        records.unpersist()
-    return folder
+    text = F.regexp_replace(F.col("value").cast("string"), r"[\r\n]", " ")
+    lines = records.where(F.col("value").isNotNull()).select("timestamp", "partition", "offset", text.alias("value"))
+    return _record(lines, folder, files, "text", ["value"])
 
 
-def record_slice(records: DataFrame, folder: str, lo, hi, files: int = 1) -> None:
-    """Append the records that arrived in [lo, hi) to a recording as ``files`` files."""
-    part = records.where(F.col("timestamp") >= F.lit(lo))
-    if hi is not None:
-        part = part.where(F.col("timestamp") < F.lit(hi))
-    part = part.repartition(files, "partition", "offset") if files > 1 else part.coalesce(1)
-    part.sortWithinPartitions("partition", "offset").write.mode("append").parquet(folder)
+def _record(records: DataFrame, folder: str, files: int, kind: str, columns: Sequence[str]) -> list[str]:
+    stretches = records.repartitionByRange(files, "timestamp", "partition", "offset")
+    stretches.sortWithinPartitions("partition", "offset").select(*columns).write.format(kind).save(folder)
+    # File names begin with the number of their stretch.
+    written = session.data_files(records.sparkSession, folder)
+    session.order_by_time(records.sparkSession, written)
+    return written
 
 
 def read_recorded_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -66,27 +57,6 @@ def read_recorded_stream(spark: SparkSession, folder: str, max_files_per_trigger
     )
 
 
-def record_message_lines(records: DataFrame, folder: str, slices: int = 4, files_per_slice: int = 1) -> str:
-    """Write each non-null record value as one text line; line breaks become spaces.
-
-    Lines keep the arrival order and file layout of :func:`record_broker_records`.
-    """
-    text = F.regexp_replace(F.col("value").cast("string"), r"[\r\n]", " ")
-    lines = records.where(F.col("value").isNotNull()).select("timestamp", "partition", "offset", text.alias("value"))
-    make_dirs(records.sparkSession, folder)
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for lo, hi in arrival_slices(lines, slices):
-            part = lines.where(F.col("timestamp") >= F.lit(lo))
-            if hi is not None:
-                part = part.where(F.col("timestamp") < F.lit(hi))
-            part = part.repartition(files_per_slice, "partition", "offset") if files_per_slice > 1 else part.coalesce(1)
-            part.sortWithinPartitions("partition", "offset").select("value").write.mode("append").text(folder)
-    finally:
-        lines.unpersist()
-    return folder
-
-
 def read_message_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stream of recorded message lines (column ``value``), a few files per batch."""
     return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)

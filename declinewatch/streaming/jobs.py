@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,28 +37,32 @@ from declinewatch.sinks.targets import FolderTarget
 from declinewatch.sources import recorded
 from declinewatch.streaming import core, monitor
 
-# Records per arrival-time slice of a recording, on average; the fewest slices; slices per micro-batch.
-SLICE_RECORDS = 250_000
-RECORDING_SLICES = 4
-SLICES_PER_BATCH = 2
+# Records of a micro-batch, on average, and the fewest micro-batches of a replay.
+BATCH_RECORDS = 500_000
+FEWEST_BATCHES = 2
 
 
 class Replay:
-    """A run folder, a recording of the folder's broker records and fixed lookups."""
+    """A run folder, a recording of the folder's broker records and fixed lookups.
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, record: bool = True):
+    The records are recorded once.  A job that stops and resumes takes them in
+    ``parts`` (see :meth:`arrivals`); with ``record=False`` it records its own form.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, job: str, record: bool = True, parts: int = 1):
         self.inputs = DeclineInputs(spark, folder)
         self.spark = self.inputs.spark
         self.root = session.run_folder(self.spark, job)
-        self.recording = os.path.join(self.root, "recording")
-        # Each slice is written as one file per core, so a micro-batch is
-        # decoded by all cores; batches take whole slices.
-        self.files_per_slice = session.parallelism(self.spark)
-        self.files_per_batch = SLICES_PER_BATCH * self.files_per_slice
-        # Micro-batches stay alike in size however long the recording is.
-        self.slices = max(RECORDING_SLICES, -(-self.inputs.records.count() // SLICE_RECORDS))
+        self.recording = self.path("recording")
+        self.parts = parts
+        # A micro-batch takes one file per core; batches stay alike in size
+        # however long the recording is, and each part has some.
+        self.files_per_batch = session.parallelism(self.spark)
+        batches = max(FEWEST_BATCHES * parts, -(-self.inputs.records.count() // BATCH_RECORDS))
+        self.files = batches * self.files_per_batch
         if record:
-            recorded.record_broker_records(self.inputs.records, self.recording, self.slices, self.files_per_slice)
+            place = self.recording if parts == 1 else self.path("recorded")
+            self.recorded = recorded.record_broker_records(self.inputs.records, place, self.files)
         self._lookups = None
 
     @property
@@ -83,11 +88,12 @@ class Replay:
     def stream(self) -> DataFrame:
         return recorded.read_recorded_stream(self.spark, self.recording, self.files_per_batch)
 
-    def record_slices(self, slices) -> None:
-        """Append arrival slices (from :func:`recorded.arrival_slices`) to the recording."""
-        session.make_dirs(self.spark, self.recording)
-        for lo, hi in slices:
-            recorded.record_slice(self.inputs.records, self.recording, lo, hi, self.files_per_slice)
+    def arrivals(self) -> Iterator[int]:
+        """Let the recorded files arrive in the stream's folder, one part after another; yields the part's number."""
+        size = -(-len(self.recorded) // self.parts)
+        for part in range(self.parts):
+            session.move_into(self.spark, self.recorded[part * size : (part + 1) * size], self.recording)
+            yield part
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -102,7 +108,7 @@ def replay_recorded_messages(spark: SparkSession, folder: str) -> DataFrame:
     r = Replay(spark, folder, "replay_recorded_messages", record=False)
     lines = r.path("lines")
     records = r.inputs.records.dropDuplicates(list(RECORD_ID))
-    recorded.record_message_lines(records, lines, r.slices, r.files_per_slice)
+    recorded.record_message_lines(records, lines, r.files)
     stream = recorded.read_message_lines_stream(r.spark, lines, r.files_per_batch)
     decoded = decode_records(stream, keep=()).select(*TRANSACTION_FIELDS)
     out = r.path("decoded")
@@ -157,12 +163,9 @@ def notify_customers_of_declines(spark: SparkSession, folder: str) -> DataFrame:
     The job stops half-way and resumes from its checkpoint; the file sink keeps
     each notice once.
     """
-    r = Replay(spark, folder, "notify_customers_of_declines", record=False)
-    slices = recorded.arrival_slices(r.inputs.records, r.slices)
-    half = len(slices) // 2
+    r = Replay(spark, folder, "notify_customers_of_declines", parts=2)
     out = r.path("notices")
-    for part in (slices[:half], slices[half:]):
-        r.record_slices(part)
+    for _ in r.arrivals():
         notices = alerts.decline_notices(
             core.decoded_stream(r.stream()), r.lookups.customers, r.lookups.reasons, r.lookups.hot_accounts
         )
@@ -207,12 +210,9 @@ def stream_declines_by_code(spark: SparkSession, folder: str) -> DataFrame:
 def restart_totals_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Run the account-type totals on the first part of the records, stop, then restart
     from the same checkpoint after the rest has arrived."""
-    r = Replay(spark, folder, "restart_totals_after_stop", record=False)
-    slices = recorded.arrival_slices(r.inputs.records, r.slices)
-    half = len(slices) // 2
+    r = Replay(spark, folder, "restart_totals_after_stop", parts=2)
     log = FolderTarget(r.path("changelog", "account_type_totals"))
-    for part in (slices[:half], slices[half:]):
-        r.record_slices(part)
+    for _ in r.arrivals():
         agg = totals.amount_by_account_type(core.enriched_stream(r.stream(), r.lookups))
         core.run_until_done(
             core.start(core.changelog_writer(agg, log), "account_type_totals", r.checkpoint("account_type_totals"), None)
@@ -342,13 +342,10 @@ def decline_monitor_stream(spark: SparkSession, folder: str, trigger: str | None
     With ``trigger=None`` each output instead processes what is available and
     stops, one after another, which measures the work without trigger waits.
     """
-    r = Replay(spark, folder, "decline_monitor_stream", record=False)
+    r = Replay(spark, folder, "decline_monitor_stream", parts=2)
     config = _monitor_config(r, trigger)
     config.validate()
-    slices = recorded.arrival_slices(r.inputs.records, r.slices)
-    half = len(slices) // 2
-    for part in (slices[:half], slices[half:]):
-        r.record_slices(part)
+    for _ in r.arrivals():
         queries = monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
         if trigger is None:
             continue

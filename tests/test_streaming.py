@@ -120,7 +120,7 @@ def test_totals_do_not_depend_on_batch_sizes(spark, small, tmp_path):
 
     inputs = DeclineInputs(spark, small)
     recording = str(tmp_path / "recording")
-    recorded.record_broker_records(inputs.records, recording, slices=6, files_per_slice=1)
+    recorded.record_broker_records(inputs.records, recording, files=6)
     lookups = core.snapshot_lookups(inputs, str(tmp_path / "lookups"))
     stream = recorded.read_recorded_stream(spark, recording, max_files_per_trigger=1)
     agg = totals.amount_by_decline_reason(core.enriched_stream(stream, lookups))
