@@ -112,6 +112,42 @@ def move_into(spark: SparkSession, files: list[str], folder: str) -> None:
             raise OSError(f"could not move {file} into {folder}")
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a new path, which must not exist yet; its content appears there at once."""
+    make_dirs(spark, os.path.dirname(to))
+    fs, hpath = _located(spark, path)
+    if path_exists(spark, to) or not fs.rename(hpath, _located(spark, to)[1]):
+        raise OSError(f"could not move {path} to {to}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which must not exist yet; readers see it whole or not at all."""
+    draft = os.path.join(os.path.dirname(path), f"_{uuid.uuid4().hex}")
+    fs, hpath = _located(spark, draft)
+    out = fs.create(hpath)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, hpath = _located(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made itself in this run."""
+    fs, hpath = _located(spark, path)
+    fs.delete(hpath, True)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast size limit in bytes (-1 when broadcasting is off)."""
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
