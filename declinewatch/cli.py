@@ -10,10 +10,11 @@ import os
 import sys
 from collections.abc import Sequence
 
-from declinewatch.schemas import DESTINATIONS
 from declinewatch.sinks import jdbc
-from declinewatch.sinks.targets import ConsoleTarget, FolderTarget, JdbcTarget, KafkaTopicTarget, Target, Tee
+from declinewatch.sinks.merged_table import MergedTable
+from declinewatch.sinks.targets import FolderTarget, JdbcTarget, KafkaTopicTarget, Target
 from declinewatch.sources.kafka import KafkaTopic
+from declinewatch.sources.tables import is_path
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,8 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     m.add_argument(
         "--dev",
         action="store_true",
-        help="keep all outputs in folders under --root and preview every batch on the console",
+        help="development mode: print every enriched row and changed total, and keep all outputs in folders under --root",
     )
+    m.add_argument("--refresh-lookups", default="10 minutes", help="how often customers and rules are read anew")
     m.add_argument("--trigger", default="2 seconds")
     m.add_argument("--window", default="2 seconds")
     m.add_argument("--min-partitions", type=int, help="read tasks per micro-batch (default: the cluster's cores)")
@@ -61,37 +63,19 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def _previewed(folder: str) -> Target:
-    """A folder that keeps every row, with a preview of each batch on the console."""
-    return Tee((FolderTarget(folder), ConsoleTarget()))
-
-
-def _dev_config(args: argparse.Namespace):
-    """All outputs in folders under the root and previewed on the console; nothing goes to a topic or database."""
-    from declinewatch.streaming import core, monitor
-
-    place = lambda *parts: _previewed(os.path.join(args.root, *parts))
-    config = monitor.MonitorConfig(
-        checkpoint_root=os.path.join(args.root, "checkpoints"),
-        enriched_path=os.path.join(args.root, "enriched"),
-        routes=core.RouteTargets(**{d: place("routed", d) for d in DESTINATIONS}),
-        account_type_totals=place("totals", "account_type"),
-        reason_totals=place("totals", "decline_reason"),
-        quarantine=FolderTarget(os.path.join(args.root, "quarantine")),
-        trigger=args.trigger,
-        window=args.window,
-        deduplicate=False,
-    )
-    config.validate()
-    return config
+# How long enriched rows stay where the job's outputs read them; the history keeps them for good.
+KEEP_ENRICHED = 7 * 86400.0
 
 
 def lookup_inputs(spark, args: argparse.Namespace):
-    """The customers and rules that the arguments name, in the catalog, in files or in the database."""
+    """The customers and rules that the arguments name, in the catalog, in files or in the database, as they are now."""
     from declinewatch.plans import database
     from declinewatch.plans.inputs import DeclineInputs
 
     if not args.lookups_from_database:
+        for table in (args.customers, args.rules):
+            if not is_path(table):
+                spark.catalog.refreshTable(table)  # a session remembers a table's files
         return DeclineInputs(spark, customers=args.customers, rules=args.rules)
     password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
     connection = jdbc.Connection(args.jdbc_url, args.jdbc_user, password)
@@ -102,27 +86,12 @@ def lookup_inputs(spark, args: argparse.Namespace):
     )
 
 
-def busy_accounts(spark, enriched_path: str):
-    """The accounts with a task's worth of records or more in what the job has enriched so far, or None at first."""
-    from declinewatch.operators import monitoring
-    from declinewatch.session import parallelism, path_exists
-    from declinewatch.streaming.monitor import ENRICHED_TABLE
-
-    if not path_exists(spark, enriched_path):
-        return None
-    enriched = spark.read.schema(ENRICHED_TABLE).parquet(enriched_path).select("account_no")
-    return lambda: monitoring.heavy_accounts(enriched, 1.0 / (2 * parallelism(spark)))
-
-
 def monitor_config(args: argparse.Namespace):
     """The validated :class:`~declinewatch.streaming.monitor.MonitorConfig` of the arguments."""
     from declinewatch.streaming import core, monitor
 
     servers = args.bootstrap_servers
 
-    def topic_or_folder(topic: str | None, name: str) -> Target:
-        return KafkaTopicTarget(KafkaTopic(servers, topic)) if topic else FolderTarget(os.path.join(args.root, name))
-
     connection = None
     if args.jdbc_url:
         password = os.environ.get(args.jdbc_password_env) if args.jdbc_password_env else None
@@ -133,7 +102,9 @@ def monitor_config(args: argparse.Namespace):
     if args.lookups_from_database and connection is None:
         raise ValueError("--lookups-from-database needs --jdbc-url")
     if args.dev:
-        return _dev_config(args)
+        config = monitor.development_config(args.root, trigger=args.trigger, window=args.window, deduplicate=False)
+        config.validate()
+        return config
     if not args.enriched_topic:
         raise ValueError("--enriched-topic is required unless --dev is given")
     if args.totals_to_database and connection is None:
@@ -143,14 +114,17 @@ def monitor_config(args: argparse.Namespace):
         if args.totals_to_database:
             dialect = "mysql" if args.jdbc_url.startswith("jdbc:mysql:") else "merge"
             return monitor.JdbcUpsertTarget(connection, name, ("start_time", group), dialect)
-        return topic_or_folder(topic, f"totals/{group}")
+        if topic:
+            return KafkaTopicTarget(KafkaTopic(servers, topic))
+        return MergedTable(os.path.join(args.root, "totals", group), ["start_time", group])
+
     config = monitor.MonitorConfig(
         checkpoint_root=os.path.join(args.root, "checkpoints"),
         enriched_path=os.path.join(args.root, "enriched"),
         routes=core.RouteTargets(
             kafka=KafkaTopicTarget(KafkaTopic(servers, args.enriched_topic)),
             mysql=mysql,
-            console=_previewed(os.path.join(args.root, "routed", "console")),
+            console=core.RouteTargets.folders(os.path.join(args.root, "routed")).console,
             unrouted=FolderTarget(os.path.join(args.root, "routed", "unrouted")),
         ),
         account_type_totals=totals_target(args.account_type_topic, "amount_by_account_type", "account_type"),
@@ -159,8 +133,11 @@ def monitor_config(args: argparse.Namespace):
         trigger=args.trigger,
         window=args.window,
         deduplicate=False,
+        history=MergedTable(os.path.join(args.root, "history")),
+        keep_enriched=KEEP_ENRICHED,
     )
     config.validate()
+    monitor.interval_seconds(args.refresh_lookups)
     KafkaTopic(servers, args.topic).validate()
     return config
 
@@ -174,13 +151,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         from declinewatch.sources.kafka import read_kafka_stream
-        from declinewatch.streaming import core, monitor
+        from declinewatch.streaming import monitor
+        from declinewatch.streaming.refresh import RefreshedLookups
 
         spark = SparkSession.builder.appName("declinewatch-monitor").getOrCreate()
-        lookups = core.snapshot_lookups(
-            lookup_inputs(spark, args),
+        lookups = RefreshedLookups(
+            lambda: lookup_inputs(spark, args),
             os.path.join(args.root, "lookups"),
-            hot_accounts=busy_accounts(spark, config.enriched_path),
+            every=monitor.interval_seconds(args.refresh_lookups),
         )
         from declinewatch.session import parallelism
 

@@ -10,12 +10,15 @@ retried batch replaces its own rows instead of adding them again:
 * :class:`KafkaTopicTarget` publishes keyed messages; a broker topic is
   append-only, so delivery is at-least-once and consumers keep the newest
   message per key;
-* :class:`ConsoleTarget` prints the batch, untruncated.
+* :class:`ConsoleTarget` prints the whole batch, untruncated.
 """
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,19 @@ from declinewatch.sources.kafka import KafkaTopic
 BATCH_ID = "batch_id"
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """``batch`` for several readers: kept on the executors meanwhile, unless the caller keeps it already."""
+    if batch.is_cached:
+        yield batch
+        return
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 class Target:
     """A place one batch of rows is delivered to."""
 
@@ -68,13 +84,19 @@ class FolderTarget(Target):
 
 @dataclass(frozen=True)
 class ConsoleTarget(Target):
-    """The driver's console: prints up to ``num_rows`` rows of each batch, untruncated."""
+    """The driver's console: prints every row of each batch as a JSON object with all its values in full.
+
+    Rows come to the driver one partition after another, so a long batch needs
+    no more memory there than its largest partition.
+    """
 
-    num_rows: int = 20
+    title: str = "batch"
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- batch {batch_id} --------")
-        batch.show(self.num_rows, truncate=False)
+        print(f"-------- {self.title} {batch_id} --------")
+        with computed_once(batch):
+            for row in batch.toLocalIterator():
+                print(json.dumps(row.asDict(), ensure_ascii=False, default=str))
 
 
 @dataclass(frozen=True)
@@ -120,6 +142,11 @@ class Tee(Target):
         for t in self.targets:
             t.validate()
 
+    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
+        """What the first of the targets that keep rows holds."""
+        return next(t for t in self.targets if hasattr(t, "read")).read(spark, schema)
+
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        for t in self.targets:
-            t.deliver(batch, batch_id)
+        with computed_once(batch):
+            for t in self.targets:
+                t.deliver(batch, batch_id)

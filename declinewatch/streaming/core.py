@@ -30,7 +30,7 @@ from declinewatch.operators.lookups import broadcast_when, latest_per_key
 from declinewatch.operators.records import distinct_records
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import DESTINATIONS, ENRICHED, ENRICHED_FIELDS, RECORD_ID
-from declinewatch.sinks.targets import BATCH_ID, FolderTarget, KafkaTopicTarget, Target, Tee
+from declinewatch.sinks.targets import BATCH_ID, ConsoleTarget, FolderTarget, KafkaTopicTarget, Target, Tee
 
 # Micro-batch interval of the long-running jobs.
 DEFAULT_TRIGGER = "2 seconds"
@@ -175,9 +175,9 @@ def start(
 
 
 # totals as a changelog -----------------------------------------------------
-def changelog_writer(totals: DataFrame, target: Target):
-    """An update-mode writer delivering each batch's changed totals to ``target``."""
-    return totals.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: target.deliver(df, batch_id))
+def changelog_writer(totals: DataFrame, target: Target, mode: str = "update"):
+    """A writer delivering each batch to ``target``: in update mode the totals it changed."""
+    return totals.writeStream.outputMode(mode).foreachBatch(lambda df, batch_id: target.deliver(df, batch_id))
 
 
 def current_totals(changelog: DataFrame, keys) -> DataFrame:
@@ -200,12 +200,12 @@ class RouteTargets:
             getattr(self, d).validate()
 
     @staticmethod
-    def folders(root: str, console: Target | None = None) -> RouteTargets:
-        """Every destination kept as a folder under ``root`` (``console`` may print as well)."""
+    def folders(root: str) -> RouteTargets:
+        """Every destination kept as a folder under ``root``; console rows are printed as well."""
         return RouteTargets(
             kafka=FolderTarget(os.path.join(root, "kafka")),
             mysql=FolderTarget(os.path.join(root, "mysql")),
-            console=console or FolderTarget(os.path.join(root, "console")),
+            console=Tee((FolderTarget(os.path.join(root, "console")), ConsoleTarget("console batch"))),
             unrouted=FolderTarget(os.path.join(root, "unrouted")),
         )
 

@@ -10,6 +10,7 @@ Kafka source and a processing-time trigger (see :mod:`declinewatch.streaming.mon
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import threading
 import uuid
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
 from declinewatch import session
@@ -33,6 +35,7 @@ from declinewatch.schemas import (
     TOTAL_BY_REASON,
     TRANSACTION_FIELDS,
 )
+from declinewatch.sinks.merged_table import MergedTable
 from declinewatch.sinks.targets import FolderTarget
 from declinewatch.sources import recorded
 from declinewatch.streaming import core, monitor
@@ -49,7 +52,9 @@ class Replay:
     ``parts`` (see :meth:`arrivals`); with ``record=False`` it records its own form.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, record: bool = True, parts: int = 1):
+    def __init__(
+        self, spark: SparkSession, folder: str, job: str, record: bool = True, parts: int = 1, batches: int = FEWEST_BATCHES
+    ):
         self.inputs = DeclineInputs(spark, folder)
         self.spark = self.inputs.spark
         self.root = session.run_folder(self.spark, job)
@@ -58,7 +63,7 @@ class Replay:
         # A micro-batch takes one file per core; batches stay alike in size
         # however long the recording is, and each part has some.
         self.files_per_batch = session.parallelism(self.spark)
-        batches = max(FEWEST_BATCHES * parts, -(-self.inputs.records.count() // BATCH_RECORDS))
+        batches = max(batches * parts, -(-self.inputs.records.count() // BATCH_RECORDS))
         self.files = batches * self.files_per_batch
         if record:
             place = self.recording if parts == 1 else self.path("recorded")
@@ -92,7 +97,8 @@ class Replay:
         """Let the recorded files arrive in the stream's folder, one part after another; yields the part's number."""
         size = -(-len(self.recorded) // self.parts)
         for part in range(self.parts):
-            session.move_into(self.spark, self.recorded[part * size : (part + 1) * size], self.recording)
+            if self.parts > 1:
+                session.move_into(self.spark, self.recorded[part * size : (part + 1) * size], self.recording)
             yield part
 
     def path(self, *parts: str) -> str:
@@ -333,6 +339,67 @@ def output_counts(spark: SparkSession, config: monitor.MonitorConfig) -> DataFra
     return count_rows(frames)
 
 
+def _run_monitor(r: Replay, config: monitor.MonitorConfig) -> None:
+    """Run the main job over all recorded records, stopping and starting it again between their parts."""
+    for _ in r.arrivals():
+        queries = monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
+        if config.trigger is None:
+            continue
+        try:
+            # The enrichment first, then the outputs that read its table.
+            for q in queries:
+                q.processAllAvailable()
+        finally:
+            for q in queries:
+                q.stop()
+
+
+def monitor_in_dev_mode(spark: SparkSession, folder: str, trigger: str | None = core.DEFAULT_TRIGGER) -> DataFrame:
+    """Run the main job in development mode: every enriched row and every changed total is printed.
+
+    Returns the enriched rows and the different keys of both totals that were printed.
+    """
+    r = Replay(spark, folder, "monitor_in_dev_mode")
+    config = monitor.development_config(r.root, trigger=trigger)
+    _run_monitor(r, config)
+    by_type = config.account_type_totals.read(r.spark, TOTAL_BY_ACCOUNT_TYPE)
+    by_reason = config.reason_totals.read(r.spark, TOTAL_BY_REASON)
+    return count_rows(
+        {
+            "enriched": core.read_routed(r.spark, config.routes),
+            "account_type_totals": by_type.select("start_time", "account_type").distinct(),
+            "reason_totals": by_reason.select("start_time", "decline_reason").distinct(),
+        }
+    )
+
+
+def maintain_monitor_tables(spark: SparkSession, folder: str, batches: int = 6, fan_in: int = 3) -> DataFrame:
+    """Run the main job in many micro-batches into tables that are merged as it runs.
+
+    Returns the rows that the enriched history and both tables of totals store
+    after a last merge, and their amounts.
+    """
+    r = Replay(spark, folder, "maintain_monitor_tables", batches=batches)
+    stored = {
+        "enriched": MergedTable(r.path("history"), fan_in=fan_in),
+        "account_type_totals": MergedTable(r.path("totals", "account_type"), ["start_time", "account_type"], fan_in),
+        "reason_totals": MergedTable(r.path("totals", "decline_reason"), ["start_time", "decline_reason"], fan_in),
+    }
+    config = dataclasses.replace(
+        _monitor_config(r, None),
+        history=stored["enriched"],
+        account_type_totals=stored["account_type_totals"],
+        reason_totals=stored["reason_totals"],
+    )
+    _run_monitor(r, config)
+    sums = []
+    for name, table in stored.items():
+        table.merge(r.spark, whole=True)
+        rows = table.read(r.spark, T.StructType([T.StructField("amount", T.DoubleType())]))
+        sums.append(rows.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")).select(F.lit(name).alias("output"), "rows", "amount"))
+    return sums[0].union(sums[1]).union(sums[2])
+
+
 def decline_monitor_stream(spark: SparkSession, folder: str, trigger: str | None = core.DEFAULT_TRIGGER) -> DataFrame:
     """Run the main job over the recorded records as it runs against a broker:
     all outputs together on ``trigger`` micro-batches.  Half-way through the
@@ -344,16 +411,5 @@ def decline_monitor_stream(spark: SparkSession, folder: str, trigger: str | None
     """
     r = Replay(spark, folder, "decline_monitor_stream", parts=2)
     config = _monitor_config(r, trigger)
-    config.validate()
-    for _ in r.arrivals():
-        queries = monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
-        if trigger is None:
-            continue
-        try:
-            # The enrichment first, then the outputs that read its table.
-            for q in queries:
-                q.processAllAvailable()
-        finally:
-            for q in queries:
-                q.stop()
+    _run_monitor(r, config)
     return output_counts(r.spark, config)

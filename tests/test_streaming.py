@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
+
 from compare import compare, diff, rows_of
 from declinewatch.operators import totals
 from declinewatch.plans import backfill, batch
@@ -75,8 +78,6 @@ def test_late_rows_with_and_without_watermark(spark, tmp_path):
         core.run_until_done(core.start(writer, name, str(tmp_path / f"ck-{name}"), None))
         return log
 
-    import json
-
     for i, (ts, amount) in enumerate(batches):
         path = tmp_path / "src"
         path.mkdir(exist_ok=True)
@@ -211,6 +212,7 @@ def test_monitor_starts_twice_under_one_root_and_keeps_long_console_batches(spar
     from declinewatch import cli
     from declinewatch.plans.inputs import DeclineInputs
     from declinewatch.streaming import core, monitor
+    from declinewatch.streaming.refresh import RefreshedLookups
     from helpers import tx_json, write_tables
 
     # Corporate customer, code 31: routed to the console.
@@ -229,7 +231,7 @@ def test_monitor_starts_twice_under_one_root_and_keeps_long_console_batches(spar
     source = str(tmp_path / "source")
     for part in ("offset < 30", "offset >= 30"):
         inputs.records.where(part).coalesce(1).write.mode("append").parquet(source)
-        lookups = core.snapshot_lookups(inputs, os.path.join(root, "lookups"), hot_accounts=cli.busy_accounts(spark, config.enriched_path))
+        lookups = RefreshedLookups(lambda: inputs, os.path.join(root, "lookups"), every=600)
         monitor.start_monitor(spark, spark.readStream.schema(inputs.records.schema).parquet(source), lookups, config)
     routed = core.read_routed(spark, config.routes).groupBy("destination").count().collect()
     assert [tuple(r) for r in routed] == [("console", 50)]
@@ -238,3 +240,35 @@ def test_monitor_starts_twice_under_one_root_and_keeps_long_console_batches(spar
 def test_each_decline_is_notified_once_over_a_restart(spark, odd):
     got = jobs.notify_customers_of_declines(spark, odd)
     assert got.count() > 0 and not compare(got, odd, NOTIFY_CUSTOMERS_OF_DECLINES_SQL)
+
+
+def test_development_mode_prints_every_row_and_total(spark, odd, capfd):
+    counts = {r["output"]: r["rows"] for r in jobs.monitor_in_dev_mode(spark, odd, trigger=None).collect()}
+    section, printed = None, {}
+    for line in capfd.readouterr().out.splitlines():
+        if line.startswith("-------- "):
+            section = tuple(line.split()[1:3])
+        elif line.startswith("{"):
+            printed.setdefault(section, []).append(json.loads(line))
+    enriched = [row for (kind, _), rows in printed.items() if kind == "routed" for row in rows]
+    assert len(enriched) == counts["enriched"] == batch.decode_transactions(spark, odd).count()
+    want = batch.enrich_transactions(spark, odd).collect()
+    assert sorted(map(str, enriched)) == sorted(str(r.asDict()) for r in want)
+    for name, group, totals_of in (
+        ("account_type_totals", "account_type", batch.amount_by_account_type),
+        ("reason_totals", "decline_reason", batch.amount_by_decline_reason),
+    ):
+        keys = {(r["start_time"], r[group]) for r in printed[("totals", group)]}
+        assert len(keys) == counts[name] == totals_of(spark, odd).count()
+
+
+def test_maintained_tables_hold_what_the_batch_queries_give(spark, odd):
+    got = {r["output"]: (r["rows"], r["amount"]) for r in jobs.maintain_monitor_tables(spark, odd, batches=4, fan_in=2).collect()}
+    for name, query in (
+        ("enriched", batch.enrich_transactions),
+        ("account_type_totals", batch.amount_by_account_type),
+        ("reason_totals", batch.amount_by_decline_reason),
+    ):
+        rows, amount = query(spark, odd).selectExpr("count(*)", "sum(amount)").first()
+        assert got.pop(name) == (rows, pytest.approx(amount))
+    assert not got
