@@ -1,12 +1,11 @@
 """Relational databases through JDBC: parallel reads, save modes and keyed merges.
 
 Connection settings and credentials come from job arguments.  A read is split
-into ``num_partitions`` ranges of a numeric column, so executors read in
-parallel and every stored row is read exactly once.  A merge writes the batch
+into ``num_partitions`` ranges of a numeric column with about as many rows each, so
+executors read in parallel and every stored row is read exactly once.  A merge writes the batch
 in parallel to a staging table and then runs one statement in the database
-that updates present keys and inserts new ones.  Group keys may be null, and
-null never equals null in SQL, so merged tables hold each key as a non-null
-text plus an is-null flag.
+that updates present keys and inserts new ones.  Group keys may be null or long
+texts, so merged tables are keyed by a digest of them.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from declinewatch.functions.messages import json_object
+
+KEY_DIGEST = "key_digest"
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
 
@@ -44,6 +46,21 @@ class Connection:
         return props
 
 
+def bounds_query(table: str, column: str, ranges: int) -> str:
+    """The query for the first value of each of ``ranges`` runs of ``column`` with as many rows each."""
+    numbered = f"SELECT {column} AS v, NTILE({int(ranges)}) OVER (ORDER BY {column}) AS n FROM {table} WHERE {column} IS NOT NULL"
+    return f"SELECT MIN(v) AS lo FROM ({numbered}) t GROUP BY n"
+
+
+def range_conditions(column: str, bounds: Sequence[int]) -> list[str]:
+    """Conditions, one per task, that between them hold for every row once; nulls go with the first."""
+    cuts = sorted(set(bounds))[1:]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
 def read_table(
     spark: SparkSession,
     conn: Connection,
@@ -51,35 +68,18 @@ def read_table(
     partition_column: str | None = None,
     num_partitions: int = 8,
 ) -> DataFrame:
-    """A database table, read in ``num_partitions`` parallel ranges of ``partition_column``.
+    """A database table, read in up to ``num_partitions`` parallel ranges of ``partition_column``.
 
-    The range bounds come from one min/max query run in the database; Spark
-    adds open-ended first and last ranges and a null range, so each row is read
-    by exactly one task.
+    The database itself finds bounds between which lie as many rows each, however
+    the numbers cluster.
     """
     conn.validate()
-    reader = spark.read.format("jdbc").option("url", conn.url).option("dbtable", table)
-    for k, v in conn.properties().items():
-        reader = reader.option(k, v)
     if partition_column is None:
-        return reader.load()
-    bounds = (
-        spark.read.format("jdbc")
-        .option("url", conn.url)
-        .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}")
-        .options(**conn.properties())
-        .load()
-        .first()
-    )
-    lo, hi = bounds[0], bounds[1]
-    if lo is None:
-        return reader.load()
-    return (
-        reader.option("partitionColumn", partition_column)
-        .option("lowerBound", str(lo))
-        .option("upperBound", str(int(hi) + 1))
-        .option("numPartitions", str(num_partitions))
-        .load()
+        return spark.read.jdbc(conn.url, table, properties=conn.properties())
+    query = f"({bounds_query(table, partition_column, num_partitions)}) bounds"
+    bounds = [int(r[0]) for r in spark.read.jdbc(conn.url, query, properties=conn.properties()).collect()]
+    return spark.read.jdbc(
+        conn.url, table, predicates=range_conditions(partition_column, bounds), properties=conn.properties()
     )
 
 
@@ -131,54 +131,43 @@ def table_exists(spark: SparkSession, conn: Connection, table: str) -> bool:
 
 
 def keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace nullable text keys by ``<key>`` (empty for null) and ``<key>_is_null``."""
-    out = df
-    for k in keys:
-        out = out.withColumn(f"{k}_is_null", F.col(k).isNull()).withColumn(k, F.coalesce(F.col(k), F.lit("")))
-    return out
+    """``df`` with ``key_digest``: the SHA-256 of its key columns as 64 hexadecimal digits.
 
-
-def unkeyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inverse of :func:`keyed`."""
-    out = df
-    for k in keys:
-        out = out.withColumn(k, F.when(~F.col(f"{k}_is_null"), F.col(k))).drop(f"{k}_is_null")
-    return out
+    Keys of any length get digests alike in length, which every database can
+    index.  Keys that differ only in letter case or trailing spaces, which many
+    databases take as equal, or in null and empty text, get different ones.
+    """
+    return df.withColumn(KEY_DIGEST, F.sha2(json_object(keys), 256))
 
 
-def merge_statement(table: str, staging: str, keys: Sequence[str], values: Sequence[str], dialect: str) -> str:
-    """The statement that merges ``staging`` into ``table`` by ``keys``.
+def merge_statement(table: str, staging: str, columns: Sequence[str], dialect: str) -> str:
+    """The statement that merges ``staging`` into ``table`` by ``key_digest``; ``columns`` are the others.
 
-    ``dialect`` is ``"mysql"`` (``INSERT ... ON DUPLICATE KEY UPDATE``; the
-    table needs a unique key over the key columns) or ``"merge"`` (standard
-    ``MERGE``, for databases that have it).
+    ``dialect`` is ``"mysql"`` (``INSERT ... ON DUPLICATE KEY UPDATE``) or
+    ``"merge"`` (standard ``MERGE``, for databases that have it).
     """
-    key_cols = [c for k in keys for c in (k, f"{k}_is_null")]
-    cols = key_cols + list(values)
+    every = [KEY_DIGEST, *columns]
     if dialect == "mysql":
-        updates = ", ".join(f"{v} = VALUES({v})" for v in values)
-        return f"INSERT INTO {table} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
+        updates = ", ".join(f"{c} = VALUES({c})" for c in columns)
+        return f"INSERT INTO {table} ({', '.join(every)}) SELECT {', '.join(every)} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
     if dialect == "merge":
-        on = " AND ".join(f"t.{c} = s.{c}" for c in key_cols)
-        sets = ", ".join(f"{v} = s.{v}" for v in values)
-        vals = ", ".join(f"s.{c}" for c in cols)
+        updates = ", ".join(f"{c} = s.{c}" for c in columns)
         return (
-            f"MERGE INTO {table} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({vals})"
+            f"MERGE INTO {table} t USING {staging} s ON t.{KEY_DIGEST} = s.{KEY_DIGEST} "
+            f"WHEN MATCHED THEN UPDATE SET {updates} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(every)}) VALUES ({', '.join(f's.{c}' for c in every)})"
         )
     raise ValueError(f"unknown merge dialect {dialect!r}")
 
 
-# Column types of upserted tables; text keys have a length that databases can index.
-_COLUMN_TYPES = {"string": "VARCHAR(190)", "double": "DOUBLE PRECISION", "bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN"}
+# Column types of upserted tables.  Texts are of any length, as no index needs them.
+_COLUMN_TYPES = {"string": "TEXT", "double": "DOUBLE PRECISION", "bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN"}
 
 
-def creation_statement(table: str, rows: DataFrame, keys: Sequence[str]) -> str:
-    """The statement that creates a table of :func:`keyed` ``rows`` with a primary key over all key columns."""
-    key_columns = [c for k in keys for c in (k, f"{k}_is_null")]
-    columns = [f"{c} {_COLUMN_TYPES[kind]}{' NOT NULL' * (c in key_columns)}" for c, kind in rows.dtypes]
-    return f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({', '.join(key_columns)}))"
+def creation_statement(table: str, rows: DataFrame) -> str:
+    """The statement that creates a table of :func:`keyed` ``rows``, with the digest as primary key."""
+    columns = [f"{c} {_COLUMN_TYPES[kind]}" for c, kind in rows.dtypes if c != KEY_DIGEST]
+    return f"CREATE TABLE {table} ({KEY_DIGEST} CHAR(64) PRIMARY KEY, {', '.join(columns)})"
 
 
 def upsert(
@@ -197,12 +186,11 @@ def upsert(
     """
     spark = batch.sparkSession
     rows = keyed(batch, keys)
-    values = [c for c in batch.columns if c not in keys]
     if not table_exists(spark, conn, table):
-        execute(spark, conn, creation_statement(table, rows, keys))
+        execute(spark, conn, creation_statement(table, rows))
     staging = f"{table}_staging_{int(batch_id)}"
     write_table(rows, conn, staging, "overwrite")
     try:
-        execute(spark, conn, merge_statement(table, staging, keys, values, dialect))
+        execute(spark, conn, merge_statement(table, staging, batch.columns, dialect))
     finally:
         execute(spark, conn, f"DROP TABLE {staging}")

@@ -8,8 +8,8 @@ retried batch replaces its own rows instead of adding them again:
 * :class:`JdbcTarget` appends to a database table and, on retry, first deletes
   the rows carrying that batch id;
 * :class:`KafkaTopicTarget` publishes keyed messages; a broker topic is
-  append-only, so delivery is at-least-once and consumers keep the newest
-  message per key;
+  append-only, so a retried batch is there twice, and headers let consumers
+  tell: totals carry their batch, enriched rows their source record;
 * :class:`ConsoleTarget` prints the whole batch, untruncated.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from declinewatch.functions.messages import header
 from declinewatch.session import path_exists
 from declinewatch.sinks import jdbc
 from declinewatch.sources.kafka import KafkaTopic
@@ -48,6 +49,9 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
 class Target:
     """A place one batch of rows is delivered to."""
 
+    # Whether rows are to be encoded as (key, value) messages first.
+    takes_messages = False
+
     def validate(self) -> None:
         """Raise ``ValueError`` when the target is not usable."""
 
@@ -101,15 +105,27 @@ class ConsoleTarget(Target):
 
 @dataclass(frozen=True)
 class KafkaTopicTarget(Target):
-    """A broker topic; rows must already be (key, value) messages."""
+    """A broker topic; rows must already be (key, value) messages, with headers if they have any.
+
+    Each message also gets its batch as a header: of two totals with one key the
+    one with the higher batch is newer, and one with the same batch a repeat.
+    """
 
     topic: KafkaTopic
+    takes_messages = True
 
     def validate(self) -> None:
         self.topic.validate()
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select("key", "value").write.format("kafka").options(**self.topic.sink_options()).save()
+        with_batch(batch, batch_id).write.format("kafka").options(**self.topic.sink_options()).save()
+
+
+def with_batch(messages: DataFrame, batch_id: int) -> DataFrame:
+    """``messages`` with their batch as a further header."""
+    own = F.array(header(BATCH_ID, F.lit(batch_id)))
+    headers = F.concat("headers", own) if "headers" in messages.columns else own
+    return messages.select("key", "value", headers.alias("headers"))
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ from declinewatch.operators.lookups import broadcast_when, latest_per_key
 from declinewatch.operators.records import distinct_records
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import DESTINATIONS, ENRICHED, ENRICHED_FIELDS, RECORD_ID
-from declinewatch.sinks.targets import BATCH_ID, ConsoleTarget, FolderTarget, KafkaTopicTarget, Target, Tee
+from declinewatch.sinks.targets import BATCH_ID, ConsoleTarget, FolderTarget, Target, Tee
 
 # Micro-batch interval of the long-running jobs.
 DEFAULT_TRIGGER = "2 seconds"
@@ -217,16 +217,21 @@ def route_batch(batch: DataFrame, batch_id: int, targets: RouteTargets) -> None:
     deliveries read it once and a stream's state is committed even when a
     target reads only part of it (a console preview).  Each target replaces
     what it holds for this batch id, so a retried batch does not duplicate
-    rows (a broker topic is append-only: at-least-once there).
+    rows.  A broker topic is append-only, so there a row may come twice; when the
+    batch carries the identity of the source records, its messages do too, and
+    consumers can drop the repeats.
     """
-    routed = routing.with_destination(batch.select(*ENRICHED_FIELDS)).persist()
+    record = [c for c in RECORD_ID if c in batch.columns]
+    routed = routing.with_destination(batch.select(*ENRICHED_FIELDS, *record)).persist()
     try:
         routed.count()
         for dest in DESTINATIONS:
-            rows = routed.where(F.col("destination") == F.lit(dest)).drop("destination")
+            rows = routed.where(F.col("destination") == F.lit(dest))
             target = getattr(targets, dest)
-            if isinstance(target, KafkaTopicTarget):
-                rows = enriched_messages(rows)
+            if target.takes_messages:
+                rows = enriched_messages(rows, name_record=len(record) == len(RECORD_ID))
+            else:
+                rows = rows.select(*ENRICHED_FIELDS)
             target.deliver(rows, batch_id)
     finally:
         routed.unpersist()
