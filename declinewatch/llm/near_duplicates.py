@@ -34,6 +34,43 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     follow from those of the similar set before it.  Equal sets are compared
     once.  Sets are told apart by 64-bit digests.
     """
+    sets, named = _grouped_sets(docs, width, percent)
+    smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    return (
+        sets.select("doc_id", "n", "set")
+        .join(named.join(smallest, "component").select("set", "component_id"), "set", "left")
+        .select(
+            "doc_id",
+            F.col("n").alias("n_shingles"),
+            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        )
+    )
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The row of ``docs`` with the smallest doc_id of every group of near duplicates, with all its columns.
+
+    Groups are those of :func:`near_duplicate_groups`.  Rows with one doc_id but
+    different texts are different documents; rows equal in both count once.  A
+    group without any doc_id keeps one of its rows.  Null, empty and blank texts
+    are no duplicates of each other and stay.
+    """
+    sets, named = _grouped_sets(docs, width, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    wordless = sets.where("n = 0").select("text_key")
+    first = (
+        sets.where("n > 0")
+        .join(named.select("set", "component"), "set")
+        .groupBy("component")
+        .agg(F.min_by("text_key", order).alias("text_key"))
+        .select("text_key")
+    )
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), _text_key())
+    return rows.join(first.union(wordless), "text_key", "left_semi").dropDuplicates(["text_key"]).select("row.*")
+
+
+def _grouped_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The shingle sets of all rows, and (set, first_doc, component) of the different ones."""
     sets = staged(_shingle_sets(docs, width, percent), "shingle-sets")
     classes = (
         sets.where("n > 0")
@@ -52,16 +89,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     named = classes.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "first_doc", F.coalesce("component", "set").alias("component")
     )
-    smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return (
-        sets.select("doc_id", "n", "set")
-        .join(named.join(smallest, "component").select("set", "component_id"), "set", "left")
-        .select(
-            "doc_id",
-            F.col("n").alias("n_shingles"),
-            F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        )
-    )
+    return sets, named
 
 
 def _text_key() -> Column:

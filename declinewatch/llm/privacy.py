@@ -218,13 +218,14 @@ def remove_personal_data(docs: DataFrame, **settings) -> DataFrame:
     Overlapping spans become one mark of the first one's kind.
     """
     spans = find_personal_data(docs, **settings).where("size(spans) > 0").dropDuplicates(["text_key"])
-    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", "text"))
-    marked = keyed.join(spans.select("text_key", F.col("spans").alias("personal_spans")), "text_key", "left")
-    texts = marked.withColumn("text", _mask("text", "personal_spans"))
+    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64("doc_id", "text").alias("text_key"))
+    marked = keyed.join(spans.select("text_key", "spans"), "text_key", "left").select("row", "spans", F.col("row.text").alias("text"))
+    masked = marked.withColumn("text", _mask("text", "spans"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = F.col("personal_spans").isNotNull()
-        texts = texts.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return texts.select(*docs.columns)
+        length = F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return masked.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def _mask(text: str, spans: str) -> Column:

@@ -93,16 +93,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = No
     and empty texts get the score of a text without a match; repeated rows come
     back as often.  Without labels the built-in words decide.
     """
-    weights, grammar = _fit(docs, labels if train is None else labels.where(train))
+    return _scored(docs.select("text", "doc_id"), docs, labels if train is None else labels.where(train))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns; each row is judged by its own text.
+
+    Scores are those of :func:`score_toxicity`, learned from all ``labels``.
+    """
+    rows = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return _scored(rows, docs, labels).where(F.col("score") < threshold).select("row.*")
+
+
+def _scored(rows: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The second column of ``rows`` and the score of the first, a text, learned from ``docs`` and ``labels``."""
+    weights, grammar = _fit(docs, labels)
+    kept = rows.schema[1]
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([grammar.features(t.as_py() or "") for t in batch.column(1)]).reshape(-1, 4)
+            x = np.array([grammar.features(t.as_py() or "") for t in batch.column(0)]).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(1 / (1 + np.exp(-(x @ weights))))], names=["doc_id", "score"]
+                [batch.column(1), pa.array(1 / (1 + np.exp(-(x @ weights))))], names=[kept.name, "score"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(scores, "doc_id long, score double")
+    return rows.mapInArrow(scores, f"{kept.name} {kept.dataType.simpleString()}, score double")
 
 
 def _fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Grammar]:
