@@ -11,24 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from declinewatch.llm.mixing import mixed_documents
-from declinewatch.llm.near_duplicates import near_duplicate_groups
+from declinewatch.llm.near_duplicates import one_of_each_group
 from declinewatch.llm.packing import pack_documents
 from declinewatch.llm.privacy import remove_personal_data
 from declinewatch.llm.storage import staged
-from declinewatch.llm.toxicity import score_toxicity
+from declinewatch.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents more likely clean than toxic, learned from all labels; rows that share a doc_id go together."""
-    scores = score_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(scores.where("score >= 0.5"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents more likely clean than toxic, learned from all labels."""
+    return without_toxic(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group; a repeated doc_id counts once, rows without one stay."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.union(docs.where("doc_id is null"))
+    """The document with the smallest doc_id of each near-duplicate group."""
+    return one_of_each_group(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
