@@ -15,7 +15,7 @@ from declinewatch import session
 from declinewatch.functions import event_time
 from declinewatch.functions.messages import enriched_messages, total_messages
 from declinewatch.operators import enrich as enrich_ops
-from declinewatch.operators import alerts, lookups, monitoring, routing, rule_changes, totals
+from declinewatch.operators import alerts, fraud, lookups, monitoring, recovery, retries, routing, rule_changes, totals
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.schemas import ENRICHED_FIELDS, RECORD_ID, TRANSACTION_FIELDS
 from declinewatch.sinks.targets import FolderTarget
@@ -230,3 +230,36 @@ def rule_change_impact(spark: SparkSession, folder: str, last_rule: int = LAST_O
     tx = enrich_ops.attach_customer(i.decoded(), i.customer_lookup)
     tx = tx.select(F.col("customer_account_type").alias("account_type"), "decline_code")
     return rule_changes.changed_outcomes(tx, i.rules.where(F.col("rule_id") <= last_rule), i.rules)
+
+
+# fraud, lost sales and repeated records ----------------------------------------------
+def merchant_card_testing(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants with at least five different cards declined within ten minutes, and the fullest such time."""
+    return fraud.card_testing(DeclineInputs(spark, folder).decoded())
+
+
+def accounts_sharing_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Rings of accounts that share card numbers in the customer table or in records."""
+    i = DeclineInputs(spark, folder)
+    return fraud.account_rings(i.customers.select("account_no", "card_no").union(i.decoded().select("account_no", "card_no")))
+
+
+def declines_recovered(spark: SparkSession, folder: str) -> DataFrame:
+    """Per decline reason, how many declined cards worked again within an hour, how soon, and what was lost."""
+    i = DeclineInputs(spark, folder)
+    return recovery.recovered_declines(i.decoded(), i.reasons)
+
+
+def drop_producer_retries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the records without those sent again within ten seconds to ``kept``, and the others to ``retries``.
+
+    Both folders, under ``output`` or one of this run, hold whole broker records,
+    so ``kept`` can take the place of the input of other jobs.  Returns the
+    identity and arrival time of the kept records.
+    """
+    inputs = DeclineInputs(spark, folder)
+    output = output or session.run_folder(inputs.spark, "drop_producer_retries")
+    marked = session.staged(retries.with_retry_mark(inputs.records), "retry-marks")
+    for name, which in (("kept", "not is_retry"), ("retries", "is_retry")):
+        marked.where(which).drop("is_retry").write.mode("overwrite").parquet(f"{output}/{name}")
+    return inputs.spark.read.schema(inputs.records.schema).parquet(f"{output}/kept").select(*_ID, "timestamp")

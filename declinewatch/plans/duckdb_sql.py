@@ -318,6 +318,71 @@ FROM decoded d JOIN cust c ON d.account_no = c.account_no JOIN reasons r ON d.de
 WHERE lower(trim(d.status)) = 'declined' AND r.decline_reason IS NOT NULL
 """
 
+MERCHANT_CARD_TESTING_SQL = _TIMED + """
+, used AS (
+  SELECT merchant_id, card_no, event_time, amount FROM timed
+  WHERE lower(trim(status)) = 'declined' AND card_no IS NOT NULL AND merchant_id IS NOT NULL AND event_time IS NOT NULL
+), stretches AS (
+  SELECT s.merchant_id, s.event_time AS start_time, count(DISTINCT u.card_no) AS cards
+  FROM (SELECT DISTINCT merchant_id, event_time FROM used) s JOIN used u
+    ON u.merchant_id = s.merchant_id AND u.event_time >= s.event_time AND u.event_time < s.event_time + INTERVAL 10 MINUTE
+  GROUP BY ALL
+), fullest AS (
+  SELECT * FROM stretches WHERE cards >= 5
+  QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY cards DESC, start_time) = 1
+)
+SELECT f.merchant_id, f.start_time, f.cards, count(*) AS declines, sum(u.amount) AS amount
+FROM fullest f JOIN used u ON u.merchant_id = f.merchant_id
+  AND u.event_time >= f.start_time AND u.event_time < f.start_time + INTERVAL 10 MINUTE
+GROUP BY ALL
+"""
+
+ACCOUNTS_SHARING_CARDS_SQL = f"WITH RECURSIVE {_DECODED}" + """
+, pairs AS (
+  SELECT account_no, card_no FROM customer_accounts WHERE account_no IS NOT NULL AND card_no IS NOT NULL
+  UNION SELECT account_no, card_no FROM decoded WHERE account_no IS NOT NULL AND card_no IS NOT NULL
+), ties AS (
+  SELECT DISTINCT a.account_no AS a, b.account_no AS b FROM pairs a JOIN pairs b USING (card_no) WHERE a.account_no <> b.account_no
+), reached AS (
+  SELECT a, b FROM ties UNION SELECT r.a, t.b FROM reached r JOIN ties t ON r.b = t.a
+), rings AS (
+  SELECT a AS account_no, min(b) AS group_id FROM reached GROUP BY a
+)
+SELECT r.account_no, r.group_id, g.accounts, g.cards
+FROM rings r JOIN (
+  SELECT group_id, count(DISTINCT account_no) AS accounts, count(DISTINCT card_no) AS cards
+  FROM rings JOIN pairs USING (account_no) GROUP BY ALL
+) g USING (group_id)
+"""
+
+DECLINES_RECOVERED_SQL = f"WITH {_DECODED}, {_LOOKUPS}, {_timed('decoded')}" + """
+, used AS (
+  SELECT card_no, event_time, decline_code, amount, lower(trim(status)) AS status FROM timed
+  WHERE card_no IS NOT NULL AND event_time IS NOT NULL
+), waits AS (
+  SELECT d.decline_code, d.amount, (
+    SELECT min(a.event_time) FROM used a WHERE a.status = 'approved' AND a.card_no = d.card_no
+      AND a.event_time > d.event_time AND a.event_time <= d.event_time + INTERVAL 60 MINUTE
+  ) - d.event_time AS wait
+  FROM used d WHERE d.status = 'declined'
+)
+SELECT r.decline_reason, count(*) AS declines, count(wait) AS recovered, sum(amount) FILTER (wait IS NULL) AS lost_amount,
+  avg(epoch_us(wait)) / 1000000 AS mean_wait
+FROM waits w LEFT JOIN reasons r ON w.decline_code = r.decline_code GROUP BY ALL
+"""
+
+DROP_PRODUCER_RETRIES_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM decline_messages
+), placed AS (
+  SELECT *, "timestamp" - lag("timestamp") OVER (
+    PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset"
+  ) AS since FROM records
+)
+SELECT topic, "partition", "offset", "timestamp" FROM placed
+WHERE value IS NULL OR since IS NULL OR since > INTERVAL 10 SECOND
+"""
+
 # Query name -> statement, for test drivers.
 BY_QUERY = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -347,4 +412,8 @@ BY_QUERY = {
     "card_decline_bursts": CARD_DECLINE_BURSTS_SQL,
     "decline_spike_alerts": DECLINE_SPIKE_ALERTS_SQL,
     "rule_change_impact": RULE_CHANGE_IMPACT_SQL,
+    "merchant_card_testing": MERCHANT_CARD_TESTING_SQL,
+    "accounts_sharing_cards": ACCOUNTS_SHARING_CARDS_SQL,
+    "declines_recovered": DECLINES_RECOVERED_SQL,
+    "drop_producer_retries": DROP_PRODUCER_RETRIES_SQL,
 }
