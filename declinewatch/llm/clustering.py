@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from declinewatch.llm.storage import staged
-from declinewatch.session import parallelism
+from declinewatch.session import parallelism, staged
 
 PIVOTS = 16
 # Components up to this size have squared distances that fit a long, in up to 64 dimensions.
