@@ -112,3 +112,58 @@ def heavy_accounts(decoded: DataFrame, share: float) -> DataFrame:
     threshold = max(1, math.ceil(decoded.count() * share))
     counts = decoded.where(F.col("account_no").isNotNull()).groupBy("account_no").agg(F.count(F.lit(1)).alias("records"))
     return counts.where(F.col("records") >= F.lit(threshold)).select("account_no")
+
+
+def longest_silences(records: DataFrame) -> DataFrame:
+    """Per topic and partition the longest time without a record, and what other partitions got meanwhile.
+
+    ``records`` has topic, partition, offset and timestamp; a record counts once.
+    A recording lasts from a topic's first record to its last, so a partition
+    that starts late or stops early was silent until or since.  Of equally long
+    silences the first counts.  Returns silence_start, silence_end,
+    silence_seconds and other_records (strictly between the two).
+
+    Gaps are sought within every clock minute and then between minutes, so that a
+    busy partition spreads over its minutes.
+    """
+    minute = 60_000_000
+    slot = lambda at: at - F.pmod(at, F.lit(minute))
+    times = (
+        records.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("at"))
+        .distinct()
+        .groupBy("topic", "partition", "at")
+        .agg(F.count("*").alias("n"))
+    )
+    ends = times.groupBy("topic").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    partitions = times.select("topic", "partition").distinct().join(ends, "topic")
+    bounds = partitions.select("topic", "partition", F.explode(F.array("first", "last")).alias("at"))
+    moments = times.select("topic", "partition", "at").union(bounds).distinct().withColumn("slot", slot(F.col("at")))
+
+    own = Window.partitionBy("topic", "partition")
+    gap = lambda end, start: F.struct((end - start).alias("length"), (-start).alias("ago"))
+    within = F.lag("at").over(Window.partitionBy("topic", "partition", "slot").orderBy("at"))
+    longest = (
+        moments.withColumn("gap", gap(F.col("at"), F.coalesce(within, F.col("at"))))
+        .groupBy("topic", "partition", "slot")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap"))
+        .withColumn("before", F.coalesce(F.lag("last").over(own.orderBy("slot")), F.col("first")))
+        .groupBy("topic", "partition")
+        .agg(F.max(F.greatest("gap", gap(F.col("first"), F.col("before")))).alias("gap"))
+        .select("topic", "partition", (-F.col("gap.ago")).alias("start"), (F.col("gap.length") - F.col("gap.ago")).alias("end"))
+    )
+    covered = F.sequence(slot(F.col("start")), slot(F.col("end")), F.lit(minute))
+    meanwhile = (
+        longest.withColumn("slot", F.explode(covered))
+        .join(times.groupBy("topic", "at").agg(F.sum("n").alias("n")).withColumn("slot", slot(F.col("at"))), ["topic", "slot"])
+        .where((F.col("at") > F.col("start")) & (F.col("at") < F.col("end")))
+        .groupBy("topic", "partition")
+        .agg(F.sum("n").alias("other_records"))
+    )
+    return longest.join(meanwhile, ["topic", "partition"], "left").select(
+        "topic",
+        "partition",
+        F.timestamp_micros("start").alias("silence_start"),
+        F.timestamp_micros("end").alias("silence_end"),
+        ((F.col("end") - F.col("start")) / 1_000_000).alias("silence_seconds"),
+        F.coalesce("other_records", F.lit(0)).alias("other_records"),
+    )

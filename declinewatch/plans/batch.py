@@ -208,6 +208,11 @@ def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.arrival_lag_quantiles(DeclineInputs(spark, folder).decoded(with_arrival=True))
 
 
+def replay_by_arrival_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partition's longest silence in the recording, and the records other partitions got in it."""
+    return monitoring.longest_silences(DeclineInputs(spark, folder).records)
+
+
 # alerts and rule changes ---------------------------------------------------------
 # The last rule of the old set when the caller names none: later rules in the
 # table revise or extend the ones up to it.

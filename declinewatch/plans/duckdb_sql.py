@@ -383,6 +383,26 @@ SELECT topic, "partition", "offset", "timestamp" FROM placed
 WHERE value IS NULL OR since IS NULL OR since > INTERVAL 10 SECOND
 """
 
+REPLAY_BY_ARRIVAL_GAP_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS moment FROM decline_messages
+), ends AS (
+  SELECT topic, unnest([min(moment), max(moment)]) AS moment FROM records GROUP BY topic
+), moments AS (
+  SELECT topic, "partition", moment FROM records
+  UNION SELECT p.topic, p."partition", e.moment FROM (SELECT DISTINCT topic, "partition" FROM records) p JOIN ends e USING (topic)
+), gaps AS (
+  SELECT topic, "partition", coalesce(lag(moment) OVER (PARTITION BY topic, "partition" ORDER BY moment), moment) AS silence_start, moment AS silence_end
+  FROM moments
+), longest AS (
+  SELECT * FROM gaps
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition" ORDER BY silence_end - silence_start DESC, silence_start) = 1
+)
+SELECT topic, "partition", silence_start, silence_end, epoch_us(silence_end - silence_start) / 1000000 AS silence_seconds,
+  (SELECT count(*) FROM records r WHERE r.topic = g.topic AND r.moment > silence_start AND r.moment < silence_end) AS other_records
+FROM longest g
+"""
+
 # Query name -> statement, for test drivers.
 BY_QUERY = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -415,5 +435,6 @@ BY_QUERY = {
     "merchant_card_testing": MERCHANT_CARD_TESTING_SQL,
     "accounts_sharing_cards": ACCOUNTS_SHARING_CARDS_SQL,
     "declines_recovered": DECLINES_RECOVERED_SQL,
+    "replay_by_arrival_gap": REPLAY_BY_ARRIVAL_GAP_SQL,
     "drop_producer_retries": DROP_PRODUCER_RETRIES_SQL,
 }

@@ -18,7 +18,7 @@ def test_small_tables(spark, small, name):
 @pytest.mark.parametrize(
     "name",
     ["decode_transactions", "quarantine_bad_messages", "enrich_transactions", "amount_by_account_type", "amount_by_decline_reason", "load_customer_lookup", "load_rule_routes", "route_by_target", "card_decline_bursts", "decline_spike_alerts", "rule_change_impact",
-     "merchant_card_testing", "accounts_sharing_cards", "declines_recovered", "drop_producer_retries"],
+     "merchant_card_testing", "accounts_sharing_cards", "declines_recovered", "drop_producer_retries", "replay_by_arrival_gap"],
 )
 def test_odd_tables(spark, odd, name):
     problems = compare(getattr(batch, name)(spark, odd), odd, BY_QUERY[name])

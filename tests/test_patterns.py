@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from declinewatch.operators import fraud, recovery, retries
+from declinewatch.operators import fraud, monitoring, recovery, retries
 from declinewatch.schemas import BROKER_RECORD
 
 DECODED = "card_no long, merchant_id int, amount double, status string, decline_code int, time string"
@@ -70,3 +70,17 @@ def test_retries_come_within_the_span_of_an_equal_record(spark):
     got = retries.with_retry_mark(spark.createDataFrame(new + again + again[:1], BROKER_RECORD)).collect()
     mark = {(r.partition, r.offset): r.is_retry for r in got}
     assert len(got) == 9 and mark == {(r[3], r[4]): r in again for r in new + again}
+
+
+def test_silences_reach_to_the_ends_of_the_recording(spark):
+    seconds = {0: [0, 50, 70, 130, 200], 1: [130, 190], 2: [5, 5]}
+    rows = [("t", p, n, EIGHT + dt.timedelta(seconds=s)) for p, times in seconds.items() for n, s in enumerate(times)]
+    rows += [rows[0], ("alone", 0, 0, EIGHT)]
+    got = monitoring.longest_silences(spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")).collect()
+    place = lambda r: ((r.silence_start - EIGHT).total_seconds(), (r.silence_end - EIGHT).total_seconds(), r.silence_seconds, r.other_records)
+    assert {(r.topic, r.partition): place(r) for r in got} == {
+        ("t", 0): (130, 200, 70, 1),
+        ("t", 1): (0, 130, 130, 4),
+        ("t", 2): (5, 200, 195, 5),
+        ("alone", 0): (0, 0, 0, 0),
+    }
