@@ -18,7 +18,8 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-CANONICAL = (
+# Canonical links and refresh redirects.
+LINKS = (
     r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""",
     r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)""",
 )
@@ -42,33 +43,27 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     The longest fitting rule decides.  A page that no rule fits follows its
     aliases: pages joined to it by canonical links or refresh redirects, or
     whose addresses differ only in scheme, www., query, fragment, closing slash
-    or .html.  It is blocked when an alias is blocked and none is allowed by a
-    rule, and allowed otherwise.  Null addresses and those without :// have an
+    or .html.  Rules hold for aliases that are no pages of the table, too.  The page
+    is blocked when an alias is blocked and none is allowed by a rule, and allowed
+    otherwise.  Null addresses and those without :// have an
     empty host and path, no aliases, and are allowed; repeated rows come back as
     often.
     """
-    url, html = F.col("url"), F.col("html")
-    fitting = F.lit(None).cast("string")
-    verdict = F.lit(None).cast("string")
-    for kind, host, path in sorted(rules, key=lambda r: len(r[1] + r[2])):
-        fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
-        fitting = F.when(fits, F.lit(host + path)).otherwise(fitting)
-        verdict = F.when(fits, F.lit(kind)).otherwise(verdict)
-    link = F.coalesce(*[F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in CANONICAL])
-    absolute = F.when(link.startswith("/") & ~link.startswith("//"), F.concat(F.lit("http://"), host_of(url), link)).otherwise(
-        F.when(link.startswith("//"), F.concat(F.lit("http:"), link)).otherwise(link)
+    url = F.col("url")
+    targets = F.flatten(F.array(*[F.coalesce(F.regexp_extract_all("html", F.lit(p), F.lit(1)), F.array()) for p in LINKS]))
+    places = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), targets.alias("targets"))
+    judged = staged(_with_rules(places, rules), "page-places")
+    links = (
+        judged.where("address is not null")
+        .select("host", "path", F.col("address").alias("a"), F.explode("targets").alias("link"))
+        .select("a", _absolute(F.col("link"), F.col("host"), F.col("path")).alias("link"))
+        .select("a", host_of(F.col("link")).alias("host"), path_of(F.col("link")).alias("path"))
     )
-    places = (
-        pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), absolute.alias("link"))
-        .withColumn("rule", fitting)
-        .withColumn("by_rule", verdict)
-        .withColumn("address", _address(F.col("host"), F.col("path")))
-        .withColumn("target", _address(host_of(F.col("link")), path_of(F.col("link"))))
-    )
-    judged = staged(places.drop("link"), "page-places")
-    links = connected_components(judged.where("target <> address").select(F.col("address").alias("a"), F.col("target").alias("b")))
-    ruled = judged.where("by_rule is not null and address is not null").groupBy("address", "by_rule").agg(F.lit(1).alias("one"))
-    site = lambda df: df.join(links.withColumnRenamed("node", "address"), "address", "left").withColumn(
+    linked = staged(_with_rules(links, rules).where("address is not null"), "page-links")
+    components = connected_components(linked.select("a", F.col("address").alias("b")))
+    by_rule = judged.select("address", "by_rule").union(linked.select("address", "by_rule"))
+    ruled = by_rule.where("by_rule is not null and address is not null").distinct()
+    site = lambda df: df.join(components.withColumnRenamed("node", "address"), "address", "left").withColumn(
         "site", F.coalesce("component", "address")
     )
     blocked = (
@@ -91,6 +86,31 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     )
 
 
+def _with_rules(places: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """``places`` (host, path) with the longest fitting rule, its verdict as by_rule, and the common address."""
+    fitting, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for kind, host, path in sorted(rules, key=lambda r: len(r[1] + r[2])):
+        fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
+        fitting = F.when(fits, F.lit(host + path)).otherwise(fitting)
+        verdict = F.when(fits, F.lit(kind)).otherwise(verdict)
+    return places.withColumns(
+        {"rule": fitting, "by_rule": verdict, "address": _address(F.col("host"), F.col("path"))}
+    )
+
+
+def _absolute(link: Column, host: Column, path: Column) -> Column:
+    """The full address of a link on the page at ``host`` and ``path``; ``..`` stays as it is."""
+    site = F.concat(F.lit("http://"), host)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path, r"^(?s:(.*/))", 1), F.lit("")), F.lit("/"))
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.rlike("^[?#]"), F.concat(site, path, link))
+        .otherwise(F.concat(site, folder, link))
+    )
+
+
 def _address(host: Column, path: Column) -> Column:
     """The common form of addresses that servers redirect to each other; null without a host."""
     plain = F.regexp_replace(path, r"(\.html?|/)$", "")

@@ -31,3 +31,25 @@ def test_rules_and_aliases(spark):
     assert [(r.page_id, r.rule, r.verdict) for r in got] == [(r[0], r[3], r[4]) for r in rows]
     assert (got[0].host, got[0].path, got[6].host, got[6].path) == ("a.example.org", "/en/12", "org", "")
     assert judge_pages(pages.where("false")).count() == 0
+
+
+def test_links_lead_to_blocked_addresses_that_are_no_pages(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        (1, "http://a.net/x", LINK.format("http://x.com/de/gone"), "block"),
+        # Two links: either may lead to a blocked address.
+        (2, "http://b.net/x", LINK.format("http://c.net/y") + refresh.format("http://x.com/de/gone"), "block"),
+        (3, "http://c.net/y", None, "block"),
+        # Links relative to the page's folder, its host and the page itself.
+        (4, "http://d.net/f/x", LINK.format("y"), "block"),
+        (5, "http://d.net/f/y", LINK.format("/z"), "block"),
+        (6, "http://d.net/z", LINK.format("http://x.com/de/"), "block"),
+        (7, "http://d.net/f/v", LINK.format("?print=1"), "allow"),
+        # An allowed address outweighs a blocked one.
+        (8, "http://e.net/x", LINK.format("http://x.com/de/a") + refresh.format("http://x.com/fr/a"), "allow"),
+        (9, "http://f.net/x", LINK.format("mailto:someone"), "allow"),
+        (10, None, LINK.format("http://x.com/de/a"), "allow"),
+        (11, "http://g.net/x", "long " * 100_000 + LINK.format("http://x.com/de/gone"), "block"),
+    ]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in judge_pages(pages).collect()} == {r[0]: r[3] for r in rows}
