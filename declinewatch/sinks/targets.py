@@ -15,7 +15,6 @@ retried batch replaces its own rows instead of adding them again:
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from declinewatch.functions.messages import header
+from declinewatch.functions.messages import header, json_object
 from declinewatch.session import path_exists
 from declinewatch.sinks import jdbc
 from declinewatch.sources.kafka import KafkaTopic
@@ -99,8 +98,8 @@ class ConsoleTarget(Target):
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         print(f"-------- {self.title} {batch_id} --------")
         with computed_once(batch):
-            for row in batch.toLocalIterator():
-                print(json.dumps(row.asDict(), ensure_ascii=False, default=str))
+            for (line,) in batch.select(json_object(batch.columns)).toLocalIterator():
+                print(line)
 
 
 @dataclass(frozen=True)
