@@ -371,6 +371,25 @@ SELECT r.decline_reason, count(*) AS declines, count(wait) AS recovered, sum(amo
 FROM waits w LEFT JOIN reasons r ON w.decline_code = r.decline_code GROUP BY ALL
 """
 
+CARD_DECLINE_STATUS_SQL = f"WITH {_DECODED}, {_LOOKUPS}, {_timed('decoded')}" + """
+, arrived AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM decline_messages),
+used AS (
+  SELECT t.*, a."timestamp", lower(trim(status, ' ')) = 'approved' AS works
+  FROM timed t JOIN arrived a USING (topic, "partition", "offset")
+  WHERE card_no IS NOT NULL AND event_time IS NOT NULL AND lower(trim(status, ' ')) IN ('declined', 'approved')
+), approvals AS (
+  SELECT card_no, max(event_time) AS last_approval FROM used WHERE works GROUP BY card_no
+), declines AS (
+  SELECT u.*, count(*) FILTER (last_approval IS NULL OR event_time > last_approval) OVER (PARTITION BY u.card_no) AS declines_since
+  FROM used u LEFT JOIN approvals p ON u.card_no = p.card_no WHERE NOT works
+  QUALIFY row_number() OVER (
+    PARTITION BY u.card_no ORDER BY event_time DESC, "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC
+  ) = 1
+)
+SELECT card_no, event_time AS decline_time, d.decline_code, decline_reason, merchant_id, amount, declines_since
+FROM declines d LEFT JOIN reasons r ON d.decline_code = r.decline_code
+"""
+
 DROP_PRODUCER_RETRIES_SQL = """
 WITH records AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM decline_messages

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from declinewatch import session
 from declinewatch.functions.decode import decode_records
 from declinewatch.functions.messages import total_messages
-from declinewatch.operators import alerts, monitoring, totals
+from declinewatch.operators import alerts, card_status, monitoring, totals
 from declinewatch.plans.inputs import DeclineInputs
 from declinewatch.plans.outputs import count_rows, read_output
 from declinewatch.schemas import (
@@ -180,6 +180,22 @@ def notify_customers_of_declines(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(r.spark, out, notices.schema)
 
 
+def card_decline_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each card's newest decline and its declines since it last worked, as records stream in.
+
+    The job stops half-way and resumes from its checkpoint.
+    """
+    r = Replay(spark, folder, "card_decline_status", parts=2)
+    table = MergedTable(r.path("cards"), combine=card_status.combine_moments)
+    for _ in r.arrivals():
+        writer = core.decoded_stream(r.stream()).writeStream.foreachBatch(
+            lambda batch, batch_id: table.deliver(card_status.card_moments(batch), batch_id)
+        )
+        core.run_until_done(core.start(writer, "cards", r.checkpoint("cards"), None))
+    schema = card_status.card_moments(r.inputs.decoded(with_arrival=True)).schema
+    return card_status.card_status(table.read(r.spark, schema), r.lookups.reasons)
+
+
 # running totals ------------------------------------------------------------------
 def _totals_stream(r: Replay, name: str, group: str, **kw) -> DataFrame:
     """Run update-mode totals by ``group`` into a changelog; return the current totals."""
