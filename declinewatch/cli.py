@@ -49,6 +49,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="development mode: print every enriched row and changed total, and keep all outputs in folders under --root",
     )
+    m.add_argument(
+        "--complete-unmatched",
+        action="store_true",
+        help="instead of streaming, complete and deliver the declines whose customer was entered since, and stop",
+    )
     m.add_argument("--refresh-lookups", default="10 minutes", help="how often customers and rules are read anew")
     m.add_argument("--trigger", default="2 seconds")
     m.add_argument("--window", default="2 seconds")
@@ -155,6 +160,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         from declinewatch.streaming.refresh import RefreshedLookups
 
         spark = SparkSession.builder.appName("declinewatch-monitor").getOrCreate()
+        if args.complete_unmatched:
+            from declinewatch.streaming.completion import Completions
+            from declinewatch.streaming.core import snapshot_lookups
+
+            now = snapshot_lookups(lookup_inputs(spark, args), os.path.join(args.root, "completions", "lookups"))
+            Completions(os.path.join(args.root, "completions"), config).run(spark, now)
+            return 0
         lookups = RefreshedLookups(
             lambda: lookup_inputs(spark, args),
             os.path.join(args.root, "lookups"),

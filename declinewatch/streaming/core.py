@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +29,15 @@ from declinewatch.operators import routing
 from declinewatch.operators.lookups import broadcast_when, latest_per_key
 from declinewatch.operators.records import distinct_records
 from declinewatch.plans.inputs import DeclineInputs
-from declinewatch.schemas import DESTINATIONS, ENRICHED, ENRICHED_FIELDS, RECORD_ID
+from declinewatch.schemas import DESTINATIONS, ENRICHED, ENRICHED_FIELDS, RECORD_ID, UNROUTED
 from declinewatch.sinks.targets import BATCH_ID, ConsoleTarget, FolderTarget, Target, Tee
 
 # Micro-batch interval of the long-running jobs.
 DEFAULT_TRIGGER = "2 seconds"
 
+# The account number that a record came with; the enriched one is the customer's, null when unknown.
+SENT_ACCOUNT = "sent_account_no"
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -106,7 +109,8 @@ def decoded_stream(records: DataFrame, deduplicate: bool = True, event_time_wate
     """Decoded records of a broker stream, one row per record.
 
     Keeps the record identity, broker ``timestamp``, the seven fields,
-    ``decode_cause`` and the ``value`` text of bad records.
+    ``decode_cause`` and the ``value`` text of bad records.  The account number is
+    there a second time as ``sent_account_no``, for outputs of enriched rows.
 
     A recording may hold a record twice and is deduplicated.  A live topic holds
     one record per offset and is read once, so its stream needs no
@@ -115,7 +119,7 @@ def decoded_stream(records: DataFrame, deduplicate: bool = True, event_time_wate
     With ``event_time_watermark`` rows later than that are dropped, and so are
     records without a valid event time, as they belong to no window.
     """
-    decoded = decode_records(records, (*RECORD_ID, "timestamp"), with_value=True)
+    decoded = decode_records(records, (*RECORD_ID, "timestamp"), with_value=True).withColumn(SENT_ACCOUNT, F.col("account_no"))
     if event_time_watermark is not None:
         timed = decoded.withColumn("event_time", parse_event_time(F.col("time"))).where(F.col("event_time").isNotNull())
         return distinct_records(timed, event_time_watermark)
@@ -210,8 +214,8 @@ class RouteTargets:
         )
 
 
-def route_batch(batch: DataFrame, batch_id: int, targets: RouteTargets) -> None:
-    """Deliver one batch of enriched rows to the target of each row's destination.
+def route_batch(batch: DataFrame, batch_id: int, targets: RouteTargets, leave_out: Sequence[str] = ()) -> None:
+    """Deliver one batch of enriched rows to the target of each row's destination, but for those to ``leave_out``.
 
     The batch is persisted and computed whole first, so that the four
     deliveries read it once and a stream's state is committed even when a
@@ -219,17 +223,23 @@ def route_batch(batch: DataFrame, batch_id: int, targets: RouteTargets) -> None:
     what it holds for this batch id, so a retried batch does not duplicate
     rows.  A broker topic is append-only, so there a row may come twice; when the
     batch carries the identity of the source records, its messages do too, and
-    consumers can drop the repeats.
+    consumers can drop the repeats.  Unrouted rows keep that identity and the account
+    number they came with, so that they can be completed later.
     """
     record = [c for c in RECORD_ID if c in batch.columns]
-    routed = routing.with_destination(batch.select(*ENRICHED_FIELDS, *record)).persist()
+    origin = [c for c in (*RECORD_ID, SENT_ACCOUNT) if c in batch.columns]
+    routed = routing.with_destination(batch.select(*ENRICHED_FIELDS, *origin)).persist()
     try:
         routed.count()
         for dest in DESTINATIONS:
+            if dest in leave_out:
+                continue
             rows = routed.where(F.col("destination") == F.lit(dest))
             target = getattr(targets, dest)
             if target.takes_messages:
                 rows = enriched_messages(rows, name_record=len(record) == len(RECORD_ID))
+            elif dest == UNROUTED:
+                rows = rows.select(*ENRICHED_FIELDS, *origin)
             else:
                 rows = rows.select(*ENRICHED_FIELDS)
             target.deliver(rows, batch_id)

@@ -326,7 +326,8 @@ def console_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFra
 
 
 # the main job -----------------------------------------------------------------
-def _monitor_config(r: Replay, trigger: str | None) -> monitor.MonitorConfig:
+def monitor_config(r: Replay, trigger: str | None) -> monitor.MonitorConfig:
+    """The main job with every output in a folder of the run."""
     return monitor.MonitorConfig(
         checkpoint_root=r.path("checkpoints"),
         enriched_path=r.path("enriched"),
@@ -402,7 +403,7 @@ def maintain_monitor_tables(spark: SparkSession, folder: str, batches: int = 6,
         "reason_totals": MergedTable(r.path("totals", "decline_reason"), ["start_time", "decline_reason"], fan_in),
     }
     config = dataclasses.replace(
-        _monitor_config(r, None),
+        monitor_config(r, None),
         history=stored["enriched"],
         account_type_totals=stored["account_type_totals"],
         reason_totals=stored["reason_totals"],
@@ -426,6 +427,6 @@ def decline_monitor_stream(spark: SparkSession, folder: str, trigger: str | None
     stops, one after another, which measures the work without trigger waits.
     """
     r = Replay(spark, folder, "decline_monitor_stream", parts=2)
-    config = _monitor_config(r, trigger)
+    config = monitor_config(r, trigger)
     _run_monitor(r, config)
     return output_counts(r.spark, config)

@@ -96,7 +96,7 @@ def test_monitor_outputs_run_together_with_a_trigger(spark, small):
     from declinewatch.streaming import monitor
 
     r = jobs.Replay(spark, small, "monitor_trigger_test")
-    config = jobs._monitor_config(r, "1 second")
+    config = jobs.monitor_config(r, "1 second")
     queries = monitor.start_monitor(r.spark, r.stream(), r.lookups, config)
     try:
         assert len(queries) == 5 and all(q.isActive for q in queries)
