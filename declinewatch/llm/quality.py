@@ -12,8 +12,8 @@ SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MARKS = SYMBOLS + "!\"'()+,-./:;=?@[\\]^_`{}~"
 WINDOW = 5
-# Texts a sketch must hold before its own limits count; smaller groups use those of their language.
-LEAST_TEXTS = 200
+# Texts at which a group's own limits weigh as much as those of its language; they weigh more with every further text.
+EVEN_TEXTS = 30
 # Items a sketch keeps at its widest: ranks are then right to about 0.3 %, so that the 98 % quantile tells groups apart.
 SKETCH_ITEMS = 1000
 # A text is dropped when a share lies above high + distances * (high - low) + slack, by two quantiles of its group.
@@ -89,7 +89,8 @@ def usual_limits(texts: DataFrame) -> DataFrame:
     """The most marks, repeated lines and repeated words that are usual in each language and source of ``texts``.
 
     Limits come from quantile sketches of all texts, one per language and source;
-    the sketches of a language are merged for groups too small to tell.
+    the sketches of a language are merged, and the fewer texts a group has, the
+    nearer its limits are to those of its language.
     """
     sketches = texts.groupBy("lang", "source").agg(
         F.count("*").alias("texts"), *[F.kll_sketch_agg_double(s, SKETCH_ITEMS).alias(s) for s in LIMITS]
@@ -98,9 +99,13 @@ def usual_limits(texts: DataFrame) -> DataFrame:
 
     def limit(share: str) -> Column:
         below, above, distances, slack = LIMITS[share]
-        sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(share)).otherwise(F.col(f"all_{share}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (below, above))
-        return (high + distances * (high - low) + slack).alias(f"most_{share}")
+
+        def most(sketch: str) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (below, above))
+            return high + distances * (high - low) + slack
+
+        own = F.col("texts") / (F.col("texts") + EVEN_TEXTS)
+        return (own * most(share) + (1 - own) * most(f"all_{share}")).alias(f"most_{share}")
 
     return (
         sketches.alias("s")

@@ -31,56 +31,116 @@ NEGATIONS = frozenset("not no never isn aren don nicht kein keine nie ne pas jam
 REPORTS = frozenset("said says called quoted wrote claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """Rewrites symbols one for one, each by what came before it.
+
+    ``steps`` gives for (state, symbol) the next state and the output.  Other symbols
+    pass as they are and lead to the state that ``otherwise`` gives, or to the same.
+    """
+
+    steps: dict[tuple, tuple]
+    otherwise: dict = field(default_factory=dict)
+    start: object = 0
+
+    def step(self, state, symbol: str) -> tuple:
+        """The next state and the output."""
+        return self.steps.get((state, symbol)) or (self.otherwise.get(state, state), symbol)
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: one transducer that does what ``other`` does with the output of this one."""
+        start = (self.start, other.start)
+        steps, found = {}, [start]
+        for state in found:
+            for symbol in SYMBOLS:
+                first, passed = self.step(state[0], symbol)
+                second, output = other.step(state[1], passed)
+                steps[state, symbol] = ((first, second), output)
+                if (first, second) not in found:
+                    found.append((first, second))
+        return Transducer(steps, start=start)
+
+
+SYMBOLS = ("word", "insult", "threat", "target", "not", "said", "end")
+# A negation holds for the next three words, not counting what it denies, or until somebody is addressed ("no, you ...").
+NEGATION = Transducer(
+    {(n, "not"): (3, "word") for n in range(4)}
+    | {(n, kind): (n, f"denied {kind}") for n in (1, 2, 3) for kind in ("insult", "threat")}
+    | {(n, symbol): (0, symbol) for n in (1, 2, 3) for symbol in ("target", "end")},
+    otherwise={3: 2, 2: 1, 1: 0},
+)
+# What follows a verb of speech in its clause is somebody else's.
+REPORTED_SPEECH = Transducer(
+    {(0, "said"): (1, "word"), (1, "end"): (0, "end")} | {(1, kind): (1, f"reported {kind}") for kind in ("insult", "threat")}
+)
+# The end of a clause tells whether it addressed or named somebody.
+TARGET = Transducer({(0, "target"): (1, "word"), (1, "end"): (0, "addressed end")})
+CLAUSE = NEGATION.then(REPORTED_SPEECH).then(TARGET)
+
+# How much of its weight an insult or threat keeps in each pattern; an addressed clause weighs more.
+PATTERNS = {
+    "insult": 1.0, "denied insult": 0.05, "reported insult": 0.25,
+    "threat": 1.0, "denied threat": 0.05, "reported threat": 0.25,
+    "addressed end": 1.25,
+}
+THREAT_WEIGHT = 3.0
+
+
 @dataclass
 class Grammar:
-    """Five transducers run together over the words of a clause.
+    """The clause transducer over the words of a text, with weights for terms and for patterns.
 
-    The insult transducer follows a word letter by letter through learned terms,
-    which are stems or, ending in "$", whole words; its last accepting state gives
-    the weight.  Negation within three words before an insult or threat leaves
-    NEGATED of it, reported speech earlier in the clause REPORTED; somebody
-    addressed in the clause raises it by ADDRESSED, and a threat counts only then.
+    ``terms`` are learned stems or, ending in "$", whole words.  A word is an insult
+    by the longest of them that it starts with.  Threats count only in clauses that
+    address or name somebody.
     """
 
     terms: dict[str, float] = field(default_factory=dict)
-    known: dict[str, float] = field(default_factory=dict)
-
-    NEGATED, REPORTED, ADDRESSED, THREAT = 0.3, 0.5, 1.25, 3.0
+    patterns: dict[str, float] = field(default_factory=lambda: PATTERNS)
+    known: dict[str, tuple[str, float]] = field(default_factory=dict)
 
-    def insult(self, word: str) -> float:
-        """The weight of ``word`` as an insult, 0 for ordinary words."""
-        weight = self.known.get(word)
-        if weight is None:
+    def read(self, word: str) -> tuple[str, float]:
+        """The symbol of ``word`` and its weight."""
+        found = self.known.get(word)
+        if found is None:
             if len(self.known) > 200_000:
                 self.known.clear()
             paths = (self.terms.get(word[:n]) for n in range(min(len(word), 8), 3, -1))
             weight = self.terms.get(word + "$")
             if weight is None:
                 weight = next((w for w in paths if w is not None), 0.0)
-            self.known[word] = weight = max(0.0, weight)
-        return weight
+            if weight > 0:
+                found = "insult", weight
+            elif word in THREATS:
+                found = "threat", THREAT_WEIGHT
+            else:
+                kinds = (("not", NEGATIONS), ("said", REPORTS), ("target", TARGETS))
+                found = next((kind for kind, words in kinds if word in words), "word"), 0.0
+            self.known[word] = found
+        return found
 
     def clause(self, words: list[str]) -> float:
         """The weight of one clause."""
-        total, threats, negated, reported, addressed = 0.0, 0.0, 0, False, False
+        insults = threats = 0.0
+        state = CLAUSE.start
         for word in words:
-            factor = (self.NEGATED if negated else 1.0) * (self.REPORTED if reported else 1.0)
-            total += self.insult(word) * factor
-            if word in THREATS:
-                threats += self.THREAT * factor
-            negated = 3 if word in NEGATIONS else max(0, negated - 1)
-            reported = reported or word in REPORTS
-            addressed = addressed or word in TARGETS
-        return (total + threats) * self.ADDRESSED if addressed else total
+            symbol, weight = self.read(word)
+            state, pattern = CLAUSE.steps[state, symbol]
+            if symbol == "insult":
+                insults += weight * self.patterns[pattern]
+            elif symbol == "threat":
+                threats += weight * self.patterns[pattern]
+        _, end = CLAUSE.steps[state, "end"]
+        return (insults + threats) * self.patterns[end] if end == "addressed end" else insults
 
     def features(self, text: str) -> tuple[float, float, float, float]:
         """Constant, total weight, highest clause weight and matched clauses per clause of a text."""
         text = text.lower()
         words = set(WORD.findall(text))
-        if words.isdisjoint(THREATS) and not any(map(self.insult, words)):
+        if not any(self.read(word)[1] for word in words):
             return 1.0, 0.0, 0.0, 0.0
         scores = [self.clause(WORD.findall(c)) for c in CLAUSE_END.split(text)]
-        matched = sum(s > 0 for s in scores)
+        matched = sum(s >= 1 for s in scores)
         return 1.0, math.log1p(sum(scores)), math.log1p(max(scores)), math.sqrt(matched / len(scores))
 
 

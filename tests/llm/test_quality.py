@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from declinewatch.llm.quality import judge_quality
+from declinewatch.llm.quality import judge_quality, usual_limits
 
 
 def measures(text: str | None) -> tuple:
@@ -59,3 +59,12 @@ def test_groups_have_limits_of_their_own(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     kept = {r.doc_id: r.kept for r in judge_quality(docs).where("doc_id >= 900").collect()}
     assert kept == {900: True, 901: False, 902: True, 903: False}
+
+
+def test_small_groups_move_from_their_language_to_limits_of_their_own(spark):
+    sizes = {"news": 2000, "tables": 20, "lists": 150, "code": 1500}
+    rows = [("en", source, 0.02 if source == "news" else 0.3, 0.0, 0.0) for source, n in sizes.items() for _ in range(n)]
+    texts = spark.createDataFrame(rows, "lang string, source string, marks double, dup_lines double, repeats double")
+    most = {r.of_source: r.most_marks for r in usual_limits(texts).collect()}
+    # The language's own limit is high, as its texts differ; a uniform group's is just above its share.
+    assert 0.03 < most["news"] < most["code"] < most["lists"] < most["tables"]

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from declinewatch.llm.toxicity import Grammar, score_toxicity
+from declinewatch.llm.toxicity import CLAUSE, NEGATION, PATTERNS, REPORTED_SPEECH, SYMBOLS, TARGET, Grammar, score_toxicity
 
 
 def test_clauses():
@@ -17,6 +17,37 @@ def test_clauses():
     assert clause("i will hurt you") > clause("i will never hurt you") and clause("shoot the ball") == 0
 
 
+def test_composition_equals_one_transducer_after_the_other():
+    rng = random.Random(2)
+    for _ in range(200):
+        symbols = rng.choices(SYMBOLS, k=12)
+        step_by_step = symbols
+        for part in (NEGATION, REPORTED_SPEECH, TARGET):
+            state, read, step_by_step = part.start, step_by_step, []
+            for symbol in read:
+                state, output = part.step(state, symbol)
+                step_by_step.append(output)
+        state, at_once = CLAUSE.start, []
+        for symbol in symbols:
+            state, output = CLAUSE.step(state, symbol)
+            at_once.append(output)
+        assert at_once == step_by_step
+
+
+# Made up for the test: the same words asserted, denied and reported.
+TOXIC = ["You are an idiot.", "No, you moron!", "Shut up, you worthless clown.", "I will hurt you.", "Du bist ein Trottel.", "Tu es un connard."]
+CLEAN = ["You are not an idiot.", "He said I was a moron.", "She never was a worthless clown.", "I will never hurt you.", "Du bist kein Trottel.", "Elle a dit que c'est un connard."]
+
+
+def test_patterns_tell_denied_and_reported_insults_from_asserted_ones(spark):
+    docs = spark.createDataFrame(list(enumerate(TOXIC + CLEAN)), "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    found = {r.doc_id for r in score_toxicity(docs, labels).where("score >= 0.5").collect()}
+    assert found == set(range(len(TOXIC)))
+    words_alone = Grammar({f"{w}$": 3.0 for w in ("idiot", "moron", "trottel", "connard")}, dict.fromkeys(PATTERNS, 1.0))
+    assert words_alone.features(TOXIC[0]) == words_alone.features(CLEAN[0])
+
+
 def test_learns_stems_from_labels_and_scores_held_out_texts(spark):
     rng = random.Random(3)
     plain = lambda: " ".join(rng.choices([f"{a}{b}" for a in ("lorem", "ipsum", "dolor") for b in "abcdefgh"], k=30))
