@@ -90,15 +90,16 @@ class ConsoleTarget(Target):
     """The driver's console: prints every row of each batch as a JSON object with all its values in full.
 
     Rows come to the driver one partition after another, so a long batch needs
-    no more memory there than its largest partition.
+    no more memory there than its largest partition.  With ``columns`` only those are printed.
     """
 
     title: str = "batch"
+    columns: tuple = ()
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         print(f"-------- {self.title} {batch_id} --------")
         with computed_once(batch):
-            for (line,) in batch.select(json_object(batch.columns)).toLocalIterator():
+            for (line,) in batch.select(json_object(self.columns or batch.columns)).toLocalIterator():
                 print(line)
 
 
