@@ -17,6 +17,9 @@ from declinewatch.session import staged
 # Shingles that one task compares at a time; larger candidate groups are compared block by block.
 BLOCK_SHINGLES = 4_000_000
 
+# Candidate groups of more sets than this are taken apart by all their shingles before they are compared.
+CROWD_SETS = 200
+
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text and any other columns).
@@ -31,8 +34,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``100 - percent`` percent of each, so only those index positions are listed;
     a set whose rarest shingles nobody else has needs no comparison.  Sets that
     meet in such a list are compared in memory, where the overlaps of a set
-    follow from those of the similar set before it.  Equal sets are compared
-    once.  Sets are told apart by 64-bit digests.
+    follow from those of the similar set before it.  Passages that many otherwise
+    different texts contain tie no large groups together (see :func:`_families`).
+    Equal sets are compared once.  Sets are told apart by 64-bit digests.
     """
     sets, named = _grouped_sets(docs, width, percent)
     smallest = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -71,8 +75,21 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 def _grouped_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The shingle sets of all rows, and (set, first_doc, component) of the different ones."""
-    sets = staged(_shingle_sets(docs, width, percent), "shingle-sets")
-    classes = (
+    sets = staged(_shingle_sets(docs, width, percent, _counted_share(percent)), "shingle-sets")
+    classes = _classes(sets)
+    members = _members(docs, sets, classes, percent)
+    families = staged(_families(members, width, percent), "families")
+    links = staged(_compare(members, families, width, percent), "near-duplicate-links")
+    roots = connected_components(links)
+    named = classes.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
+        "set", "first_doc", F.coalesce("component", "set").alias("component")
+    )
+    return sets, named
+
+
+def _classes(sets: DataFrame) -> DataFrame:
+    """The different sets, each with its smallest doc_id and one of its texts."""
+    return (
         sets.where("n > 0")
         .groupBy("set")
         .agg(
@@ -82,14 +99,6 @@ def _grouped_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame,
             F.first("near").alias("near"),
         )
     )
-    candidates = staged(_rarest_shared(sets, classes, percent), "shared-shingles")
-    families = _families(candidates)
-    links = staged(_compare(docs, families, classes, width, percent), "near-duplicate-links")
-    roots = connected_components(links)
-    named = classes.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-        "set", "first_doc", F.coalesce("component", "set").alias("component")
-    )
-    return sets, named
 
 
 def _text_key() -> Column:
@@ -101,14 +110,18 @@ def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
     return n - (percent * n + 99) // 100 + (n > 0)
 
 
-def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _counted_share(percent: int) -> float:
+    """The share of all hash values that every set lists, a little more than its prefix."""
+    return min(1.0, 1.25 * (100 - percent) / 100)
+
+
+def _shingle_sets(docs: DataFrame, width: int, percent: int, share: float) -> DataFrame:
     """Each document's set: size, digest, and its smallest shingle hashes as the part to be listed.
 
-    The listed part holds every hash in the lowest ``near`` share of all hash
-    values, whose document counts are then exact, and at least the prefix length.
+    The listed part holds every hash in the lowest ``share`` of all hash values
+    (``near`` of them), whose document counts are then exact, and at least the prefix length.
     ``text_key`` finds the text again, also where rows share a doc_id or have none.
     """
-    share = min(1.0, 1.25 * (100 - percent) / 100)
     bound = np.uint64(min(int(share * 2.0**64), 2**64 - 1))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +153,7 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _rarest_shared(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _rarest_shared(sets: DataFrame, classes: DataFrame, percent: int, share: float) -> DataFrame:
     """(shingle, set, n) for shingles that different sets have, among the rarest of each set.
 
     All sets order shingles alike: those counted in full first, by count, then
@@ -153,7 +166,6 @@ def _rarest_shared(sets: DataFrame, classes: DataFrame, percent: int) -> DataFra
         .where("low <> high")
         .select("shingle", "df")
     )
-    share = min(1.0, 1.25 * (100 - percent) / 100)
     # Hashes compare as unsigned numbers: shift them so that signed comparison agrees.
     bound = min(int(share * 2.0**64), 2**64 - 1) - 2**63
     unsigned = F.col("shingle").bitwiseXOR(F.lit(-(2**63)))
@@ -174,7 +186,7 @@ def _rarest_shared(sets: DataFrame, classes: DataFrame, percent: int) -> DataFra
     )
 
 
-def _families(candidates: DataFrame) -> DataFrame:
+def _met(candidates: DataFrame) -> DataFrame:
     """(set, family) for sets that meet another one in a list, directly or over others."""
     heads = (
         candidates.groupBy("shingle").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b <> top")
@@ -183,20 +195,47 @@ def _families(candidates: DataFrame) -> DataFrame:
     return connected_components(met).toDF("set", "family")
 
 
-def _compare(docs: DataFrame, families: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+def _members(docs: DataFrame, sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(set, family, n, text) for the sets that meet another one by the shingles listed of all documents."""
+    candidates = staged(_rarest_shared(sets, classes, percent, _counted_share(percent)), "shared-shingles")
+    met = _met(candidates).join(classes, "set").select("set", "family", "n", "text_key")
+    return staged(met.join(docs.select("text", _text_key()), "text_key").drop("text_key"), "candidate-texts")
+
+
+def _families(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """(set, family, n): the groups of sets to be compared with each other.
+
+    Documents list only part of their shingles, so short texts with a common
+    passage may meet by it, and such meetings tie ever more texts together as a
+    corpus grows.  Groups of many sets are therefore formed anew from all
+    shingles of their members: then a passage that many share is among the
+    rarest of a set only if the set holds little else.
+    """
+    crowds = staged(members.groupBy("family").agg(F.count("*").alias("k")).where(F.col("k") > CROWD_SETS), "crowds")
+    met = members.select("set", "family", "n").distinct()
+    if crowds.isEmpty():
+        return met
+    texts = members.join(crowds, "family", "left_semi").select(F.col("set").alias("doc_id"), "text")
+    whole = staged(_shingle_sets(texts, width, percent, 1.0), "crowd-sets")
+    different = whole.select("set", "n", "near").distinct()
+    apart = _met(staged(_rarest_shared(whole, different, percent, 1.0), "crowd-shingles"))
+    apart = apart.join(different, "set").select("set", "family", "n")
+    return met.join(crowds, "family", "left_anti").select("set", "family", "n").union(apart)
+
+
+def _compare(members: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b): links that connect all linked sets of every family.
 
     Small families share tasks.  A family beyond BLOCK_SHINGLES is cut into
     blocks and each pair of blocks is a task, so no task holds more than two.
     """
-    members = staged(families.join(classes, "set").select("set", "family", "text_key", "n"), "families")
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    sizes = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    total = families.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     buckets = max(1, 8 * total // BLOCK_SHINGLES)
     blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     block = F.pmod(F.xxhash64("set"), F.col("blocks"))
     placed = (
-        members.join(sizes, "family")
+        families.join(sizes, "family")
         .withColumn("block", block)
         .withColumn("other", F.explode(blocks))
         .select(
@@ -206,7 +245,6 @@ def _compare(docs: DataFrame, families: DataFrame, classes: DataFrame, width: in
             F.col("blocks").alias("of"),
             "family",
             "set",
-            "text_key",
         )
     )
 
@@ -232,7 +270,7 @@ def _compare(docs: DataFrame, families: DataFrame, classes: DataFrame, width: in
         return pa.table({"a": both[:, 0], "b": both[:, 1]})
 
     return (
-        placed.join(docs.select("text", _text_key()), "text_key")
+        placed.join(members.select("set", "text"), "set")
         .groupBy("part", "i", "j", "of")
         .applyInArrow(links, "a long, b long")
     )
@@ -241,33 +279,43 @@ def _compare(docs: DataFrame, families: DataFrame, classes: DataFrame, width: in
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Pairs of positions in ``sets`` that connect all sets linked at ``percent``, directly or over others.
 
-    Sets are taken by size.  ``overlap`` holds how many elements each earlier set
-    shares with the current one; for a set close to the one before, it is mended
-    by the lists of the elements in which the two differ instead of counted anew.
-    Lists are in order of position, so the part of later sets is skipped whole.
+    Sets are taken by size.  Elements that most sets have are noted where they are
+    missing instead: differences between sets stay the same, and the lists of
+    elements stay short among near copies.  ``overlap`` holds how many notes each
+    earlier set shares with the current one; for a set close to the one before, it
+    is mended by the lists of the notes in which the two differ instead of counted
+    anew.  Lists are in order of position, so the part of later sets is skipped whole.
     """
     order = sorted(range(len(sets)), key=lambda k: (len(sets[k]), int(sets[k][0]) if len(sets[k]) else 0))
     sizes = np.array([len(sets[k]) for k in order], np.int64)
     elements, ids = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    holders = np.repeat(np.arange(len(order)), sizes)[np.argsort(ids, kind="stable")]
+    usual = np.flatnonzero(2 * np.bincount(ids, minlength=len(elements)) > len(order))
+    notes = [np.setxor1d(ids[a:b], usual, assume_unique=True) for a, b in zip(bounds[:-1], bounds[1:])]
+    noted = np.array([len(note) for note in notes], np.int64)
+    ids = np.concatenate(notes)
+    holders = np.repeat(np.arange(len(order)), noted)[np.argsort(ids, kind="stable")]
     lists = np.concatenate([[0], np.cumsum(np.bincount(ids, minlength=len(elements)))])
+    # Two sets share as many elements as notes, and half of what both have more elements than notes.
+    more = sizes - noted
     label = np.arange(len(order))
     overlap = np.zeros(len(order), np.int64)
     for k in range(1, len(order)):
-        own, last = ids[bounds[k] : bounds[k + 1]], ids[bounds[k - 1] : bounds[k]]
+        own, last = notes[k], notes[k - 1]
         new = np.setdiff1d(own, last, assume_unique=True)
         gone = np.setdiff1d(last, own, assume_unique=True)
         if len(new) + len(gone) < len(own):
-            overlap[k - 1] = sizes[k - 1]
+            overlap[k - 1] = noted[k - 1]
         else:
             overlap[:k], new, gone = 0, own, own[:0]
         for change, changed in ((1, new), (-1, gone)):
             for e in changed:
                 at = holders[lists[e] : lists[e + 1]]
                 overlap[at[: np.searchsorted(at, k)]] += change
-        shared = overlap[:k]
-        linked = np.flatnonzero(100 * shared >= percent * (sizes[k] + sizes[:k] - shared))
+        # Smaller sets than this share too little even if the current one holds them whole.
+        low = int(np.searchsorted(sizes[:k], -(-percent * sizes[k] // 100)))
+        shared = overlap[low:k] + (more[k] + more[low:k]) // 2
+        linked = low + np.flatnonzero(100 * shared >= percent * (sizes[k] + sizes[low:k] - shared))
         if len(linked):
             roots = np.unique(label[linked])
             label[k] = roots[0]
