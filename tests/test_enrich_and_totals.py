@@ -105,3 +105,15 @@ def test_heavy_accounts_share(spark):
     df = spark.createDataFrame([(1,)] * 50 + [(2,)] * 30 + [(3,)] * 19 + [(None,)], "account_no long")
     assert sorted(r[0] for r in heavy_accounts(df, 0.3).collect()) == [1, 2]
     assert sorted(r[0] for r in heavy_accounts(df, 0.5).collect()) == [1]
+
+
+def test_salted_join_never_broadcasts_the_records(spark):
+    """Only customers too large to broadcast are salted; few records must not be broadcast to them either."""
+    from declinewatch.operators.enrich import attach_customer
+
+    tx = spark.range(3).selectExpr("id account_no", "id offset")
+    fields = ("id", "name", "phone", "email", "account_type", "card_no", "account_no")
+    customers = spark.range(3).selectExpr(*[f"id {name}" for name in fields])
+    joined = attach_customer(tx, customers, spark.range(1).toDF("account_no")).where("customer_id is not null")
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 1
