@@ -111,3 +111,20 @@ def test_only_complete_json_values_are_decoded(spark, value, cause, card):
     records = spark.createDataFrame([("t", 0, 0, bytearray(value.encode()))], "topic string, partition int, offset long, value binary")
     row = decode_records(records).first()
     assert (row.decode_cause, row.card_no) == (cause, card)
+
+
+def test_plain_objects_are_parsed_once(spark, monkeypatch):
+    from declinewatch.functions import decode as module
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(module, "is_complete_json", lambda text: F.raise_error(F.concat(F.lit("parsed again: "), text)).cast("boolean"))
+    (row,) = decode(spark, [tx_json(1234, 1111, 100.0, "declined", 1, 32, "2023-10-01 21:31:22")])
+    assert row["card_no"] == 1234 and row["decode_cause"] is None
+
+
+def test_only_one_whole_object_counts(spark):
+    # Made-up values that end with their first closing brace, or seem to.
+    broken = ['null }', '"" }', '[{"card_no":1}', '{"x":[1,2}', '{"status":"x}', '{"card_no":1}{"card_no":2}', '{"card_no":1}}', "}"]
+    assert [r["decode_cause"] for r in decode(spark, broken)] == ["not_json"] * len(broken)
+    (row,) = decode(spark, ['{"card_no":1,"status":"}"}'])
+    assert (row["card_no"], row["status"], row["decode_cause"]) == (1, "}", None)
