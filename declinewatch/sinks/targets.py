@@ -10,16 +10,18 @@ retried batch replaces its own rows instead of adding them again:
 * :class:`KafkaTopicTarget` publishes keyed messages; a broker topic is
   append-only, so a retried batch is there twice, and headers let consumers
   tell: totals carry their batch, enriched rows their source record;
-* :class:`ConsoleTarget` prints the whole batch, untruncated, and
-  :class:`PreviewTarget` its first rows.
+* :class:`ConsoleTarget` prints the whole batch, untruncated, where its rows
+  are, and :class:`PreviewTarget` its first rows on the driver.
 """
 
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,22 +88,29 @@ class FolderTarget(Target):
         return spark.read.option("basePath", self.path).parquet(self.path)
 
 
+def print_lines(title: str, rows: Iterator[tuple[str]]) -> None:
+    """Print the text of each row after ``title``, one whole line at a time, as other tasks print meanwhile."""
+    for (line,) in rows:
+        sys.stdout.buffer.write(f"{title} {line}\n".encode())
+        sys.stdout.buffer.flush()
+
+
 @dataclass(frozen=True)
 class ConsoleTarget(Target):
-    """The driver's console: prints every row of each batch as a JSON object with all its values in full.
+    """The console: prints every row of each batch as a JSON object with all its values in full.
 
-    Rows come to the driver one partition after another, so a long batch needs
-    no more memory there than its largest partition.  With ``columns`` only those are printed.
+    Each executor prints the rows it holds, so however long a batch is, none of
+    them passes through the driver.  A local session prints them on its own
+    console, a cluster in the executors' logs.  Outputs that run together share a
+    console, so each line begins with its batch.  With ``columns`` only those are printed.
     """
 
     title: str = "batch"
     columns: tuple = ()
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- {self.title} {batch_id} --------")
-        with computed_once(batch):
-            for (line,) in batch.select(json_object(self.columns or batch.columns)).toLocalIterator():
-                print(line)
+        lines = batch.select(json_object(self.columns or batch.columns))
+        lines.foreachPartition(partial(print_lines, f"{self.title} {batch_id}"))
 
 
 @dataclass(frozen=True)

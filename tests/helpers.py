@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import subprocess
+import sys
+import tempfile
+import textwrap
 
 from declinewatch.schemas import BROKER_RECORD, CUSTOMER, RULE
 
@@ -109,3 +114,21 @@ def write_tables(spark, folder: str, records, customers=None, rules=None) -> str
         "overwrite"
     ).parquet(os.path.join(folder, "decline_rules.parquet"))
     return folder
+
+
+def console_of(code: str) -> tuple[str, list[tuple[str, dict]]]:
+    """What a local session of its own prints while it runs ``code``: the driver's output, and (title, row) per printed row."""
+    start = """
+        import json
+        from pyspark.sql import SparkSession
+        settings = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.sql.shuffle.partitions": "4"}
+        spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+        """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    with tempfile.TemporaryDirectory() as folder:
+        env = os.environ | {"PYTHONPATH": root, "PYTHONDONTWRITEBYTECODE": "1"}
+        script = textwrap.dedent(start) + textwrap.dedent(code) + "\nspark.stop()\n"
+        ran = subprocess.run([sys.executable, "-c", script], cwd=folder, env=env, capture_output=True, text=True, timeout=600)
+    assert ran.returncode == 0, ran.stderr[-3000:]
+    found = [re.fullmatch(r"(.*batch \d+) (\{.*\})", line) for line in ran.stderr.splitlines()]
+    return ran.stdout.strip(), [(m[1], json.loads(m[2])) for m in found if m]

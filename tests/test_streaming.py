@@ -14,6 +14,7 @@ from declinewatch.operators import totals
 from declinewatch.plans import backfill, batch
 from declinewatch.plans.duckdb_sql import BY_QUERY, NOTIFY_CUSTOMERS_OF_DECLINES_SQL
 from declinewatch.streaming import jobs
+from helpers import console_of
 
 
 def test_stream_totals_equal_batch(spark, small):
@@ -242,14 +243,16 @@ def test_each_decline_is_notified_once_over_a_restart(spark, odd):
     assert got.count() > 0 and not compare(got, odd, NOTIFY_CUSTOMERS_OF_DECLINES_SQL)
 
 
-def test_development_mode_prints_every_row_and_total(spark, odd, capfd):
-    counts = {r["output"]: r["rows"] for r in jobs.monitor_in_dev_mode(spark, odd, trigger=None).collect()}
-    section, printed = None, {}
-    for line in capfd.readouterr().out.splitlines():
-        if line.startswith("-------- "):
-            section = tuple(line.split()[1:3])
-        elif line.startswith("{"):
-            printed.setdefault(section, []).append(json.loads(line))
+def test_development_mode_prints_every_row_and_total(spark, odd):
+    driver, lines = console_of(
+        f"""
+        from declinewatch.streaming import jobs
+        print(json.dumps({{r["output"]: r["rows"] for r in jobs.monitor_in_dev_mode(spark, {odd!r}, trigger=None).collect()}}))
+        """
+    )
+    counts, printed = json.loads(driver), {}
+    for title, row in lines:
+        printed.setdefault(tuple(title.split()[:2]), []).append(row)
     enriched = [row for (kind, _), rows in printed.items() if kind == "routed" for row in rows]
     assert len(enriched) == counts["enriched"] == batch.decode_transactions(spark, odd).count()
     want = batch.enrich_transactions(spark, odd).collect()
