@@ -13,7 +13,7 @@ from compare import compare, diff, rows_of
 from declinewatch.operators import totals
 from declinewatch.plans import backfill, batch
 from declinewatch.plans.duckdb_sql import BY_QUERY, NOTIFY_CUSTOMERS_OF_DECLINES_SQL
-from declinewatch.streaming import jobs
+from declinewatch.streaming import core, jobs
 from helpers import console_of
 
 
@@ -275,3 +275,16 @@ def test_maintained_tables_hold_what_the_batch_queries_give(spark, odd):
         rows, amount = query(spark, odd).selectExpr("count(*)", "sum(amount)").first()
         assert got.pop(name) == (rows, pytest.approx(amount))
     assert not got
+
+
+def test_state_of_long_recordings_is_not_held_in_memory(spark, tmp_path):
+    """Each micro-batch writes what it changed, and the session's own settings are as before."""
+    spark.range(5).write.parquet(str(tmp_path / "in"))
+    settings = dict(spark.conf.getAll)
+    seen = spark.readStream.schema("id long").parquet(str(tmp_path / "in")).dropDuplicates(["id"])
+    query = core.start(seen.writeStream.format("noop"), "seen", str(tmp_path / "checkpoint"), None)
+    core.run_until_done(query)
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 5
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert dict(spark.conf.getAll) == settings
