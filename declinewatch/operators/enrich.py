stream_amount_by_account_type: the customer join shuffles only needed columns

Symptom: Once customers are too large to broadcast, each micro-batch shuffles every decoded column of its records, though the totals need five or so.
Evidence: The salt that spreads hot accounts was a hash over all columns, so none of them could be left out before the deduplication; its shuffle took 28 MB a micro-batch, the one after it 13 MB.
Fix: The salt is a hash over topic, partition and offset, which differ for every record and are there anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2404 -> 2493 s, shuffle 4.35 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 4.13 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 12156 -> 11235 s, shuffle 26.16 -> 22.06 GB, spill 0.00 -> 0.00 GB, read 133.74 -> 35.87 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2332 -> 2003 s, shuffle 4.35 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 4.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from declinewatch.schemas import ENRICHED_FIELDS
+from declinewatch.schemas import ENRICHED_FIELDS, RECORD_ID
 
 _CUSTOMER_COLUMNS = ("id", "name", "phone", "email", "account_type", "card_no", "account_no")
 
@@ -49,7 +49,9 @@ def attach_customer(
     hot = F.broadcast(hot.select(F.col("account_no").alias("_hot_account"), F.struct(*_CUSTOMER_COLUMNS).alias("_hot")))
     # A null account matches nobody, so its records may go anywhere, as those already matched.
     settled = F.col("_hot_account").isNotNull() | F.col("account_no").isNull()
-    salt = F.pmod(F.xxhash64(*tx.columns), F.lit(salt_buckets))
+    # A record's identity spreads as evenly as all of its columns, and leaves those that nobody needs out of the shuffles.
+    spread_by = RECORD_ID if set(RECORD_ID) <= set(tx.columns) else tx.columns
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salt_buckets))
     keyed = (
         tx.join(hot, tx["account_no"] == hot["_hot_account"], "left")
         .select(*[tx[c] for c in tx.columns], "_hot", settled.alias("_settled"))
