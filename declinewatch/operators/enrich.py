stream_route_by_target: customers of hot accounts are found once, not in every micro-batch

Symptom: With customers too large to broadcast, every micro-batch scans the customer table twice, so these reads grow with records times customers.
Evidence: The plan of a micro-batch scans all customers for the join, and again to pick the few whose accounts are hot; it also groups the list of hot accounts anew each time.
Fix: The snapshot taken when a job starts holds the customers of hot accounts themselves, and micro-batches broadcast these few rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2948 -> 2666 s, shuffle 4.55 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 22.57 -> 19.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 17918 -> 15337 s, shuffle 27.46 -> 24.59 GB, spill 0.00 -> 0.00 GB, read 298.70 -> 200.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3010 -> 2583 s, shuffle 4.55 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 22.57 -> 19.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -28,6 +28,11 @@ def _prefixed(lookup: DataFrame, prefix: str, columns) -> DataFrame:
     return lookup.select(*[F.col(c).alias(prefix + c) for c in columns])
 
 
+def customers_of(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The customers of a bounded list of ``accounts`` (column ``account_no``)."""
+    return customers.join(F.broadcast(accounts.select("account_no").distinct()), "account_no", "left_semi")
+
+
 def attach_customer(
     tx: DataFrame, customers: DataFrame, hot_accounts: DataFrame | None = None, salt_buckets: int = 1024
 ) -> DataFrame:
@@ -39,13 +44,15 @@ def attach_customer(
     (inside streaming micro-batches).  Then only the customers of these accounts are
     broadcast, and their records are spread by ``salt_buckets`` hash values over the
     tasks that join all others.  Customers stored in buckets by account number stay where they are, so a
-    micro-batch shuffles nothing but its own records.  The result is the same as
-    the plain join.
+    micro-batch shuffles nothing but its own records.  A list that already holds the
+    customers of these accounts (see :func:`customers_of`) saves each micro-batch a scan
+    of all customers.  The result is the same as the plain join.
     """
     cust = _prefixed(customers, "customer_", _CUSTOMER_COLUMNS)
     if hot_accounts is None:
         return tx.join(cust, tx["account_no"] == cust["customer_account_no"], "left")
-    hot = customers.join(F.broadcast(hot_accounts.select("account_no").distinct()), "account_no", "left_semi")
+    found = set(_CUSTOMER_COLUMNS) <= set(hot_accounts.columns)
+    hot = hot_accounts if found else customers_of(customers, hot_accounts)
     hot = F.broadcast(hot.select(F.col("account_no").alias("_hot_account"), F.struct(*_CUSTOMER_COLUMNS).alias("_hot")))
     # A null account matches nobody, so its records may go anywhere, as those already matched.
     settled = F.col("_hot_account").isNotNull() | F.col("account_no").isNull()

@@ -44,8 +44,8 @@ SENT_ACCOUNT = "sent_account_no"
 class Lookups:
     """Customer, reason and route lookups, fixed for the whole run.
 
-    ``hot_accounts`` optionally lists the accounts whose records the customer
-    join spreads over several tasks (a bounded list).
+    ``hot_accounts`` optionally holds the customers of the accounts whose records
+    the customer join spreads over several tasks (a bounded list).
     """
 
     customers: DataFrame
@@ -75,7 +75,7 @@ def snapshot_lookups(
     ``hot_accounts``, when given, spreads a hot account's records over all tasks
     of that join (adaptive skew handling does not run inside
     micro-batches).  ``hot_accounts`` is a function returning the list, called
-    only then.
+    only then; the customers of these accounts are looked up once, here.
     """
     spark = inputs.spark
     buckets = buckets or parallelism(spark)
@@ -101,7 +101,7 @@ def snapshot_lookups(
         frames[name] = broadcast_when(spark.read.parquet(path), inputs.rules_bounded)
     if hot_accounts is not None and not small:
         path = os.path.join(folder, "hot_accounts")
-        hot_accounts().write.mode("overwrite").parquet(path)
+        enrich_ops.customers_of(customers, hot_accounts()).write.mode("overwrite").parquet(path)
         frames["hot_accounts"] = spark.read.parquet(path)
     return Lookups(**frames)
 

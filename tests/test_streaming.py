@@ -288,3 +288,26 @@ def test_state_of_long_recordings_is_not_held_in_memory(spark, tmp_path):
     assert state["numRowsTotal"] == 5
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
     assert dict(spark.conf.getAll) == settings
+
+
+def test_micro_batches_scan_the_customers_once_beside_hot_accounts(spark, tmp_path):
+    """The customers of hot accounts are found when the job starts, not again in every micro-batch."""
+    from declinewatch.operators.enrich import attach_customer
+    from declinewatch.plans.inputs import DeclineInputs
+    from helpers import broker_rows, tx_json, write_tables
+
+    values = [tx_json(1, account, 1.0, "declined", 31, 7, "2024-01-01 12:00:00") for account in (880, 880, 884, 999, None)]
+    inputs = DeclineInputs(spark, write_tables(spark, str(tmp_path / "in"), broker_rows(values)))
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Account 999 has no customer, and an account may be listed twice.
+        hot = lambda: spark.createDataFrame([(880,), (880,), (999,)], "account_no long")
+        found = core.snapshot_lookups(inputs, str(tmp_path / "lookups"), hot_accounts=hot)
+        joined = attach_customer(inputs.decoded(), found.customers, found.hot_accounts)
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        got, want = sorted(map(str, joined.collect())), sorted(map(str, attach_customer(inputs.decoded(), found.customers).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert got == want and len(got) == len(values)
+    assert plan.count("Relation spark_catalog.default.declinewatch_customers") == 1
