@@ -128,3 +128,15 @@ def test_only_one_whole_object_counts(spark):
     assert [r["decode_cause"] for r in decode(spark, broken)] == ["not_json"] * len(broken)
     (row,) = decode(spark, ['{"card_no":1,"status":"}"}'])
     assert (row["card_no"], row["status"], row["decode_cause"]) == (1, "}", None)
+
+
+def test_text_of_bad_records_does_not_repeat_the_checks(spark):
+    """The cause of a record is worked out once, and decides whether its text is kept."""
+    values = [None, b"", b"nonsense", b"[1]", b'{"amount": "x"}', b'{"amount": 1.5}']
+    records = spark.createDataFrame([(n, v) for n, v in enumerate(values)], "offset long, value binary")
+    decoded = decode_records(records, ("offset",), with_value=True)
+    kept = {r["offset"]: (r["decode_cause"], r["value"]) for r in decoded.collect()}
+    assert kept == {
+        0: ("null_value", None), 1: ("empty", ""), 2: ("not_json", "nonsense"), 3: ("not_object", "[1]"), 4: ("bad_field", '{"amount": "x"}'), 5: (None, None)
+    }
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("not_object") == 1
