@@ -139,4 +139,4 @@ def test_text_of_bad_records_does_not_repeat_the_checks(spark):
     assert kept == {
         0: ("null_value", None), 1: ("empty", ""), 2: ("not_json", "nonsense"), 3: ("not_object", "[1]"), 4: ("bad_field", '{"amount": "x"}'), 5: (None, None)
     }
-    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("not_object") == 1
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count(r"^\s*$") == 1  # the check for blank text
